@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loantape.operators.curate import curate
 from loantape.operators.upsert import latest_versions
-from loantape.plans import banded, distribution, pool, vintage
-from loantape.sources import tables
+from loantape.plans import banded, catalog, cube, distribution, pool, profile, quality, surveillance, vintage
+from loantape.sources import filing_xml, tables
+from loantape.streaming import tape_stream, xml_stream
 
 
 def curated_records(spark: SparkSession, base: str) -> DataFrame:
@@ -175,3 +176,185 @@ def quarterly_vintage(spark, base):
 
 def vintage_rate_long(spark, base):
     return vintage.vintage_rate_long(vintage.annual_vintage(tape(spark, base)))
+
+
+# --- quality and reconciliation ----------------------------------------------
+
+def staging_quality_checks(spark, base):
+    return quality.staging_quality_checks(tables.loan_records(spark, base))
+
+
+def curated_quality_checks(spark, base):
+    return quality.curated_quality_checks(tape(spark, base))
+
+
+def pool_rollforward_reconciliation(spark, base):
+    return quality.pool_rollforward_reconciliation(tape(spark, base))
+
+
+def reconciliation_probe(spark, base):
+    return quality.reconciliation_probe(tape(spark, base))
+
+
+def overview_quality(spark, base):
+    return quality.overview_quality(tape(spark, base))
+
+
+def quality_summary(spark, base):
+    return quality.quality_summary(tape(spark, base))
+
+
+def control_register(spark, base):
+    return quality.control_register(quality.quality_summary(tape(spark, base)))
+
+
+def field_completeness(spark, base):
+    return quality.field_completeness(tape(spark, base))
+
+
+def rollforward_statement(spark, base):
+    return quality.rollforward_statement(quality.quality_summary(tape(spark, base)))
+
+
+def rollforward_steps(spark, base):
+    return quality.rollforward_steps(quality.quality_summary(tape(spark, base)))
+
+
+def date_parse_diagnostic(spark, base):
+    return quality.date_parse_diagnostic(tables.loan_records(spark, base), tape(spark, base))
+
+
+def tape_assertions(spark, base):
+    return quality.tape_assertions(tables.loan_records(spark, base), tape(spark, base))
+
+
+def duplicate_record_report(spark, base):
+    return quality.duplicate_record_report(tables.loan_records(spark, base))
+
+
+def amendment_changes(spark, base):
+    return quality.amendment_changes(curated_records(spark, base))
+
+
+# --- surveillance across periods -----------------------------------------------
+
+def roll_rate_matrix(spark, base):
+    return surveillance.roll_rate_matrix(tape(spark, base))
+
+
+def cumulative_net_loss(spark, base):
+    return surveillance.cumulative_net_loss(tape(spark, base))
+
+
+def prepayment_speeds(spark, base):
+    return surveillance.prepayment_speeds(tape(spark, base))
+
+
+def cross_deal_benchmark(spark, base):
+    return surveillance.cross_deal_benchmark(tape(spark, base))
+
+
+def pool_factor_curve(spark, base):
+    return surveillance.pool_factor_curve(tape(spark, base))
+
+
+def credit_enhancement_waterfall(spark, base):
+    return surveillance.credit_enhancement_waterfall(tape(spark, base), tables.deals(spark, base))
+
+
+def base_cube(spark, base):
+    return cube.base_cube(tape(spark, base))
+
+
+# --- raw filings: ingestion and profiles ------------------------------------------
+
+def mapped_source_fields(spark: SparkSession, base: str) -> list[str]:
+    """Source fields of the field mapping (a configuration table of one row per field)."""
+    rows = tables.field_mapping(spark, base).select("source_field").collect()
+    return [r.source_field for r in rows]
+
+
+def ingest_filing_xml(spark, base):
+    staging, _ = filing_xml.staging_records(
+        tables.filing_chunks(spark, base), tables.filings(spark, base), mapped_source_fields(spark, base)
+    )
+    return staging
+
+
+def first_records_sample(spark, base, n: int = 100):
+    return ingest_filing_xml(spark, base).orderBy("filing_id", "record_no").limit(n)
+
+
+def field_inventory(spark, base):
+    return profile.field_inventory(tables.filing_chunks(spark, base))
+
+
+def candidate_fields(spark, base):
+    return profile.candidate_fields(profile.field_inventory(tables.filing_chunks(spark, base)))
+
+
+def reconciliation_field_candidates(spark, base):
+    return profile.reconciliation_field_candidates(profile.field_inventory(tables.filing_chunks(spark, base)))
+
+
+def element_frequency(spark, base):
+    return profile.element_frequency(tables.filing_chunks(spark, base))
+
+
+def document_headers(spark, base):
+    return profile.document_headers(tables.filing_chunks(spark, base))
+
+
+def field_paths(spark, base):
+    return profile.field_paths(tables.filing_chunks(spark, base), tables.field_mapping(spark, base))
+
+
+def record_field_sampler(spark, base):
+    return profile.record_field_sampler(tables.filing_chunks(spark, base))
+
+
+def mapping_validation(spark, base):
+    chunks = tables.filing_chunks(spark, base)
+    return profile.mapping_validation(tables.field_mapping(spark, base), profile.document_child_fields(chunks))
+
+
+def staging_column_check(spark, base):
+    return profile.staging_column_check(tables.field_mapping(spark, base), tables.loan_records(spark, base).columns)
+
+
+def curated_schema_description(spark, base):
+    return catalog.schema_description(spark, curated_records(spark, base))
+
+
+def staging_peek(spark, base):
+    return catalog.staging_peek(tables.loan_records(spark, base))
+
+
+def raw_document_manifest(spark, base):
+    return catalog.raw_document_manifest(tables.filing_chunks(spark, base), tables.filings(spark, base))
+
+
+def filing_document_urls(spark, base):
+    return catalog.filing_document_urls(tables.filings(spark, base))
+
+
+def deal_directory(spark, base):
+    return catalog.deal_directory(tables.deals(spark, base))
+
+
+def kpi_cards(spark, base):
+    return catalog.kpi_cards(pool.executive_kpis(tape(spark, base)))
+
+
+# --- streaming ------------------------------------------------------------------
+
+def stream_loan_tape(spark, base):
+    return tape_stream.stream_loan_tape(spark, base)
+
+
+def stream_delinquency_monitor(spark, base):
+    return tape_stream.stream_delinquency_monitor(spark, base)
+
+
+def stream_filing_xml(spark, base):
+    return xml_stream.stream_filing_xml(spark, base)

@@ -261,21 +261,3 @@ def vehicle_model_concentration(tape: DataFrame, k: int = 10) -> DataFrame:
     return top_k(agg, k, [F.col("balance").desc_nulls_last(), F.col("vehicle_model").asc_nulls_last()])
 
 
-__all__ = [
-    "credit_risk_matrix",
-    "credit_score_bands",
-    "delinquency_buckets",
-    "delinquency_distribution",
-    "performance_delinquency",
-    "credit_score_exposure",
-    "performance_by_score",
-    "underwriting_risk_matrix",
-    "underwriting_cohorts",
-    "top_risk_cohorts",
-    "material_risk_contributors",
-    "risk_heatmap",
-    "geographic_concentration",
-    "vehicle_model_concentration",
-    "group_total",
-    "is_delinquent",
-]

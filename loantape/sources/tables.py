@@ -44,3 +44,19 @@ def deals(spark: SparkSession, base: str) -> DataFrame:
 
 def field_mapping(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, FIELD_MAPPING)
+
+
+def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int | None = None):
+    """A streaming Parquet scan of ``path``: a folder of arriving files, or one table file.
+
+    A single file is watched through its folder with a file-name filter, so new
+    files dropped next to it under the same name pattern are not mixed in.
+    """
+    import os
+
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
