@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["deal_id", "reporting_period", "asset_id"]
-VERSION_ORDER = [F.col("received_at").desc(), F.col("filing_id").desc(), F.col("record_no").desc()]
+VERSION_COLUMNS = ["received_at", "filing_id", "record_no"]
 
 
 def latest_versions(curated: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def latest_versions(curated: DataFrame) -> DataFrame:
     keyed = curated.filter(F.col("asset_id").isNotNull())
     # Rows equal in (filing_id, record_no) are copies of one record, so this
     # order is total up to identical rows and the pick is deterministic.
-    w = Window.partitionBy(*KEY).orderBy(*VERSION_ORDER)
+    w = Window.partitionBy(*KEY).orderBy(*[F.col(c).desc() for c in VERSION_COLUMNS])
     latest = (
         keyed.withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)

@@ -27,7 +27,6 @@ from loantape.functions.bands import (
 from loantape.functions.measures import dlq_balance, pct, pct_rounded, ratio, ratio_rounded
 from loantape.operators.share import POOL, group_total, top_k, with_share
 
-BAL = F.col("current_balance")
 
 
 def with_bands(tape: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def credit_risk_matrix(tape: DataFrame) -> DataFrame:
     keys = [*POOL, "credit_score_band"]
     agg = with_bands(tape).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("loan_count"),
-        F.sum(BAL).alias("total_balance"),
+        F.sum(F.col("current_balance")).alias("total_balance"),
         *[dlq_balance(n).alias(f"_b{n}") for n in DLQ_THRESHOLDS],
     )
     agg = with_share(agg, "total_balance", "pool_balance_share_pct", digits=2)
@@ -61,7 +60,7 @@ def credit_score_bands(tape: DataFrame) -> DataFrame:
     score = F.col("obligor_credit_score")
     agg = with_bands(tape).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("loan_count"),
-        F.sum(BAL).alias("current_balance"),
+        F.sum(F.col("current_balance")).alias("current_balance"),
         F.sum(score).alias("_score_sum"),
         F.count(score).alias("_score_n"),
         dlq_balance(30).alias("_b30"),
@@ -82,7 +81,7 @@ def credit_score_bands(tape: DataFrame) -> DataFrame:
 def _bucket_table(tape: DataFrame, current_label: str) -> DataFrame:
     keys = [*POOL, "delinquency_bucket"]
     return tape.withColumn("delinquency_bucket", dlq_bucket("current_delinquency_days", current_label)).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("loan_count"), F.sum(BAL).alias("current_balance")
+        F.count(F.lit(1)).alias("loan_count"), F.sum(F.col("current_balance")).alias("current_balance")
     )
 
 
@@ -119,7 +118,7 @@ def performance_delinquency(tape: DataFrame) -> DataFrame:
 def credit_score_exposure(tape: DataFrame) -> DataFrame:
     """Counts, balances and unrounded balance shares by score band."""
     keys = [*POOL, "credit_score_band"]
-    agg = with_bands(tape).groupBy(*keys).agg(F.count(F.lit(1)).alias("loan_count"), F.sum(BAL).alias("current_balance"))
+    agg = with_bands(tape).groupBy(*keys).agg(F.count(F.lit(1)).alias("loan_count"), F.sum(F.col("current_balance")).alias("current_balance"))
     agg = with_share(agg, "current_balance", "balance_share_pct")
     return agg.select(*keys, "loan_count", F.col("current_balance").cast("double").alias("current_balance"), "balance_share_pct")
 
@@ -128,7 +127,7 @@ def performance_by_score(tape: DataFrame) -> DataFrame:
     """Unrounded 30+ delinquency rate by score band with display order."""
     keys = [*POOL, "credit_score_band"]
     agg = with_bands(tape).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("loan_count"), F.sum(BAL).alias("_bal"), dlq_balance(30).alias("_b30")
+        F.count(F.lit(1)).alias("loan_count"), F.sum(F.col("current_balance")).alias("_bal"), dlq_balance(30).alias("_b30")
     )
     return agg.select(
         *keys,
@@ -144,7 +143,7 @@ def _cohort_aggregate(tape: DataFrame) -> DataFrame:
     p = F.col("pti_pct")
     return with_bands(tape).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("loan_count"),
-        F.sum(BAL).alias("_bal"),
+        F.sum(F.col("current_balance")).alias("_bal"),
         F.sum(p).alias("_pti_sum"),
         F.count(p).alias("_pti_n"),
         *[dlq_balance(n).alias(f"_b{n}") for n in DLQ_THRESHOLDS],
@@ -247,7 +246,7 @@ def geographic_concentration(tape: DataFrame, k: int = 15) -> DataFrame:
     """Top states by balance; rows without a state are excluded, also from the share base."""
     keys = [*POOL, "obligor_geography"]
     agg = tape.filter(F.col("obligor_geography").isNotNull()).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("loan_count"), F.sum(BAL).alias("current_balance")
+        F.count(F.lit(1)).alias("loan_count"), F.sum(F.col("current_balance")).alias("current_balance")
     )
     agg = with_share(agg, "current_balance", "balance_share_pct", digits=2)
     return top_k(agg, k, [F.col("current_balance").desc_nulls_last(), F.col("obligor_geography").asc()])
@@ -256,7 +255,7 @@ def geographic_concentration(tape: DataFrame, k: int = 15) -> DataFrame:
 def vehicle_model_concentration(tape: DataFrame, k: int = 10) -> DataFrame:
     """Top vehicle models by balance; a missing model is its own group."""
     keys = [*POOL, "vehicle_model"]
-    agg = tape.groupBy(*keys).agg(F.count(F.lit(1)).alias("loan_count"), F.sum(BAL).alias("balance"))
+    agg = tape.groupBy(*keys).agg(F.count(F.lit(1)).alias("loan_count"), F.sum(F.col("current_balance")).alias("balance"))
     agg = with_share(agg, "balance", "balance_share_pct", digits=2)
     return top_k(agg, k, [F.col("balance").desc_nulls_last(), F.col("vehicle_model").asc_nulls_last()])
 

@@ -21,7 +21,6 @@ from loantape.functions.measures import count_if, dlq_balance, pct
 from loantape.operators.curate import CURATED_FIELDS
 
 POOL = ["deal_id", "reporting_period"]
-BAL = F.col("current_balance")
 TOLERANCE = 0.01
 AMOUNT = "decimal(38,2)"
 
@@ -54,8 +53,8 @@ def _basic_counts():
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("asset_id").alias("unique_assets"),
         count_if(F.col("asset_id").isNull()).alias("missing_asset_ids"),
-        count_if(BAL.isNull()).alias("missing_balances"),
-        count_if(BAL < 0).alias("negative_balances"),
+        count_if(F.col("current_balance").isNull()).alias("missing_balances"),
+        count_if(F.col("current_balance") < 0).alias("negative_balances"),
     ]
 
 
