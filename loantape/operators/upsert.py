@@ -38,5 +38,8 @@ def latest_versions(curated: DataFrame) -> DataFrame:
         .filter(F.col("_rn") == 1)
         .drop("_rn")
     )
-    anonymous = curated.filter(F.col("asset_id").isNull()).dropDuplicates()
+    # Records equal in (filing_id, record_no) are copies of one filed record, so
+    # de-duplicating on that key equals de-duplicating on every column while
+    # letting the scan read only the columns a report needs.
+    anonymous = curated.filter(F.col("asset_id").isNull()).dropDuplicates(["filing_id", "record_no"])
     return latest.unionByName(anonymous).select(*cols)
