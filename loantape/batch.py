@@ -11,10 +11,10 @@ writes, and is verified by reading the row count back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loantape import jobs
 from loantape.operators.curate import curate
+from loantape.operators.joins import semi_join_keys
 from loantape.plans import cube, profile, quality
 from loantape.sources import filing_xml, sinks, storage, tables
 from loantape.streaming.tape_stream import merge_into_tape
@@ -26,9 +26,8 @@ def _write_verified(spark: SparkSession, df: DataFrame, path: str, partition_by:
     df = df.checkpoint(eager=True)
     expected = df.count()
     sinks.write_partitioned(df, path, partition_by, compression)
-    written = spark.read.parquet(path).join(
-        F.broadcast(df.select(*partition_by).distinct()), partition_by, "left_semi"
-    ).count()
+    touched = df.select(*partition_by).distinct().checkpoint(eager=True)
+    written = semi_join_keys(spark.read.parquet(path), touched, partition_by).count()
     if written != expected:
         raise sinks.WriteVerificationError(f"{path}: wrote {expected} rows, read back {written}")
     return written

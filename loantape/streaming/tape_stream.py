@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from loantape.operators.curate import curate, curated_names
 from loantape.operators.upsert import latest_versions
 from loantape.plans.pool import delinquency_kpis
-from loantape.sources import storage, tables
+from loantape.operators.joins import semi_join_keys
+from loantape.sources import sinks, storage, tables
 from loantape.streaming.merge import PARTITIONS, merge_partitions
 
 
@@ -47,9 +48,7 @@ def run_tape_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         touched = merge_into_tape(spark, batch, tape_path)
         if kpi_path is not None:
-            tape = _read_tape(spark, tape_path).join(F.broadcast(touched), PARTITIONS, "left_semi")
-            from loantape.sources import sinks
-
+            tape = semi_join_keys(_read_tape(spark, tape_path), touched, PARTITIONS)
             sinks.write_partitioned(delinquency_kpis(tape), kpi_path)
 
     query = (
