@@ -262,23 +262,24 @@ def date_parse_diagnostic(records: DataFrame, tape: DataFrame, samples: int = 20
 
 
 def duplicate_record_report(records: DataFrame) -> DataFrame:
-    """Exact repeats and multi-version assets among the staged records."""
+    """Exact repeats and multi-version assets among the staged records.
+
+    Records equal in (filing_id, record_no) are copies of one filed record, so
+    distinct rows are counted on that key: three chained hash aggregates on
+    narrow keys instead of a shuffle of whole rows.
+    """
     keys = ["deal_id", "reporting_period"]
-    totals = records.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("records"), count_if(F.col("assetNumber").isNull()).alias("null_asset_rows")
+    per_record = records.groupBy(*keys, "assetNumber", "filing_id", "record_no").agg(F.count(F.lit(1)).alias("copies"))
+    per_asset = per_record.groupBy(*keys, "assetNumber").agg(
+        F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows")
     )
-    distinct_rows = records.distinct()
-    per_asset = distinct_rows.filter(F.col("assetNumber").isNotNull()).groupBy(*keys, "assetNumber").agg(F.count(F.lit(1)).alias("n"))
-    versions = per_asset.groupBy(*keys).agg(count_if(F.col("n") >= 2).alias("assets_with_versions"))
-    distinct_counts = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_records"))
-    out = totals.join(distinct_counts, keys).join(versions, keys, "left")
-    return out.select(
-        *keys,
-        "records",
-        "distinct_records",
-        (F.col("records") - F.col("distinct_records")).alias("exact_repeat_rows"),
-        F.coalesce("assets_with_versions", F.lit(0).cast("bigint")).alias("assets_with_versions"),
-        "null_asset_rows",
+    asset = F.col("assetNumber")
+    return per_asset.groupBy(*keys).agg(
+        F.sum("rows").cast("bigint").alias("records"),
+        F.sum("versions").cast("bigint").alias("distinct_records"),
+        (F.sum("rows") - F.sum("versions")).cast("bigint").alias("exact_repeat_rows"),
+        count_if(asset.isNotNull() & (F.col("versions") >= 2)).alias("assets_with_versions"),
+        F.coalesce(F.sum(F.when(asset.isNull(), F.col("rows"))), F.lit(0)).cast("bigint").alias("null_asset_rows"),
     )
 
 
@@ -295,7 +296,7 @@ def amendment_changes(curated: DataFrame) -> DataFrame:
     """
     keys = ["deal_id", "reporting_period", "asset_id"]
     order = ["received_at", "filing_id", "record_no"]
-    rows = curated.filter(F.col("asset_id").isNotNull()).dropDuplicates()
+    rows = curated.filter(F.col("asset_id").isNotNull()).dropDuplicates(["filing_id", "record_no"])
     payload = F.struct(*order, *CHANGE_COLUMNS)
     grouped = rows.groupBy(*keys).agg(
         F.min(payload).alias("first"),
@@ -333,12 +334,12 @@ ASSERTION_CHECKS = [
 def tape_assertions(records: DataFrame, tape: DataFrame) -> DataFrame:
     """Expected tape properties per pool: passed flag and the observed count or amount."""
     expected_keys = ["deal_id", "reporting_period"]
-    distinct_rows = records.distinct()
-    expected = distinct_rows.groupBy(
+    # Expected tape rows: distinct asset numbers plus distinct anonymous records
+    # (copies share filing_id and record_no).
+    anonymous = F.when(F.col("assetNumber").isNull(), F.struct("filing_id", "record_no"))
+    expected = records.groupBy(
         F.col("deal_id"), F.to_date("reporting_period").alias("reporting_period")
-    ).agg(
-        (F.count_distinct("assetNumber") + count_if(F.col("assetNumber").isNull())).alias("expected_rows")
-    )
+    ).agg((F.count_distinct("assetNumber") + F.count_distinct(anonymous)).alias("expected_rows"))
     agg = tape.groupBy(*POOL).agg(
         *_basic_counts(),
         count_if(F.col("original_first_payment_date").isNull()).alias("unparsed_dates"),

@@ -46,6 +46,17 @@ def field_mapping(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, FIELD_MAPPING)
 
 
+INVENTORY_SCHEMA = (
+    "source_field string, records_sampled bigint, field_present_count bigint, non_null_count bigint, "
+    "presence_pct double, non_null_pct double, sample_value_1 string, sample_value_2 string, sample_value_3 string"
+)
+
+
+def read_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A field-inventory CSV report (with header) read back with its declared types."""
+    return spark.read.option("header", True).schema(INVENTORY_SCHEMA).csv(path)
+
+
 def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int | None = None):
     """A streaming Parquet scan of ``path``: a folder of arriving files, or one table file.
 

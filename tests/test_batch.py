@@ -55,8 +55,9 @@ def test_reports_written_as_csv(spark, scratch):
     base = data_dir("sf0.001")
     path = os.path.join(scratch, "inventory")
     batch.write_field_inventory(spark, base, path)
-    back = spark.read.option("header", True).csv(path)
-    assert back.columns[0] == "source_field" and back.count() == jobs.field_inventory(spark, base).count()
+    back = tables.read_inventory_csv(spark, path)
+    inv = jobs.field_inventory(spark, base)
+    assert back.exceptAll(inv).count() == 0 and inv.exceptAll(back).count() == 0
     cpath = os.path.join(scratch, "candidates")
     batch.write_reconciliation_candidates(spark, base, cpath)
     names = [r.source_field for r in spark.read.option("header", True).csv(cpath).collect()]
