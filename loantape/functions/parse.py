@@ -64,21 +64,28 @@ def flag(c) -> Column:
 
 
 def month_year_date(c) -> Column:
-    """``M/YYYY`` or ``MM/YYYY`` -> first day of that month; anything else NULL."""
+    """``M/YYYY`` or ``MM/YYYY`` -> first day of that month; anything else NULL.
+
+    Built from integer parts rather than a date formatter: the shape is checked
+    by a regex, the month range explicitly, so no parse ever fails.
+    """
     s = _col(c)
-    return F.when(
-        s.rlike(r"^[0-9]{1,2}/[0-9]{4}$"),
-        F.try_to_date(F.concat(F.lit("1/"), s), "d/M/yyyy"),
-    )
+    parts = F.split(s, "/")
+    month = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    year = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    ok = s.rlike(r"^[0-9]{1,2}/[0-9]{4}$") & month.between(1, 12)
+    return F.when(ok, F.make_date(year, month, F.lit(1)))
 
 
 def us_date(c) -> Column:
-    """``M-D-YYYY`` or ``MM-DD-YYYY`` -> date; impossible dates give NULL."""
+    """``M-D-YYYY`` or ``MM-DD-YYYY`` -> date; impossible dates (02-30) give NULL."""
     s = _col(c)
-    return F.when(
-        s.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"),
-        F.try_to_date(s, "M-d-yyyy"),
-    )
+    parts = F.split(s, "-")
+    month, day, year = (F.try_element_at(parts, F.lit(i)).try_cast("int") for i in (1, 2, 3))
+    shape = s.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$") & month.between(1, 12)
+    month_start = F.when(shape, F.make_date(year, month, F.lit(1)))
+    ok = shape & (day >= 1) & (day <= F.dayofmonth(F.last_day(month_start)))
+    return F.when(ok, F.make_date(year, month, day))
 
 
 def iso_date(c) -> Column:

@@ -296,7 +296,8 @@ def amendment_changes(curated: DataFrame) -> DataFrame:
     """
     keys = ["deal_id", "reporting_period", "asset_id"]
     order = ["received_at", "filing_id", "record_no"]
-    rows = curated.filter(F.col("asset_id").isNotNull()).dropDuplicates(["filing_id", "record_no"])
+    # Exact repeats need no removal first: min and max over identical copies pick the same row.
+    rows = curated.filter(F.col("asset_id").isNotNull())
     payload = F.struct(*order, *CHANGE_COLUMNS)
     grouped = rows.groupBy(*keys).agg(
         F.min(payload).alias("first"),
