@@ -45,3 +45,26 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], keys: Sequence[str] =
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k).drop("_rank")
+
+
+def display_order(df: DataFrame) -> DataFrame:
+    """Sort a report the way it is shown: by pool, then by band display order.
+
+    Score bands run <500 .. 700+ then Unknown, PTI bands <10% .. 30%+ then
+    Unknown, delinquency buckets Current .. 90+ then Unknown; other keys sort
+    ascending with NULLs last.
+    """
+    from loantape.functions import bands
+
+    order = [F.col(c).asc_nulls_last() for c in POOL if c in df.columns]
+    if "credit_score_band" in df.columns:
+        order.append(bands.score_band_order("credit_score_band"))
+    if "pti_band" in df.columns:
+        order.append(F.array_position(F.array(*[F.lit(b) for b in bands.PTI_BANDS + [bands.UNKNOWN]]), F.col("pti_band")))
+    if "delinquency_bucket" in df.columns:
+        labels = ["Current", "Current / 0 days", "Current / 0 Days"] + bands.DLQ_BUCKETS_AFTER_CURRENT + [bands.UNKNOWN]
+        order.append(F.array_position(F.array(*[F.lit(b) for b in labels]), F.col("delinquency_bucket")))
+    for c in ("first_payment_year", "first_payment_quarter", "from_bucket", "to_bucket"):
+        if c in df.columns:
+            order.append(F.col(c).asc_nulls_last())
+    return df.orderBy(*order)

@@ -18,14 +18,13 @@ from loantape.functions.bands import (
     UNKNOWN,
     dlq_bucket,
     dlq_bucket_order,
-    is_delinquent,
     pti_band,
     pti_pct,
     score_band,
     score_band_order,
 )
 from loantape.functions.measures import dlq_balance, pct, pct_rounded, ratio, ratio_rounded
-from loantape.operators.share import POOL, group_total, top_k, with_share
+from loantape.operators.share import POOL, top_k, with_share
 
 
 

@@ -100,3 +100,28 @@ def test_rollforward_fail_on_edited_balance(spark):
     )
     row = quality.pool_rollforward_reconciliation(edited).filter((F.col("deal_id") == deal) & (F.col("reporting_period") == period)).first()
     assert row.status == "FAIL" and float(row.difference) == pytest.approx(-0.02)
+
+
+def test_file_manifest_hashes_files(spark, scratch):
+    import hashlib
+
+    from loantape.sources.files import file_manifest
+
+    # made-up document bodies for the test
+    bodies = {"a.xml": b"<assetData/>", "b.xml": "<x>é</x>".encode()}
+    for name, body in bodies.items():
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(body)
+    got = {r.file_name: r for r in file_manifest(spark, scratch, "*.xml").collect()}
+    assert set(got) == set(bodies)
+    for name, body in bodies.items():
+        assert got[name].byte_size == len(body) and got[name].sha256 == hashlib.sha256(body).hexdigest()
+
+
+def test_display_order(spark):
+    from loantape.operators.share import display_order
+
+    rows = display_order(jobs.credit_risk_matrix(spark, data_dir("sf0.001"))).collect()
+    first_pool = [r.credit_score_band for r in rows if (r.deal_id, r.reporting_period) == (rows[0].deal_id, rows[0].reporting_period)]
+    ranks = ["<500", "500-549", "550-599", "600-649", "650-699", "700+", "Unknown"]
+    assert first_pool == sorted(first_pool, key=ranks.index)
