@@ -10,24 +10,35 @@ writes, and is verified by reading the row count back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from loantape import jobs
 from loantape.operators.curate import curate
 from loantape.operators.joins import semi_join_keys
 from loantape.plans import cube, profile, quality
-from loantape.sources import filing_xml, sinks, storage, tables
+from loantape.sources import filing_xml, sinks, tables
 from loantape.streaming.tape_stream import merge_into_tape
 
 
 def _write_verified(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str], compression: str = "zstd") -> int:
-    """Write ``df`` partitioned and check the touched partitions hold exactly its rows."""
-    storage.checkpoint_root(spark)
-    df = df.checkpoint(eager=True)
-    expected = df.count()
-    sinks.write_partitioned(df, path, partition_by, compression)
-    touched = df.select(*partition_by).distinct().checkpoint(eager=True)
-    written = semi_join_keys(spark.read.parquet(path), touched, partition_by).count()
+    """Write ``df`` partitioned and check the written partitions hold exactly its rows.
+
+    The row count and the set of partitions written are observed during the
+    write itself (no second pass over the data); the read-back counts only those
+    partitions, so partition pruning keeps it cheap.
+    """
+    obs = Observation("written")
+    observed = df.observe(
+        obs,
+        F.count(F.lit(1)).alias("rows"),
+        F.collect_set(F.struct(*partition_by)).alias("partitions"),
+    )
+    sinks.write_partitioned(observed, path, partition_by, compression)
+    metrics = obs.get
+    expected = metrics["rows"]
+    touched = spark.createDataFrame([tuple(p) for p in metrics["partitions"]], df.select(*partition_by).schema)
+    written = semi_join_keys(spark.read.schema(df.schema).parquet(path), touched, partition_by).count()
     if written != expected:
         raise sinks.WriteVerificationError(f"{path}: wrote {expected} rows, read back {written}")
     return written
