@@ -290,21 +290,31 @@ CHANGE_COLUMNS = [name for name, _, _ in CURATED_FIELDS if name != "asset_id"]
 def amendment_changes(curated: DataFrame) -> DataFrame:
     """Each curated field an amendment changed: old (first filing) and new (kept) value.
 
-    One aggregate per (deal, period, asset) picks the first row (earliest
-    received, then smaller filing id, record) and the last row (the version the
-    tape keeps) as min/max of an ordered struct; groups are single assets.
+    Amended assets are found first with a narrow hash aggregate (min and max
+    filing id per deal, period and asset).  Only their rows go on to the wide
+    step, which picks the first row (earliest received, then smaller filing id
+    and record) and the last row (the version the tape keeps) as min/max of an
+    ordered struct.  The amended key set is broadcast when its checked size
+    allows, so the bulk of the tape is never shuffled for this report.
     """
+    from loantape.operators.joins import semi_join_keys
+    from loantape.sources import storage
+
     keys = ["deal_id", "reporting_period", "asset_id"]
     order = ["received_at", "filing_id", "record_no"]
-    # Exact repeats need no removal first: min and max over identical copies pick the same row.
     rows = curated.filter(F.col("asset_id").isNotNull())
+    storage.checkpoint_root(curated.sparkSession)
+    amended = (
+        rows.groupBy(*keys)
+        .agg(F.min("filing_id").alias("_fmin"), F.max("filing_id").alias("_fmax"))
+        .filter(F.col("_fmin") != F.col("_fmax"))
+        .select(*keys)
+        .checkpoint(eager=True)
+    )
+    # Exact repeats need no removal first: min and max over identical copies pick the same row.
+    versions = semi_join_keys(rows, amended, keys)
     payload = F.struct(*order, *CHANGE_COLUMNS)
-    grouped = rows.groupBy(*keys).agg(
-        F.min(payload).alias("first"),
-        F.max(payload).alias("last"),
-        F.min("filing_id").alias("_fmin"),
-        F.max("filing_id").alias("_fmax"),
-    ).filter(F.col("_fmin") != F.col("_fmax"))
+    grouped = versions.groupBy(*keys).agg(F.min(payload).alias("first"), F.max(payload).alias("last"))
     changes = F.array(
         *[
             F.struct(
