@@ -225,20 +225,28 @@ HEATMAP_COLUMNS = ["pti_under_10", "pti_10_to_15", "pti_15_to_20", "pti_20_to_25
 def risk_heatmap(cohorts: DataFrame, min_loans: int = 100) -> DataFrame:
     """Fixed 6x6 grid of 30+ rates (score band rows x PTI band columns), material cells only.
 
-    The grid is generated per pool by exploding the six band labels (no cross
-    join); cells come from a conditional aggregate, i.e. a pivot with fixed columns.
+    Cells are a conditional aggregate (a pivot with fixed columns) per pool and
+    score band; each pool then gathers its at most seven band rows into a map
+    and emits the six grid rows from the fixed band list — one chain, no join
+    and no cross product.
     """
-    material = cohorts.filter((F.col("loan_count") >= min_loans) & (F.col("credit_score_band") != UNKNOWN))
-    cells = material.groupBy(*POOL, "credit_score_band").agg(
+    material = F.col("loan_count") >= min_loans
+    cells = cohorts.groupBy(*POOL, "credit_score_band").agg(
         *[
-            F.max(F.when(F.col("pti_band") == band, F.col("delinquency_30_plus_pct"))).alias(col)
+            F.max(F.when((F.col("pti_band") == band) & material, F.col("delinquency_30_plus_pct"))).alias(col)
             for band, col in zip(PTI_BANDS, HEATMAP_COLUMNS)
         ]
     )
-    grid = cohorts.select(*POOL).distinct().select(
-        *POOL, F.explode(F.array(*[F.lit(b) for b in SCORE_BANDS])).alias("credit_score_band")
+    per_pool = cells.groupBy(*POOL).agg(
+        F.map_from_entries(
+            F.collect_list(F.struct("credit_score_band", F.struct(*HEATMAP_COLUMNS).alias("cells")))
+        ).alias("_by_band")
     )
-    return grid.join(cells, [*POOL, "credit_score_band"], "left").select(*POOL, "credit_score_band", *HEATMAP_COLUMNS)
+    grid = per_pool.select(
+        *POOL, "_by_band", F.explode(F.array(*[F.lit(b) for b in SCORE_BANDS])).alias("credit_score_band")
+    )
+    row = F.col("_by_band")[F.col("credit_score_band")]
+    return grid.select(*POOL, "credit_score_band", *[row[c].alias(c) for c in HEATMAP_COLUMNS])
 
 
 def geographic_concentration(tape: DataFrame, k: int = 15) -> DataFrame:

@@ -144,3 +144,25 @@ def test_catalog_views(spark):
     assert check["assetNumber"] == "FOUND" and check["vehicleColorCode"] == "NOT FOUND"
     peek = jobs.staging_peek(spark, base).collect()
     assert len(peek) == 10 and peek[0].total_records == tables.loan_records(spark, base).count()
+
+
+def test_risk_heatmap_cells_brute_force(spark):
+    base = data_dir("sf0.01")
+    cohorts = jobs.underwriting_cohorts(spark, base)
+    from loantape.plans import banded
+
+    got = {(r.deal_id, r.reporting_period, r.credit_score_band): r for r in banded.risk_heatmap(cohorts, min_loans=3).collect()}
+    pools = {(r.deal_id, r.reporting_period) for r in cohorts.select("deal_id", "reporting_period").collect()}
+    assert len(got) == 6 * len(pools)
+    cells = {}
+    for r in cohorts.collect():
+        if r.loan_count >= 3 and r.credit_score_band != "Unknown":
+            cells[(r.deal_id, r.reporting_period, r.credit_score_band, r.pti_band)] = r.delinquency_30_plus_pct
+    bands = ["<10%", "10-14.99%", "15-19.99%", "20-24.99%", "25-29.99%", "30%+"]
+    columns = ["pti_under_10", "pti_10_to_15", "pti_15_to_20", "pti_20_to_25", "pti_25_to_30", "pti_30_plus"]
+    filled = 0
+    for key, row in got.items():
+        for band, col in zip(bands, columns):
+            assert row[col] == cells.get((*key, band)), (key, band)
+            filled += row[col] is not None
+    assert filled > 0
