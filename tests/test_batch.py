@@ -125,3 +125,20 @@ def test_display_order(spark):
     first_pool = [r.credit_score_band for r in rows if (r.deal_id, r.reporting_period) == (rows[0].deal_id, rows[0].reporting_period)]
     ranks = ["<500", "500-549", "550-599", "600-649", "650-699", "700+", "Unknown"]
     assert first_pool == sorted(first_pool, key=ranks.index)
+
+
+def test_saved_cube_and_sample_read_back(spark, scratch):
+    base = data_dir("sf0.001")
+    cube_path = os.path.join(scratch, "cube")
+    n = batch.save_base_cube(spark, base, cube_path)
+    from loantape.plans import cube
+
+    direct = cube.base_cube(jobs.tape(spark, base))
+    saved = spark.read.schema(direct.schema).parquet(cube_path).select(*direct.columns)
+    assert n == direct.count() and saved.exceptAll(direct).count() == 0
+    sample_path = os.path.join(scratch, "sample")
+    batch.write_first_records_sample(spark, base, sample_path, n=25)
+    files = [f for f in os.listdir(sample_path) if f.endswith(".parquet")]
+    assert files and all(".snappy." in f for f in files)
+    back = spark.read.parquet(sample_path)
+    assert back.exceptAll(jobs.first_records_sample(spark, base, 25)).count() == 0 and back.count() == 25
