@@ -166,3 +166,20 @@ def test_risk_heatmap_cells_brute_force(spark):
             assert row[col] == cells.get((*key, band)), (key, band)
             filled += row[col] is not None
     assert filled > 0
+
+
+def test_waterfall_balances_chain_and_funds_add_up(spark):
+    from loantape.plans import surveillance
+
+    base = data_dir("sf0.01")
+    rows = surveillance.credit_enhancement_waterfall(jobs.tape(spark, base), tables.deals(spark, base)).collect()
+    by_deal = defaultdict(list)
+    for r in rows:
+        by_deal[r.deal_id].append(r)
+        paid = r.servicing_fee_paid + r.note_interest_paid + r.note_principal_paid + r.excess_released
+        assert abs(paid - r.available_funds) < 1e-6 or r.available_funds < r.servicing_fee_paid + 1e-6
+        assert r.note_principal_paid <= r.scheduled_principal + 1e-9 and r.principal_shortfall >= -1e-9
+    for rs in by_deal.values():
+        rs.sort(key=lambda r: r.reporting_period)
+        for a, b in zip(rs, rs[1:]):
+            assert abs(a.ending_note_balance - b.beginning_note_balance) < 1e-6
