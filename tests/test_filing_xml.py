@@ -155,3 +155,30 @@ def test_ingest_matches_staged_records(spark):
     staged = jobs.ingest_filing_xml(spark, base)
     assert staged.count() == 404
     assert staged.select("filing_id", "record_no").distinct().count() == 404
+
+
+def test_documents_read_from_files(spark, scratch):
+    """Documents written as files parse to the same staging rows as the stored chunks."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    base = data_dir("sf0.001")
+    chunks = tables.filing_chunks(spark, base)
+    names = {r.filing_id: r.file_name for r in tables.filings(spark, base).select("filing_id", "file_name").collect()}
+    texts = defaultdict(list)
+    for r in chunks.collect():
+        texts[r.filing_id].append((r.seq, r.chunk))
+    for fid, parts in texts.items():
+        with open(os.path.join(scratch, names[fid]), "w", encoding="utf-8") as f:
+            f.write("".join(c for _, c in sorted(parts)))
+    from_files = filing_xml.filing_chunks_from_files(spark, scratch, tables.filings(spark, base))
+    fields = jobs.mapped_source_fields(spark, base)
+    a, qa = filing_xml.staging_records(from_files, tables.filings(spark, base), fields)
+    b, qb = filing_xml.staging_records(chunks, tables.filings(spark, base), fields)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert qa.select("filing_id", "seq").exceptAll(qb.select("filing_id", "seq")).count() == 0
+    # the split keeps every byte: concatenated chunks equal the file text
+    joined = from_files.groupBy("filing_id").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "chunk"))), lambda x: x["chunk"]), "").alias("t"))
+    for r in joined.collect():
+        assert r.t == "".join(c for _, c in sorted(texts[r.filing_id]))
