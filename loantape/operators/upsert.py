@@ -40,10 +40,11 @@ def latest_versions(curated: DataFrame) -> DataFrame:
     )
     # Records equal in (filing_id, record_no) are copies of one filed record, so
     # de-duplicating on that key equals de-duplicating on every column while
-    # letting the scan read only the columns a report needs.  Deal and period
-    # are part of the key too (copies share them), which keeps the grouping
-    # columns out of first() and lets most reports use a hash aggregate here.
+    # letting the scan read only the columns a report needs.  Deal, period and
+    # the (NULL) asset id are part of the key too (copies share them), which
+    # keeps those columns out of first() and lets most reports use a hash
+    # aggregate here.
     anonymous = curated.filter(F.col("asset_id").isNull()).dropDuplicates(
-        ["deal_id", "reporting_period", "filing_id", "record_no"]
+        ["deal_id", "reporting_period", "asset_id", "filing_id", "record_no"]
     )
     return latest.unionByName(anonymous).select(*cols)
