@@ -98,3 +98,69 @@ def check_tape(spark: SparkSession, base: str) -> DataFrame:
     assertions = jobs.tape_assertions(spark, base)
     quality.raise_on_failed_assertions(assertions)
     return assertions
+
+
+def _tape_reports() -> dict:
+    """Reports computed from the tape alone, by name."""
+    from loantape.plans import banded, distribution, pool, surveillance, vintage
+
+    return {
+        "delinquency_kpis": pool.delinquency_kpis,
+        "credit_events": pool.credit_events,
+        "portfolio_kpis": pool.portfolio_kpis,
+        "executive_kpis": pool.executive_kpis,
+        "performance_headline": pool.performance_headline,
+        "underwriting_headline": pool.underwriting_headline,
+        "vintage_headline": pool.vintage_headline,
+        "severity_monotonic_check": pool.severity_monotonic_check,
+        "seasoning_check": pool.seasoning_check,
+        "field_quality": pool.field_quality,
+        "collateral_mix": pool.collateral_mix,
+        "payment_to_income_profile": distribution.payment_to_income_profile,
+        "approx_pti_quantiles": distribution.approx_pti_quantiles,
+        "credit_risk_matrix": banded.credit_risk_matrix,
+        "credit_score_bands": banded.credit_score_bands,
+        "delinquency_buckets": banded.delinquency_buckets,
+        "underwriting_risk_matrix": banded.underwriting_risk_matrix,
+        "underwriting_cohorts": banded.underwriting_cohorts,
+        "top_risk_cohorts": banded.top_risk_cohorts,
+        "geographic_concentration": banded.geographic_concentration,
+        "vehicle_model_concentration": banded.vehicle_model_concentration,
+        "first_payment_vintage": vintage.first_payment_vintage,
+        "quarterly_first_payment_vintage": vintage.quarterly_first_payment_vintage,
+        "curated_quality_checks": quality.curated_quality_checks,
+        "pool_rollforward_reconciliation": quality.pool_rollforward_reconciliation,
+        "quality_summary": quality.quality_summary,
+        "field_completeness": quality.field_completeness,
+        "roll_rate_matrix": surveillance.roll_rate_matrix,
+        "cumulative_net_loss": surveillance.cumulative_net_loss,
+        "prepayment_speeds": surveillance.prepayment_speeds,
+        "pool_factor_curve": surveillance.pool_factor_curve,
+        "cross_deal_benchmark": surveillance.cross_deal_benchmark,
+        "base_cube": cube.base_cube,
+    }
+
+
+def write_reports(spark: SparkSession, base: str, out_dir: str, names: list[str] | None = None) -> dict[str, int]:
+    """Build the tape once and write many reports from that one snapshot.
+
+    The merged tape is checkpointed under ``spark.checkpoint.dir`` (cutting its
+    lineage, so no report re-reads or re-merges the raw records and a lost
+    executor does not force a rebuild), then each report is written as Parquet
+    under ``out_dir/<name>``, partitioned by deal and period.  Returns the
+    number of rows written per report.
+    """
+    from loantape.sources import storage
+
+    reports = _tape_reports()
+    chosen = names or sorted(reports)
+    unknown = [n for n in chosen if n not in reports]
+    if unknown:
+        raise ValueError(f"not a tape report: {unknown}")
+    storage.checkpoint_root(spark)
+    snapshot = jobs.tape(spark, base).checkpoint(eager=True)
+    written = {}
+    for name in chosen:
+        path = f"{out_dir.rstrip('/')}/{name}"
+        written[name] = _write_verified(spark, reports[name](snapshot), path, ["deal_id", "reporting_period"])
+    return written

@@ -142,3 +142,14 @@ def test_saved_cube_and_sample_read_back(spark, scratch):
     assert files and all(".snappy." in f for f in files)
     back = spark.read.parquet(sample_path)
     assert back.exceptAll(jobs.first_records_sample(spark, base, 25)).count() == 0 and back.count() == 25
+
+
+def test_write_reports_from_one_snapshot(spark, scratch):
+    base = data_dir("sf0.001")
+    names = ["delinquency_kpis", "credit_risk_matrix", "roll_rate_matrix"]
+    counts = batch.write_reports(spark, base, os.path.join(scratch, "reports"), names)
+    for name in names:
+        direct = getattr(jobs, name)(spark, base)
+        back = spark.read.schema(direct.schema).parquet(os.path.join(scratch, "reports", name)).select(*direct.columns)
+        assert counts[name] == direct.count()
+        assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
