@@ -8,6 +8,8 @@ All of them are built-in Spark expressions and stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,10 +59,19 @@ def whole(c) -> Column:
     return F.round(wide, 0).try_cast("int")
 
 
+def any_case(words: list[str]) -> list[str]:
+    """Every upper/lower-case spelling of the words ('yes' -> 'yes', 'yeS', ..., 'YES')."""
+    return sorted({"".join(chars) for w in words for chars in product(*[(ch.lower(), ch.upper()) for ch in w])})
+
+
 def flag(c) -> Column:
-    """Boolean text: true/t/yes/y/1 or false/f/no/n/0 in any case, no padding."""
-    low = F.lower(_col(c))
-    return F.when(low.isin(TRUE_TEXTS), F.lit(True)).when(low.isin(FALSE_TEXTS), F.lit(False))
+    """Boolean text: true/t/yes/y/1 or false/f/no/n/0 in any case, no padding.
+
+    Matched against every case spelling of the accepted words (a hash-set
+    lookup), which avoids lower-casing each value.
+    """
+    s = _col(c)
+    return F.when(s.isin(any_case(TRUE_TEXTS)), F.lit(True)).when(s.isin(any_case(FALSE_TEXTS)), F.lit(False))
 
 
 def month_year_date(c) -> Column:
