@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loantape.llm.exact_dedup import exact_groups
 from loantape.llm.sequence_packing import packed_sequences
 from loantape.llm.source_mixing import mixing_plan
 from loantape.llm.tables import documents
+from loantape.llm.toxicity_grammar import learn, toxicity_scores
+from loantape.sources.tables import read_table
 
 
 def mix_sources(spark: SparkSession, base: str) -> DataFrame:
@@ -23,3 +26,19 @@ def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Every document cut into power-of-two training sequences of at most 1024 tokens."""
     sequences = packed_sequences(documents(spark, base), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return sequences.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def group_exact_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of identical texts; the row with the largest doc_id stays."""
+    groups = exact_groups(documents(spark, base))
+    return groups.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+
+
+def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = documents(spark, base)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = learn(docs, read_table(spark, base, "labels").where(~held_out))
+    return toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
