@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantape.llm.exact_dedup import exact_groups
+from loantape.llm.lsh_forest import near_duplicates
 from loantape.llm.sequence_packing import packed_sequences
 from loantape.llm.source_mixing import mixing_plan
 from loantape.llm.tables import documents
 from loantape.llm.toxicity_grammar import learn, toxicity_scores
+from loantape.llm.winnowing import compared_with_edits, fingerprint_text
 from loantape.sources.tables import read_table
 
 
@@ -42,3 +44,17 @@ def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
     return toxicity_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def group_near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Components of documents that share four fifths of their two-word shingles."""
+    groups = near_duplicates(documents(spark, base), words=2)
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def fingerprint_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Winnowed fingerprints of every text and of an edited copy, with their likeness."""
+    found = compared_with_edits(documents(spark, base))
+    return found.withColumns({
+        "fingerprint": fingerprint_text(F.col("fingerprint")), "edited_fingerprint": fingerprint_text(F.col("edited_fingerprint")),
+    })
