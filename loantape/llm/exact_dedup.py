@@ -122,7 +122,7 @@ def confirmed_matches(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     sides = candidates.select("text_sha256", F.explode(F.array("known_id", "new_id")).alias("compared_id"))
     texts = docs.select(F.col("doc_id").alias("compared_id"), text_of().alias("text"))
     return (
-        texts.join(sides, "compared_id").groupBy("text_sha256")
+        texts.join(sides.hint("merge"), "compared_id").groupBy("text_sha256")
         .agg(F.min("text").alias("low"), F.max("text").alias("high"))
         .where("low = high").select("text_sha256")
     )
