@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from loantape.llm.components import components
 from loantape.llm.tables import kept, text_of
 
-TREES, TREE_DEPTH, BASE_DEPTH = 20, 8, 4
+TREES, TREE_DEPTH, BASE_DEPTH = 20, 12, 4
 HASHES = TREES * TREE_DEPTH
 SURE = 0.93  # signatures this alike belong to linked documents
 REMEMBERED_WORDS = 1_000_000
@@ -169,8 +169,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         .select("region", deeper.alias("deeper"), "doc_id", "marks"),
         "forest-regions",
     )
-    # Four standard deviations below the threshold: signatures of linked documents agree at least this much.
-    least_alike = similarity - 4 * (similarity * (1 - similarity) / HASHES) ** 0.5
+    # 3.5 standard deviations below the threshold: signatures of linked documents agree at least this much.
+    least_alike = similarity - 3.5 * (similarity * (1 - similarity) / HASHES) ** 0.5
 
     def close(named: DataFrame, all_pairs: bool) -> DataFrame:
         ordered = named.repartitionByRange("region", "deeper", "doc_id").sortWithinPartitions("region", "deeper", "doc_id")

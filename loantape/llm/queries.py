@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantape.llm.exact_dedup import exact_groups
+from loantape.llm.katz_model import scored_documents
 from loantape.llm.lsh_forest import near_duplicates
+from loantape.llm.recompression import repeated_passages_removed
 from loantape.llm.sequence_packing import packed_sequences
 from loantape.llm.source_mixing import mixing_plan
-from loantape.llm.tables import documents
+from loantape.llm.tables import documents, kept
+from loantape.llm.token_archive import read_archive, write_archive
+from loantape.llm.token_rollup import commit, deleted, inserted, token_counts, totals
 from loantape.llm.toxicity_grammar import learn, toxicity_scores
 from loantape.llm.winnowing import compared_with_edits, fingerprint_text
+from loantape.sources.storage import new_work_dir
 from loantape.sources.tables import read_table
 
 
@@ -58,3 +63,31 @@ def fingerprint_documents(spark: SparkSession, base: str) -> DataFrame:
     return found.withColumns({
         "fingerprint": fingerprint_text(F.col("fingerprint")), "edited_fingerprint": fingerprint_text(F.col("edited_fingerprint")),
     })
+
+
+def archive_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Write all token ids to a compressed archive and read every document back from it."""
+    path = new_work_dir(spark, "token-archive")
+    write_archive(documents(spark, base), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    return read_archive(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def roll_up_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Token totals after two batches: all documents come in, then all but one of equal texts go."""
+    path = new_work_dir(spark, "token-rollup")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = kept(token_counts(documents(spark, base), tokenizer, "byte_bpe_50k"), "token-counts")
+    commit(inserted(counts), path, "arrivals")
+    stays = counts.groupBy("text_id").agg(F.max("doc_id").alias("doc_id"))
+    commit(deleted(counts.join(stays, ["text_id", "doc_id"], "left_anti")), path, "copies")
+    return totals(spark, path)
+
+
+def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document that stay after passages of 50 words known from earlier ones go."""
+    return repeated_passages_removed(documents(spark, base)).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def score_language(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every text by a model that has not seen a seventh of them."""
+    return scored_documents(documents(spark, base), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
