@@ -1,17 +1,18 @@
-"""Katz backoff language model from whole words to their spelling, so that no word is unknown.
+"""Katz backoff language model over words, with Good-Turing discounts.
 
-A text is a sequence of words and one end.  A word seen in training has its Good-Turing
-discounted share of all words; any other is spelled byte by byte, each byte after at most
-``ORDER`` - 1 earlier ones of the same word.  What words, or the n-grams of a context, give up
-goes to the next shorter level by a backoff weight that makes probabilities add up to one
-exactly.
+A text is a sequence of words and one end; a model gives each token's probability after the
+one before it.  A pair seen in training keeps its discounted share of the pairs that begin
+alike; what the discounts free goes to all other tokens in proportion to how common they
+are, by a backoff weight that makes the probabilities after each word add up to one exactly.
+Frequent words are classes of their own, all others share one class in which each has its
+discounted share and the rest is the probability of a word never seen.
 
-Counting and discounting are Spark aggregations over tables partitioned by context.  The
-finished model travels to the tasks: it has at most ``MAX_ENTRIES`` entries, else the longest
-contexts are left out, which keeps the model exactly normalised.
+All counting is done by Spark over all training texts.  Only tables of a fixed greatest size
+travel to the tasks (``FREQUENT_WORDS``, ``PAIRS``); the counts of all other words stay in a
+partitioned table that the texts' rare words are joined with.
 
-Defined cases: a NULL or empty text is one end; repeated rows count each time; with no
-training documents every byte is equally likely; an empty table gives an empty result.
+Defined cases: a NULL or empty text is one end; repeated rows count each time; without
+training texts every token is an unseen word; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -28,13 +30,12 @@ from pyspark.sql import functions as F
 
 from loantape.llm.tables import kept, text_of
 
-ORDER = 6
-RARE = 5  # Good-Turing discounts apply up to this count
-MAX_ENTRIES = 1_000_000
+RARE = 5  # Good-Turing discounts apply up to this count; only words above it have their own class
 FREQUENT_WORDS = 50_000
-REMEMBERED_WORDS = 600_000
-START, END, STOP = b"\x01", b"\x00", b" "  # before a word, the end of a text, after a word
-SYMBOLS = 256
+PAIRS = 1_000_000
+END = b"\x00"
+REST, BEGIN = 0, 1  # the class of all other words; what stands before a text
+_SHIFT = 20  # a pair of classes is one number
 
 
 def words_of(text: str) -> list[bytes]:
@@ -42,28 +43,8 @@ def words_of(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
-def spelled(word: bytes) -> bytes:
-    return START + (word if word == END else word + STOP)
-
-
-@dataclass
-class KatzModel:
-    """log10 probability of each n-gram's last byte, and log10 backoff weight of each context."""
-
-    probability: dict[bytes, float] = field(default_factory=dict)
-    backoff: dict[bytes, float] = field(default_factory=dict)
-
-    def next_byte(self, context: bytes, symbol: bytes) -> float:
-        found = self.probability.get(context + symbol)
-        if found is not None:
-            return found
-        if not context:
-            return self.backoff.get(b"", 0.0) - math.log10(SYMBOLS)
-        return self.backoff.get(context, 0.0) + self.next_byte(context[1:], symbol)
-
-    def word(self, word: bytes) -> float:
-        s = spelled(word)
-        return sum(self.next_byte(s[max(0, i - ORDER + 1) : i], s[i : i + 1]) for i in range(1, len(s)))
+def word_key(word: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -79,27 +60,6 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _gram_counts(words: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                s = spelled(word)
-                for i in range(1, len(s)):
-                    for start in range(max(0, i - ORDER + 1), i + 1):
-                        seen[s[start : i + 1]] += n
-            if len(seen) > 500_000:
-                yield _grams(seen)
-                seen = Counter()
-        yield _grams(seen)
-
-    return words.mapInArrow(count, "gram binary, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _grams(seen: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], names=["gram", "n"])
-
-
 def good_turing(count_of_counts: dict[int, int]) -> dict[int, float]:
     """The share that each count up to RARE keeps; 0.5 to 1, whatever the counts of counts are."""
     n = [count_of_counts.get(r, 0) for r in range(RARE + 2)]
@@ -113,61 +73,76 @@ def good_turing(count_of_counts: dict[int, int]) -> dict[int, float]:
     return share
 
 
-def train(words: DataFrame) -> KatzModel:
-    """Fit the model to a table of word counts (word, n)."""
-    length = F.length("gram")
-    grams = kept(_gram_counts(words).withColumn("order", length), "grams")
-    by_order: dict[int, int] = {}
-    low: dict[int, dict[int, int]] = {}
-    for r in grams.where(F.col("n") > 1).groupBy("order").count().collect():
-        by_order[r["order"]] = r["count"]
-    for r in grams.where(F.col("n") <= RARE + 1).groupBy("order", "n").count().collect():
-        low.setdefault(r["order"], {})[r["n"]] = r["count"]
-    top = max([k for k in by_order if sum(n for o, n in by_order.items() if o <= k) <= MAX_ENTRIES], default=0)
-    model = KatzModel()
-    lower: DataFrame | None = None
-    for order in range(1, top + 1):
-        kept_share = good_turing(low.get(order, {}))
-        share = F.coalesce(*[F.when(F.col("n") == r, F.lit(s)) for r, s in kept_share.items()], F.lit(1.0 - 1e-6))
-        here = grams.where(F.col("order") == order).withColumn("context", F.substring("gram", 1, order - 1))
-        sums = here.groupBy("context").agg(F.sum("n").alias("all"))
-        # Single n-grams say little: their mass goes to the shorter context.
-        seen = here.where("n > 1").join(sums, "context").select("gram", "context", (share * F.col("n") / F.col("all")).alias("p"))
-        shorter = F.lit(1.0 / SYMBOLS)
-        if lower is not None:
-            seen = seen.withColumn("tail", F.substring("gram", 2, order - 1)).join(
-                lower.select(F.col("gram").alias("tail"), F.col("p").alias("q")), "tail"
-            )
-            shorter = F.col("q")
-        seen = kept(seen.select("gram", "context", "p", shorter.alias("q")), "katz-order")
-        left = seen.groupBy("context").agg(F.sum("p").alias("p"), F.sum("q").alias("q"))
-        for r in seen.select("gram", F.log10("p").alias("p")).collect():
-            model.probability[bytes(r["gram"])] = r["p"]
-        for r in left.collect():
-            model.backoff[bytes(r["context"])] = math.log10(max(1 - r["p"], 1e-12) / max(1 - r["q"], 1e-12))
-        lower = seen
-    return model
-
-
-class WordScores(dict):
-    """word -> (log10 probability, log10(count + 1), None) if frequent, else (its spelling's, 0, hash)."""
-
-    def __init__(self, model: KatzModel, frequent: dict[bytes, tuple[int, float]], spelling_weight: float):
-        self.model, self.frequent, self.spelling_weight = model, frequent, spelling_weight
-
-    def __missing__(self, word: bytes):
-        if word in self.frequent:
-            n, probability = self.frequent[word]
-            found = (probability, math.log10(n + 1), None)
-        else:
-            found = (self.spelling_weight + self.model.word(word), 0.0, word_key(word))
-        if len(self) < REMEMBERED_WORDS:
-            self[word] = found
-        return found
+def discounted(counts_of_counts: DataFrame) -> Column:
+    """n times the share that it keeps, given a table with the column n."""
+    rows = counts_of_counts.where(F.col("n") <= RARE + 1).groupBy("n").count().collect()
+    shares = good_turing({r["n"]: r["count"] for r in rows})
+    return F.col("n") * F.coalesce(*[F.when(F.col("n") == r, F.lit(s)) for r, s in shares.items()], F.lit(1.0))
 
 
-def word_key(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
+@dataclass
+class KatzModel:
+    """Probabilities are log10; arrays are indexed by class."""
+
+    classes: dict[bytes, int]
+    counts: np.ndarray  # 0 for the shared class
+    single: np.ndarray
+    backoff: np.ndarray
+    pairs: np.ndarray  # sorted
+    after: np.ndarray  # of the pairs' second token
+
+    def score(self, classes: np.ndarray) -> float:
+        """log10 probability of a text's classes."""
+        before = np.concatenate([[BEGIN], classes[:-1]])
+        pair = before << _SHIFT | classes
+        at = np.minimum(np.searchsorted(self.pairs, pair), max(len(self.pairs) - 1, 0))
+        seen = self.pairs[at] == pair if len(self.pairs) else np.zeros(len(pair), bool)
+        shorter = self.backoff[before] + self.single[classes]
+        return float(np.where(seen, self.after[at], shorter).sum() if len(self.pairs) else shorter.sum())
+
+
+def train(texts: DataFrame, words: DataFrame) -> KatzModel:
+    """Fit the model to texts and their word counts (word, n)."""
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = words.where(F.col("n") > RARE).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    classes = {bytes(r["word"]): i for i, r in enumerate(common, BEGIN + 1)}
+    n = np.array([0, 0, *(r["n"] for r in common)], float)
+    n[REST] = total - n.sum() + 1  # one more for words never seen
+    with np.errstate(divide="ignore"):
+        single = np.log10(n / n.sum())
+    shared = texts.sparkSession.sparkContext.broadcast(classes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            found = [np.empty(0, np.int64)]
+            for text in batch.column(0).to_pylist():
+                here = np.array([known.get(w, REST) for w in words_of(text)], np.int64)
+                found.append(np.concatenate([[BEGIN], here[:-1]]) << _SHIFT | here)
+            pair, times = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(times.astype(np.int64))], names=["pair", "n"])
+
+    pairs = kept(texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "katz-pairs")
+    # The smallest count from which on all pairs fit; pairs below it are left to the backoff.
+    fits, least = 0, 1 << 62
+    for r in pairs.groupBy(F.least("n", F.lit(1000)).alias("n")).count().orderBy(F.desc("n")).collect():
+        fits += r["count"]
+        if fits > PAIRS or r["n"] < 2:
+            break
+        least = r["n"]
+    begin = F.shiftright("pair", _SHIFT).alias("begin")
+    alike = np.zeros(len(n))
+    for r in pairs.groupBy(begin).agg(F.sum("n").alias("n")).collect():  # one row per class
+        alike[r["begin"]] = r["n"]
+    table = pairs.where(F.col("n") >= least).select("pair", discounted(pairs).alias("n")).orderBy("pair").toPandas()
+    pair, kept_n = table["pair"].to_numpy(np.int64), table["n"].to_numpy(float)
+    before, second = pair >> _SHIFT, pair & ((1 << _SHIFT) - 1)
+    # Pairs never take everything after a word: one more is counted there for the backoff.
+    share = kept_n / (alike[before] + 1)
+    given = np.bincount(before, share, minlength=len(n))
+    others = 1 - np.bincount(before, 10 ** single[second], minlength=len(n))
+    counts = np.concatenate([[0, 0], n[2:]])
+    return KatzModel(classes, counts, single, np.log10((1 - given) / np.maximum(others, 1e-12)), pair, np.log10(share))
 
 
 def scored_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -180,51 +155,42 @@ def scored_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
     words = kept(word_counts(rows.where("not held_out")), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    context = docs.sparkSession.sparkContext
-    spelling = context.broadcast(train(words))
+    model = train(rows.where("not held_out"), words)
+    shared = docs.sparkSession.sparkContext.broadcast((model, np.log10(model.counts + 1)))
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Words of the shared class: the share each keeps of it, and what is left for unseen words.
+    def is_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value[0].classes
         for batch in batches:
-            some = batch.column(0).to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([word_key(w) for w in some], pa.int64()), pa.array([spelling.value.word(w) for w in some], pa.float64())],
-                names=["word", "n", "key", "spelled"],
-            )
+            rare = [(word_key(w), n) for w, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if w not in known]
+            key, n = zip(*rare) if rare else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(n, pa.int64())], names=["key", "n"])
 
-    share = good_turing({r["n"]: r["count"] for r in words.where(F.col("n") <= RARE + 1).groupBy("n").count().collect()})
-    kept_share = F.coalesce(*[F.when(F.col("n") == r, F.lit(s)) for r, s in share.items()], F.lit(1.0 - 1e-6))
-    table = kept(
-        words.mapInArrow(spell, "word binary, n long, key long, spelled double")
-        .withColumn("p", kept_share * F.col("n") / F.lit(max(total, 1))),
-        "katz-words",
-    )
-    seen, spelled_mass = table.agg(F.coalesce(F.sum("p"), F.lit(0.0)), F.coalesce(F.sum(F.pow(F.lit(10.0), "spelled")), F.lit(0.0))).first()
-    spelling_weight = math.log10(max(1 - seen, 1e-12) / max(1 - spelled_mass, 1e-12))
-    # Frequent words are looked up in the task; all others below, by a join.
-    common = table.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n", F.log10("p").alias("p")).collect()
-    shared = context.broadcast({bytes(r["word"]): (r["n"], r["p"]) for r in common})
+    rare_words = kept(words.mapInArrow(is_rare, "key long, n long"), "rare-words")
+    rare_total = rare_words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] + 1
+    share = discounted(rare_words) / F.lit(rare_total)
+    unseen = math.log10(1 - rare_words.agg(F.coalesce(F.sum(share), F.lit(0.0))).first()[0])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = WordScores(spelling.value, shared.value, spelling_weight)
+        katz, base = shared.value
         for batch in batches:
             out = []
             for text in batch.column(1).to_pylist():
-                found = list(map(scores.__getitem__, words_of(text)))
-                probability, base, keys = zip(*found)
-                rare = [k for k in keys if k is not None]
-                out.append((len(found), len(found) - len(rare), math.fsum(base), math.fsum(probability), rare))
-            n, known, base, probability, rare = zip(*out) if out else ((),) * 5
+                found = words_of(text)
+                classes = np.array([katz.classes.get(w, REST) for w in found], np.int64)
+                rare = [word_key(found[i]) for i in np.flatnonzero(classes == REST).tolist()]
+                out.append((len(found), len(found) - len(rare), float(base[classes].sum()), katz.score(classes) + unseen * len(rare), rare))
+            n, known, sums, probability, rare = zip(*out) if out else ((),) * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
+                [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(sums, pa.float64()),
                  pa.array(probability, pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
                 names=["doc_id", "held_out", "n_tokens", "known", "base", "score", "rare"],
             )
 
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, known long, base double, score double, rare array<long>"
     found = kept(rows.mapInArrow(score, schema), "text-scores")
-
-    # A seen word's own probability takes the place of its spelling's.
-    counts = table.select("key", "n", (F.log10("p") - spelling_weight - F.col("spelled")).alias("gain"))
+    # A seen word's share takes the place of the unseen one's.
+    counts = rare_words.select("key", "n", (F.log10(share) - unseen).alias("gain"))
     rare = (
         found.select("doc_id", F.explode("rare").alias("key")).join(counts, "key")
         .groupBy("doc_id").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum("gain").alias("gain"))
