@@ -3,10 +3,15 @@
 Each text's words are renamed in rounds: first runs of one word, then neighbouring pairs.
 Whether a pair is named depends only on its two symbols, and a name is a hash of what it
 stands for, so equal passages get the same inner symbols in every document without a
-shared dictionary.  Symbols that occur in one document only rule out every window that
-determines them; the few windows left are compared themselves.
+shared dictionary.
 
-Spark groups symbols and windows by name; a symbol or window that very many documents share
+Long repeats show as blocks: several symbols of the last round in a row that an earlier document
+has too.  What blocks leave open are the edges of repeats and short ones.  There, symbols
+of a middle round that one document alone still has open rule out every window that determines
+them; the few windows left are compared themselves.  The first document of a repeat keeps it
+open, so every later one finds it.
+
+Spark groups blocks, symbols and windows by name; one that very many documents share
 adds one row per document and task and is joined as any other skewed key.
 
 Defined cases: a NULL text has no words; documents shorter than a window lose nothing; of
@@ -21,49 +26,66 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantape.llm.lsh_forest import WordHashes, mixed
 from loantape.llm.tables import kept, text_of
 
-ROUNDS = 6
+ROUNDS = 6  # symbols of about 6 words
+BLOCK_ROUNDS, BLOCK_SYMBOLS = 10, 6  # symbols of about 18 words, six in a row
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
 
 
 def word_hashes(hashes: WordHashes, words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
 
 
-def named_symbols(h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Highest-level symbols of a text and, for each, the words [low, high) that determine it.
+def paired(symbol: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One round: the new symbols, which old ones they begin at, and which old ones lead."""
+    leads = (mixed(symbol + np.uint64(level)) & np.uint64(1)).astype(bool)
+    joins = np.append(leads[:-1] & ~leads[1:], False)  # with the next symbol
+    begins = np.concatenate([[True], ~joins[:-1]])
+    following = np.append(symbol[1:], np.uint64(0))
+    return np.where(joins, mixed(mixed(symbol) + following), symbol)[begins], begins, leads
+
+
+def named_symbols(h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols of a text after ``ROUNDS``: name, first word, and the words [low, high) that determine it.
 
     Words beyond the text's ends count as determining: there, other texts may go on.
     """
     n = len(h)
     if not n:
-        return h, np.empty(0, np.int64), np.empty(0, np.int64)
+        return h, *[np.empty(0, np.int64)] * 3
     first = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
     end = np.append(first[1:], n)
     symbol = mixed(h[first] + (end - first).astype(np.uint64))
     low, high = first - 1, end + 1  # a run ends where its neighbours differ
     for level in range(ROUNDS):
-        leads = (mixed(symbol + np.uint64(level)) & np.uint64(1)).astype(bool)
-        joins = np.append(leads[:-1] & ~leads[1:], False)  # with the next symbol
-        second = np.concatenate([[False], joins[:-1]])
         after, before = np.append(high[1:], n + 1), np.concatenate([[-1], low[:-1]])
-        new_high = np.where(joins | leads, np.maximum(high, after), high)
-        new_low = np.where(leads, low, np.minimum(low, before))
-        following = np.append(symbol[1:], np.uint64(0))
-        symbol = np.where(joins, mixed(mixed(symbol) + following), symbol)[~second]
-        low, high = new_low[~second], new_high[~second]
-    return symbol, low, high
+        symbol, begins, leads = paired(symbol, level)
+        joins = np.append(~begins[1:], False)
+        high = np.where(joins | leads, np.maximum(high, after), high)[begins]
+        low = np.where(leads, low, np.minimum(low, before))[begins]
+        first = first[begins]
+    return symbol, first, low, high
 
 
-def chosen(symbol: np.ndarray) -> np.ndarray:
-    """Half of all symbols, by name, are enough to rule out windows."""
-    return (symbol >> np.uint64(7)) & np.uint64(1) == 0
+def blocks(symbol: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Name and words [from, to) of every ``BLOCK_SYMBOLS`` last-round symbols in a row, or of all if fewer."""
+    for level in range(ROUNDS, BLOCK_ROUNDS):
+        symbol, begins, _ = paired(symbol, level)
+        first = first[begins]
+    size = min(BLOCK_SYMBOLS, len(symbol))
+    count = len(symbol) - size + 1
+    name = np.full(count, size, np.uint64)
+    for at in range(size):
+        name = mixed(name + symbol[at : at + count])
+    return name, first[:count], np.append(first, n)[size:]
 
 
 def window_hashes(h: np.ndarray, window: int) -> np.ndarray:
@@ -74,71 +96,144 @@ def window_hashes(h: np.ndarray, window: int) -> np.ndarray:
     return mixed((sums[window:] - sums[:-window]) * back)
 
 
-def _symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
-    for batch in batches:
-        found = []
-        for text in batch.column(1).to_pylist():
-            symbol = named_symbols(word_hashes(hashes, text.encode().split()))[0]
-            found.append(np.unique(symbol[chosen(symbol)]).view(np.int64))
-        rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(rows)), pa.array(np.concatenate([np.empty(0, np.int64), *found]))], names=["doc_id", "symbol"]
-        )
+def marked(n: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of n places lie in one of the ranges [begin, end)."""
+    steps = np.zeros(n + 1, np.int64)
+    np.add.at(steps, begin, 1)
+    np.add.at(steps, end, -1)
+    return np.cumsum(steps[:-1]) > 0
+
+
+def _profiles(window: int):
+    """(doc_id, text_id, text) -> word count, digest, blocks, and the symbols that can rule out windows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            n, digest, found = [], [], [[] for _ in range(6)]
+            for text in batch.column(2).to_pylist():
+                words = text.encode().split()
+                n.append(len(words))
+                digest.append(hashlib.sha256(b" ".join(words)).hexdigest())
+                name = symbol = begin = end = low = high = np.empty(0, np.int64)
+                if len(words) >= window:
+                    symbol, first, low, high = named_symbols(word_hashes(hashes, words))
+                    name, begin, end = blocks(symbol, first, len(words))
+                    long = end - begin >= window
+                    name, begin, end = name[long].view(np.int64), begin[long], end[long]
+                    # Half of all symbols, by name, are enough.
+                    use = ((symbol >> np.uint64(7)) & np.uint64(1) == 0) & (high - low <= window) & (low >= 0) & (high <= len(words))
+                    symbol, low, high = symbol[use].view(np.int64), low[use], high[use]
+                for column, values in zip(found, (name, begin, end, symbol, low, high)):
+                    column.append(values)
+            kinds = (_LONGS, _INTS, _INTS, _LONGS, _INTS, _INTS)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(digest, pa.string()),
+                 *[pa.array(column, kind) for column, kind in zip(found, kinds)]],
+                names=["doc_id", "text_id", "n_words", "all_sha256", "blocks", "block_from", "block_to", "symbols", "low", "high"],
+            )
+
+    return run
+
+
+def _numbers(column: pa.Array) -> Iterator[np.ndarray]:
+    """Each row's list as an array; NULL as an empty one."""
+    for row in column:
+        yield row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.empty(0, np.int64)
+
+
+def _open_parts(window: int):
+    """Profiles and the blocks known from earlier documents -> what is known, and symbols outside it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[] for _ in range(5)]
+            columns = ("blocks", "block_from", "block_to", "symbols", "low", "high", "known")
+            for n, name, begin, end, symbol, low, high, known in zip(
+                batch.column("n_words").to_pylist(), *[_numbers(batch.column(c)) for c in columns]
+            ):
+                repeated = np.isin(name, known)
+                begin, end = begin[repeated], end[repeated]
+                if len(symbol):
+                    starts = n - window + 1
+                    still = np.concatenate([[0], np.cumsum(~marked(starts, begin, end - window + 1))])
+                    # Windows that hold all that determines the symbol start from high - window to low.
+                    use = still[np.minimum(low + 1, starts)] > still[np.maximum(high - window, 0)]
+                    symbol, low, high = symbol[use], low[use], high[use]
+                for column, values in zip(found, (begin, end, symbol, low, high)):
+                    column.append(values)
+            kinds = (_INTS, _INTS, _LONGS, _INTS, _INTS)
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in ("doc_id", "text_id", "n_words", "all_sha256")],
+                 *[pa.array(column, kind) for column, kind in zip(found, kinds)]],
+                names=["doc_id", "text_id", "n_words", "all_sha256", "known_from", "known_to", "symbols", "low", "high"],
+            )
+
+    return run
 
 
 def _candidates(window: int):
-    """(doc_id, text, shared symbols) -> word count, digest, and the windows that may occur elsewhere."""
+    """Open parts and the symbols other documents have open too -> starts of windows to compare."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            columns = ("known_from", "known_to", "symbols", "low", "high", "shared")
+            for n, begin, end, symbol, low, high, shared in zip(
+                batch.column("n_words").to_pylist(), *[_numbers(batch.column(c)) for c in columns]
+            ):
+                alone = ~np.isin(symbol, shared)
+                starts = max(n - window + 1, 0)
+                done = marked(
+                    starts,
+                    np.concatenate([begin, np.maximum(high[alone] - window, 0)]).astype(np.int64),
+                    np.concatenate([end - window + 1, np.minimum(low[alone] + 1, starts)]).astype(np.int64),
+                )
+                found.append(np.flatnonzero(~done))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_id"), pa.array(found, _INTS)], names=["doc_id", "text_id", "starts"])
+
+    return run
+
+
+def _windows(window: int):
+    """(doc_id, text_id, text, starts) -> the hash of each of these windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                out = []
-                for text, shared in zip(batch.column(1).to_pylist(), batch.column(2)):
-                    words = text.encode().split()
-                    starts = hashed = np.empty(0, np.int64)
-                    if len(words) >= window:
-                        h = word_hashes(hashes, words)
-                        symbol, low, high = named_symbols(h)
-                        known = np.array(shared.values if shared.is_valid else [], np.int64).view(np.uint64)
-                        alone = chosen(symbol) & ~np.isin(symbol, known) & (high - low <= window)
-                        # Windows that start from high - window to low hold all that determines the symbol.
-                        alone &= (low >= 0) & (high <= len(h))
-                        marks = np.zeros(len(h) + 2, np.int64)
-                        np.add.at(marks, np.maximum(high[alone] - window, 0), 1)
-                        np.add.at(marks, low[alone] + 1, -1)
-                        starts = np.flatnonzero(np.cumsum(marks)[: len(h) - window + 1] == 0)
-                        hashed = window_hashes(h, window)[starts].view(np.int64)
-                    out.append((len(words), hashlib.sha256(b" ".join(words)).hexdigest(), text if len(starts) else None, starts.astype(np.int32), hashed))
-                n, digest, texts, starts, hashed = zip(*out) if out else ((), (), (), (), ())
+                starts = batch.column(3)
+                found = [np.empty(0, np.int64)]
+                for text, begin in zip(batch.column(2).to_pylist(), _numbers(starts)):
+                    found.append(window_hashes(word_hashes(hashes, text.encode().split()), window)[begin].view(np.int64))
+                same = pc.list_parent_indices(starts)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(n, pa.int64()), pa.array(digest, pa.string()), pa.array(texts, pa.string()),
-                     pa.array(starts, pa.list_(pa.int32())), pa.array(hashed, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_words", "all_sha256", "text", "starts", "windows"],
+                    [batch.column(0).take(same), batch.column(1).take(same), starts.flatten(), pa.array(np.concatenate(found))],
+                    names=["doc_id", "text_id", "start", "window"],
                 )
 
     return run
 
 
-def _without(window: int):
-    """(doc_id, text, n_words, starts of repeated windows) -> what stays."""
+def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text_id, text, begin, end of repeated ranges) -> what stays."""
+    for batch in batches:
+        left, n = [], []
+        for text, begin, end in zip(batch.column(2).to_pylist(), _numbers(batch.column(3)), _numbers(batch.column(4))):
+            words = text.encode().split()
+            stays = np.flatnonzero(~marked(len(words), begin, end))
+            n.append((len(words), len(words) - len(stays)))
+            left.append(b" ".join([words[i] for i in stays.tolist()]).decode())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), *[pa.array([each[i] for each in n], pa.int64()) for i in (0, 1)], pa.array(left, pa.string())],
+            names=["doc_id", "n_words", "n_removed", "kept_text"],
+        )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left = []
-            for text, starts in zip(batch.column(1).to_pylist(), batch.column(2)):
-                words = text.encode().split()
-                marks = np.zeros(len(words) + 1, np.int64)
-                starts = np.unique(np.array(starts.values, np.int64))
-                marks[starts] += 1
-                marks[starts + window] -= 1
-                stays = np.flatnonzero(np.cumsum(marks)[:-1] == 0)
-                left.append(b" ".join([words[i] for i in stays.tolist()]).decode())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(left, pa.string())], names=["doc_id", "kept_text"])
 
-    return run
+def _elsewhere(names: DataFrame, name: str) -> DataFrame:
+    """Names (doc_id, name) that several documents have, with the first of these."""
+    return names.groupBy(name).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select(name, "first")
 
 
 def repeated_passages_removed(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -147,28 +242,42 @@ def repeated_passages_removed(docs: DataFrame, window: int = 50) -> DataFrame:
     Removed are all words in windows of ``window`` words that also start in a document with
     a smaller doc_id.  doc_id must be a whole number; rows without one are left out.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    symbols = kept(texts.mapInArrow(_symbols, "doc_id long, symbol long"), "passage-symbols")
-    spread = symbols.groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    # As many symbols as the document itself has.
-    shared = symbols.join(spread.select("symbol"), "symbol").groupBy("doc_id").agg(F.collect_set("symbol").alias("shared"))
-    found = kept(
-        texts.join(shared.hint("merge"), "doc_id", "left").mapInArrow(
-            _candidates(window), "doc_id long, n_words long, all_sha256 string, text string, starts array<int>, windows array<long>"
-        ),
-        "passage-windows",
+    texts = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_of()).alias("text_id"), text_of().alias("text")
+    )
+    row = "doc_id long, text_id long, n_words long, all_sha256 string"
+    spans = "symbols array<long>, low array<int>, high array<int>"
+    profiles = kept(
+        texts.mapInArrow(_profiles(window), f"{row}, blocks array<long>, block_from array<int>, block_to array<int>, {spans}"),
+        "passage-profiles",
+    )
+    # Lists gathered per document are as long as the document itself has blocks, symbols or windows.
+    block = profiles.select("doc_id", F.explode("blocks").alias("block"))
+    known = block.join(_elsewhere(block, "block"), "block").where("first < doc_id").groupBy("doc_id").agg(F.collect_set("block").alias("known"))
+    parts = kept(
+        profiles.join(known, "doc_id", "left").mapInArrow(_open_parts(window), f"{row}, known_from array<int>, known_to array<int>, {spans}"),
+        "passage-open-parts",
     )
-    places = found.select("doc_id", F.explode(F.arrays_zip("starts", "windows")).alias("w")).select("doc_id", "w.starts", "w.windows")
-    firsts = places.groupBy("windows").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = (
-        places.join(firsts.select("windows", "first"), "windows").where("first < doc_id")
-        .groupBy("doc_id").agg(F.collect_list("starts").alias("repeated"))
+    symbol = parts.select("doc_id", F.explode("symbols").alias("symbol"))
+    shared = symbol.join(_elsewhere(symbol, "symbol"), "symbol").groupBy("doc_id").agg(F.collect_set("symbol").alias("shared"))
+    key = ["doc_id", "text_id"]
+    starts = (
+        parts.where(F.col("n_words") >= window).join(shared, "doc_id", "left")
+        .mapInArrow(_candidates(window), "doc_id long, text_id long, starts array<int>").where(F.size("starts") > 0).dropDuplicates(key)
+    )
+    windows = kept(
+        texts.join(starts.hint("merge"), key).mapInArrow(_windows(window), "doc_id long, text_id long, start int, window long"),
+        "passage-windows",
     )
-    cut = found.where("text is not null").select("doc_id", "text").join(repeated, "doc_id").mapInArrow(_without(window), "doc_id long, kept_text string")
-    stays = F.when(F.col("kept_text").isNull(), F.col("n_words")).when(F.col("kept_text") == "", 0).otherwise(
-        F.size(F.split("kept_text", " "))
+    repeated = windows.join(_elsewhere(windows, "window"), "window").where("first < doc_id")
+    ranges = kept(
+        parts.where(F.size("known_from") > 0).select(*key, "known_from", "known_to")
+        .union(repeated.groupBy(*key).agg(F.collect_list("start"), F.collect_list(F.col("start") + window)))
+        .groupBy(*key).agg(F.flatten(F.collect_list("known_from")).alias("begin"), F.flatten(F.collect_list("known_to")).alias("end")),
+        "passage-ranges",
     )
-    return found.select("doc_id", "n_words", "all_sha256").join(cut, "doc_id", "left").select(
-        "doc_id", "n_words", (F.col("n_words") - stays).alias("n_removed"),
-        F.coalesce(F.sha2("kept_text", 256), "all_sha256").alias("kept_sha256"), "kept_text",
+    cut = texts.join(ranges.hint("merge"), key).mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept_text string")
+    whole = parts.join(ranges.select(*key), key, "left_anti")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "kept_text").union(
+        whole.select("doc_id", "n_words", F.lit(0).cast("long"), "all_sha256", F.lit(None).cast("string"))
     )
