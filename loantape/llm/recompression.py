@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loantape.llm.lsh_forest import WordHashes, mixed
@@ -44,48 +44,56 @@ def word_hashes(hashes: WordHashes, words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
 
 
-def paired(symbol: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One round: the new symbols, which old ones they begin at, and which old ones lead."""
+def paired(symbol: np.ndarray, opens: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One round: the new symbols, which old ones they begin at, and which old ones lead.
+
+    ``opens`` marks each text's first symbol; pairs never cross texts.
+    """
     leads = (mixed(symbol + np.uint64(level)) & np.uint64(1)).astype(bool)
-    joins = np.append(leads[:-1] & ~leads[1:], False)  # with the next symbol
+    joins = np.append(leads[:-1] & ~leads[1:] & ~opens[1:], False)  # with the next symbol
     begins = np.concatenate([[True], ~joins[:-1]])
     following = np.append(symbol[1:], np.uint64(0))
     return np.where(joins, mixed(mixed(symbol) + following), symbol)[begins], begins, leads
 
 
-def named_symbols(h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of a text after ``ROUNDS``: name, first word, and the words [low, high) that determine it.
+def named_symbols(h: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Symbols after ``ROUNDS`` of one or more texts in a row, which end before the words ``ends``.
 
-    Words beyond the text's ends count as determining: there, other texts may go on.
+    Returns names, which symbols open a text, first words, and the words [low, high) that
+    determine a symbol.  Those reach beyond a text's ends where its neighbours there count: other
+    texts may go on.
     """
-    n = len(h)
-    if not n:
-        return h, *[np.empty(0, np.int64)] * 3
-    first = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
-    end = np.append(first[1:], n)
+    new = np.concatenate([[True], h[1:] != h[:-1]])
+    new[ends[:-1]] = True
+    first = np.flatnonzero(new)
+    opens = np.isin(first, np.append(0, ends[:-1]))
+    end = np.append(first[1:], len(h))
     symbol = mixed(h[first] + (end - first).astype(np.uint64))
     low, high = first - 1, end + 1  # a run ends where its neighbours differ
     for level in range(ROUNDS):
-        after, before = np.append(high[1:], n + 1), np.concatenate([[-1], low[:-1]])
-        symbol, begins, leads = paired(symbol, level)
+        after, before = np.append(high[1:], len(h) + 1), np.concatenate([[-1], low[:-1]])
+        symbol, begins, leads = paired(symbol, opens, level)
         joins = np.append(~begins[1:], False)
         high = np.where(joins | leads, np.maximum(high, after), high)[begins]
         low = np.where(leads, low, np.minimum(low, before))[begins]
-        first = first[begins]
-    return symbol, first, low, high
+        first, opens = first[begins], opens[begins]
+    return symbol, opens, first, low, high
 
 
-def blocks(symbol: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Name and words [from, to) of every ``BLOCK_SYMBOLS`` last-round symbols in a row, or of all if fewer."""
+def blocks(symbol: np.ndarray, opens: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Name and words [from, to) of every ``BLOCK_SYMBOLS`` last-round symbols in a row, or of all a text has if fewer."""
     for level in range(ROUNDS, BLOCK_ROUNDS):
-        symbol, begins, _ = paired(symbol, level)
-        first = first[begins]
-    size = min(BLOCK_SYMBOLS, len(symbol))
-    count = len(symbol) - size + 1
-    name = np.full(count, size, np.uint64)
-    for at in range(size):
-        name = mixed(name + symbol[at : at + count])
-    return name, first[:count], np.append(first, n)[size:]
+        symbol, begins, _ = paired(symbol, opens, level)
+        first, opens = first[begins], opens[begins]
+    start = np.flatnonzero(opens)
+    count = np.diff(np.append(start, len(symbol)))
+    size = np.repeat(np.minimum(count, BLOCK_SYMBOLS), count)
+    at = np.flatnonzero(np.arange(len(symbol)) + size <= np.repeat(start + count, count))
+    size = size[at]
+    name = size.astype(np.uint64)
+    for step in range(BLOCK_SYMBOLS):
+        name = np.where(step < size, mixed(name + symbol[np.minimum(at + step, len(symbol) - 1)]), name)
+    return name, first[at], np.append(first, n)[at + size]
 
 
 def window_hashes(h: np.ndarray, window: int) -> np.ndarray:
@@ -109,29 +117,43 @@ def _profiles(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
-            n, digest, found = [], [], [[] for _ in range(6)]
-            for text in batch.column(2).to_pylist():
-                words = text.encode().split()
-                n.append(len(words))
-                digest.append(hashlib.sha256(b" ".join(words)).hexdigest())
-                name = symbol = begin = end = low = high = np.empty(0, np.int64)
-                if len(words) >= window:
-                    symbol, first, low, high = named_symbols(word_hashes(hashes, words))
-                    name, begin, end = blocks(symbol, first, len(words))
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                n, digest, found = [], [], []
+                for text in batch.column(2).to_pylist():
+                    words = text.encode().split()
+                    n.append(len(words))
+                    digest.append(hashlib.sha256(b" ".join(words)).digest())
+                    if len(words) >= window:
+                        found.append(word_hashes(hashes, words))
+                columns = [np.empty(0, np.int64)] * 6
+                name_rows = symbol_rows = np.empty(0, np.int64)
+                if found:
+                    rows = np.flatnonzero(np.array(n) >= window)
+                    ends = np.cumsum([len(h) for h in found])
+                    starts = np.append(0, ends[:-1])
+                    symbol, opens, first, low, high = named_symbols(np.concatenate(found), ends)
+                    name, begin, end = blocks(symbol, opens, first, ends[-1])
                     long = end - begin >= window
-                    name, begin, end = name[long].view(np.int64), begin[long], end[long]
+                    name, begin, end = name[long], begin[long], end[long]
+                    of = np.searchsorted(ends, begin, "right")
+                    name_rows, begin, end = rows[of], begin - starts[of], end - starts[of]
+                    of = np.cumsum(opens) - 1
                     # Half of all symbols, by name, are enough.
-                    use = ((symbol >> np.uint64(7)) & np.uint64(1) == 0) & (high - low <= window) & (low >= 0) & (high <= len(words))
-                    symbol, low, high = symbol[use].view(np.int64), low[use], high[use]
-                for column, values in zip(found, (name, begin, end, symbol, low, high)):
-                    column.append(values)
-            kinds = (_LONGS, _INTS, _INTS, _LONGS, _INTS, _INTS)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(digest, pa.string()),
-                 *[pa.array(column, kind) for column, kind in zip(found, kinds)]],
-                names=["doc_id", "text_id", "n_words", "all_sha256", "blocks", "block_from", "block_to", "symbols", "low", "high"],
-            )
+                    use = ((symbol >> np.uint64(7)) & np.uint64(1) == 0) & (high - low <= window) & (low >= starts[of]) & (high <= ends[of])
+                    symbol, low, high, of = symbol[use], low[use], high[use], of[use]
+                    symbol_rows = rows[of]
+                    columns = name.view(np.int64), begin, end, symbol.view(np.int64), low - starts[of], high - starts[of]
+                kinds = (pa.int64(), pa.int32(), pa.int32()) * 2
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(n) + 1)), pa.int32()), pa.array(values, kind))
+                    for values, kind, of in zip(columns, kinds, [name_rows] * 3 + [symbol_rows] * 3)
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(digest, pa.binary()), *lists],
+                    names=["doc_id", "text_id", "n_words", "digest", "blocks", "block_from", "block_to", "symbols", "low", "high"],
+                )
 
     return run
 
@@ -164,9 +186,9 @@ def _open_parts(window: int):
                     column.append(values)
             kinds = (_INTS, _INTS, _LONGS, _INTS, _INTS)
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("doc_id", "text_id", "n_words", "all_sha256")],
+                [*[batch.column(c) for c in ("doc_id", "text_id", "n_words", "digest")],
                  *[pa.array(column, kind) for column, kind in zip(found, kinds)]],
-                names=["doc_id", "text_id", "n_words", "all_sha256", "known_from", "known_to", "symbols", "low", "high"],
+                names=["doc_id", "text_id", "n_words", "digest", "known_from", "known_to", "symbols", "low", "high"],
             )
 
     return run
@@ -196,7 +218,7 @@ def _candidates(window: int):
 
 
 def _windows(window: int):
-    """(doc_id, text_id, text, starts) -> the hash of each of these windows."""
+    """(doc_id, text_no, text, starts) -> the hash of each of these windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -210,7 +232,7 @@ def _windows(window: int):
                 same = pc.list_parent_indices(starts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(same), batch.column(1).take(same), starts.flatten(), pa.array(np.concatenate(found))],
-                    names=["doc_id", "text_id", "start", "window"],
+                    names=["doc_id", "text_no", "start", "window"],
                 )
 
     return run
@@ -245,7 +267,7 @@ def repeated_passages_removed(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_of()).alias("text_id"), text_of().alias("text")
     )
-    row = "doc_id long, text_id long, n_words long, all_sha256 string"
+    row = "doc_id long, text_id long, n_words long, digest binary"
     spans = "symbols array<long>, low array<int>, high array<int>"
     profiles = kept(
         texts.mapInArrow(_profiles(window), f"{row}, blocks array<long>, block_from array<int>, block_to array<int>, {spans}"),
@@ -261,23 +283,32 @@ def repeated_passages_removed(docs: DataFrame, window: int = 50) -> DataFrame:
     symbol = parts.select("doc_id", F.explode("symbols").alias("symbol"))
     shared = symbol.join(_elsewhere(symbol, "symbol"), "symbol").groupBy("doc_id").agg(F.collect_set("symbol").alias("shared"))
     key = ["doc_id", "text_id"]
-    starts = (
+    # Texts of one doc_id are told apart by a number that is 0 for all but repeated ids, so it costs no space.
+    text_no = F.col("text_id").bitwiseXOR(F.min("text_id").over(Window.partitionBy("doc_id"))).alias("text_no")
+    starts = kept(
         parts.where(F.col("n_words") >= window).join(shared, "doc_id", "left")
-        .mapInArrow(_candidates(window), "doc_id long, text_id long, starts array<int>").where(F.size("starts") > 0).dropDuplicates(key)
+        .mapInArrow(_candidates(window), "doc_id long, text_id long, starts array<int>").where(F.size("starts") > 0)
+        .dropDuplicates(key).select(*key, text_no, "starts"),
+        "passage-starts",
     )
     windows = kept(
-        texts.join(starts.hint("merge"), key).mapInArrow(_windows(window), "doc_id long, text_id long, start int, window long"),
+        texts.join(starts.hint("merge"), key).select("doc_id", "text_no", "text", "starts")
+        .mapInArrow(_windows(window), "doc_id long, text_no long, start int, window long"),
         "passage-windows",
     )
-    repeated = windows.join(_elsewhere(windows, "window"), "window").where("first < doc_id")
+    repeated = (
+        windows.join(_elsewhere(windows, "window"), "window").where("first < doc_id").groupBy("doc_id", "text_no")
+        .agg(F.collect_list("start").alias("begin"), F.collect_list(F.col("start") + window).alias("end"))
+        .join(starts.select(*key, "text_no"), ["doc_id", "text_no"]).select(*key, "begin", "end")
+    )
     ranges = kept(
         parts.where(F.size("known_from") > 0).select(*key, "known_from", "known_to")
-        .union(repeated.groupBy(*key).agg(F.collect_list("start"), F.collect_list(F.col("start") + window)))
+        .union(repeated)
         .groupBy(*key).agg(F.flatten(F.collect_list("known_from")).alias("begin"), F.flatten(F.collect_list("known_to")).alias("end")),
         "passage-ranges",
     )
     cut = texts.join(ranges.hint("merge"), key).mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept_text string")
     whole = parts.join(ranges.select(*key), key, "left_anti")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "kept_text").union(
-        whole.select("doc_id", "n_words", F.lit(0).cast("long"), "all_sha256", F.lit(None).cast("string"))
+        whole.select("doc_id", "n_words", F.lit(0).cast("long"), F.lower(F.hex("digest")), F.lit(None).cast("string"))
     )
