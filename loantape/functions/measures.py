@@ -4,10 +4,8 @@ Two flavours of percentage are needed:
 
 * ``pct`` — an unrounded double, NULL when the denominator is 0 or NULL;
 * ``pct_rounded`` / ``ratio_rounded`` — the exact decimal quotient rounded half
-  away from zero.  Operands are narrowed to decimals with 20 integer digits so
-  that Spark keeps at least 10 fractional digits in the quotient before the
-  final rounding (a plain ``decimal(28,2) / decimal(28,2)`` keeps only 6, which
-  would round some values twice).
+  away from zero.  The last digit comes from the remainder of a whole division, so
+  a quotient just below a tie is never rounded twice.
 """
 
 from __future__ import annotations
@@ -26,20 +24,26 @@ def _narrow(c, scale: int) -> Column:
     return _col(c).cast(f"decimal({20 + scale},{scale})")
 
 
-def exact_quotient(num, den, num_scale: int = 2, den_scale: int = 2) -> Column:
-    """Exact decimal num / den (NULL when den is 0 or NULL)."""
-    return F.try_divide(_narrow(num, num_scale), _narrow(den, den_scale))
+def _rounded(num: Column, den: Column, digits: int) -> Column:
+    """num / den rounded half away from zero, decided by the remainder of an exact whole division."""
+    size = F.abs(den)
+    units = F.abs(num) * F.lit(10**digits)
+    rest = units % F.when(size > 0, size)
+    whole = ((units - rest) / F.when(size > 0, size)).cast("decimal(38,0)")
+    up = F.when(rest * 2 >= size, 1).otherwise(0)
+    sign = F.when((num < 0) != (den < 0), -1.0).otherwise(1.0)
+    value = (whole + up).cast("double") / F.lit(float(10**digits))
+    return F.when(value == 0, 0.0).otherwise(sign * value)
 
 
 def ratio_rounded(num, den, digits: int, num_scale: int = 2, den_scale: int = 2) -> Column:
-    """num / den rounded half away from zero to ``digits``, as double."""
-    return F.round(exact_quotient(num, den, num_scale, den_scale), digits).cast("double")
+    """num / den rounded half away from zero to ``digits``, as double; NULL when den is 0 or NULL."""
+    return _rounded(_narrow(num, num_scale), _narrow(den, den_scale), digits)
 
 
 def pct_rounded(num, den, digits: int, num_scale: int = 2, den_scale: int = 2) -> Column:
-    """100 * num / den rounded half away from zero to ``digits``, as double."""
-    q = exact_quotient(num, den, num_scale, den_scale)
-    return F.round(q * F.lit(100), digits).cast("double")
+    """100 * num / den rounded half away from zero to ``digits``, as double; NULL when den is 0 or NULL."""
+    return _rounded(_narrow(num, num_scale) * F.lit(100), _narrow(den, den_scale), digits)
 
 
 def ratio(num, den) -> Column:

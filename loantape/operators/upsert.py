@@ -6,7 +6,7 @@ asset with changed values and a later ``received_at``).  The tape keeps, per
 to the larger filing_id, then the larger record_no — and keeps every distinct
 row whose asset_id is NULL.
 
-Plan: one hash shuffle on (deal_id, reporting_period, asset_id) followed by a
+Plan: one scan and one hash shuffle on the asset (or record) followed by a
 ``row_number() = 1`` window.  Spark plans that filter as a *WindowGroupLimit*
 applied before the shuffle too, so each map task ships at most one row per key
 and a heavily amended deal does not inflate the exchange.  Groups are single
@@ -28,23 +28,9 @@ def latest_versions(curated: DataFrame) -> DataFrame:
     Idempotent and order-independent: applying it to its own output, or to the
     union of any batches of the same rows, gives the same result.
     """
-    cols = curated.columns
-    keyed = curated.filter(F.col("asset_id").isNotNull())
-    # Rows equal in (filing_id, record_no) are copies of one record, so this
-    # order is total up to identical rows and the pick is deterministic.
-    w = Window.partitionBy(*KEY).orderBy(*[F.col(c).desc() for c in VERSION_COLUMNS])
-    latest = (
-        keyed.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
-    )
-    # Records equal in (filing_id, record_no) are copies of one filed record, so
-    # de-duplicating on that key equals de-duplicating on every column while
-    # letting the scan read only the columns a report needs.  Deal, period and
-    # the (NULL) asset id are part of the key too (copies share them), which
-    # keeps those columns out of first() and lets most reports use a hash
-    # aggregate here.
-    anonymous = curated.filter(F.col("asset_id").isNull()).dropDuplicates(
-        ["deal_id", "reporting_period", "asset_id", "filing_id", "record_no"]
-    )
-    return latest.unionByName(anonymous).select(*cols)
+    # Records equal in (filing_id, record_no) are copies of one filed record, so the order is
+    # total up to identical rows, and these two columns alone tell rows without an asset apart.
+    anonymous = F.col("asset_id").isNull()
+    record = [F.when(anonymous, F.col(c)) for c in ("filing_id", "record_no")]
+    w = Window.partitionBy(*KEY, *record).orderBy(*[F.col(c).desc() for c in VERSION_COLUMNS])
+    return curated.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*curated.columns)

@@ -294,10 +294,9 @@ def amendment_changes(curated: DataFrame) -> DataFrame:
     filing id per deal, period and asset).  Only their rows go on to the wide
     step, which picks the first row (earliest received, then smaller filing id
     and record) and the last row (the version the tape keeps) as min/max of an
-    ordered struct.  The amended key set is broadcast when its checked size
-    allows, so the bulk of the tape is never shuffled for this report.
+    ordered struct.  The amended key set is stored first, so adaptive execution
+    knows its size when it picks the join.
     """
-    from loantape.operators.joins import semi_join_keys
     from loantape.sources import storage
 
     keys = ["deal_id", "reporting_period", "asset_id"]
@@ -312,7 +311,7 @@ def amendment_changes(curated: DataFrame) -> DataFrame:
         .checkpoint(eager=True)
     )
     # Exact repeats need no removal first: min and max over identical copies pick the same row.
-    versions = semi_join_keys(rows, amended, keys)
+    versions = rows.join(amended, keys, "left_semi")
     payload = F.struct(*order, *CHANGE_COLUMNS)
     grouped = versions.groupBy(*keys).agg(F.min(payload).alias("first"), F.max(payload).alias("last"))
     changes = F.array(

@@ -32,6 +32,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm_path = _file_system(spark, path)
+    return fs.exists(jvm_path)
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly under ``path``; none when it does not exist."""
+    fs, jvm_path = _file_system(spark, path)
+    return [s.getPath().toString() for s in fs.listStatus(jvm_path) if s.isDirectory()] if fs.exists(jvm_path) else []
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, jvm_path = _file_system(spark, path)
+    fs.create(jvm_path, True).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created itself in this run."""
+    fs, jvm_path = _file_system(spark, path)
+    fs.delete(jvm_path, True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of job ``name``."""
     return os.path.join(checkpoint_root(spark), "runs", name, uuid.uuid4().hex)

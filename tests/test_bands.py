@@ -44,6 +44,9 @@ def test_pct_rounded_is_exact_half_away_from_zero(spark):
     assert got == [13.0, 33.0, -13.0, None, None]
     got4 = _one(spark, "a decimal(28,2), b decimal(28,2)", rows[:2], measures.pct_rounded("a", "b", 4))
     assert got4 == [12.5, 33.3333]
+    # Just below a tie, on it, and on it below zero.
+    ties = [(Decimal("1.00"), Decimal("2000000.01")), (Decimal("1.00"), Decimal("2000000.00")), (Decimal("-1.00"), Decimal("2000000.00"))]
+    assert _one(spark, "a decimal(28,2), b decimal(28,2)", ties, measures.pct_rounded("a", "b", 4)) == [0.0, 0.0001, -0.0001]
 
 
 def test_month_boundaries(spark):

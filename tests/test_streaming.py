@@ -1,7 +1,9 @@
 """Streaming jobs: any batching and restart gives the batch result; replays add nothing."""
 
 import os
+import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from conftest import data_dir
 from loantape import jobs
 from loantape.plans.pool import delinquency_kpis
 from loantape.sources import tables
-from loantape.streaming import tape_stream, xml_stream
+from loantape.streaming import merge, tape_stream, xml_stream
 
 
 def _split_by_arrival(spark, base, folder, parts):
@@ -47,6 +49,32 @@ def test_tape_stream_with_restart_equals_batch(spark, scratch):
     assert _same(tape_stream._read_tape(spark, tape_path), jobs.tape(spark, base))
 
 
+@pytest.mark.parametrize("replayed", [True, False])
+def test_merge_stopped_during_its_overwrite_loses_nothing(spark, scratch, monkeypatch, replayed):
+    path = os.path.join(scratch, "table")
+    columns = ["deal_id", "reporting_period", "n"]
+    rows = lambda *found: spark.createDataFrame(found, "deal_id string, reporting_period string, n int")
+    add = lambda df: merge.merge_partitions(spark, df, path, lambda r: r.distinct(), columns)
+    add(rows(("a", "p", 1), ("a", "p", 2), (None, "p", 3), ("b", "p", 4)))
+    write = merge.sinks.write_partitioned
+
+    def stopped(df, target, partitions):
+        if target == path:  # the old partitions are gone, the new ones not there yet
+            write(df, target, partitions)
+            shutil.rmtree(os.path.join(path, "deal_id=a"))
+            shutil.rmtree(os.path.join(path, "deal_id=__HIVE_DEFAULT_PARTITION__"))
+            raise InterruptedError
+        write(df, target, partitions)
+
+    batch = rows(("a", "p", 5), (None, "p", 6))
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(merge.sinks, "write_partitioned", stopped)
+        add(batch)
+    assert merge.read_if_exists(spark, path, batch.schema).count() == 1
+    add(batch if replayed else rows(("b", "p", 4)))
+    assert sorted(r.n for r in merge.read_if_exists(spark, path, batch.schema).collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_xml_stream_equals_batch_ingest(spark, scratch):
     base = data_dir("sf0.001")
     chunks = tables.filing_chunks(spark, base)
