@@ -24,7 +24,7 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     when several results are derived or an executor is lost.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
