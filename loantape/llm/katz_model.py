@@ -7,9 +7,10 @@ are, by a backoff weight that makes the probabilities after each word add up to
 Frequent words are classes of their own, all others share one class in which each has its
 discounted share and the rest is the probability of a word never seen.
 
-All counting is done by Spark over all training texts.  Only tables of a fixed greatest size
-travel to the tasks (``FREQUENT_WORDS``, ``PAIRS``); the counts of all other words stay in a
-partitioned table that the texts' rare words are joined with.
+Spark counts all words and pairs of all training texts and keeps every count in partitioned
+tables.  The most frequent words and pairs, up to ``FREQUENT_WORDS`` and ``FREQUENT_PAIRS``,
+also travel to the tasks, so no frequent one is a hot key; every other word and pair of a text
+is looked up by a join.  Both ways give the same probability.
 
 Defined cases: a NULL or empty text is one end; repeated rows count each time; without
 training texts every token is an unseen word; an empty table gives an empty result.
@@ -32,10 +33,17 @@ from loantape.llm.tables import kept, text_of
 
 RARE = 5  # Good-Turing discounts apply up to this count; only words above it have their own class
 FREQUENT_WORDS = 50_000
-PAIRS = 1_000_000
+FREQUENT_PAIRS = 500_000
 END = b"\x00"
 REST, BEGIN = 0, 1  # the class of all other words; what stands before a text
-_SHIFT = 20  # a pair of classes is one number
+_SHIFT = 20  # a pair of classes is one number, never negative
+
+
+class WordClasses(dict):
+    """Class by word; REST for all words without one of their own."""
+
+    def __missing__(self, word: bytes) -> int:
+        return REST
 
 
 def words_of(text: str) -> list[bytes]:
@@ -44,7 +52,16 @@ def words_of(text: str) -> list[bytes]:
 
 
 def word_key(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
+    """A negative number, so that words and pairs share one table of counts."""
+    return ~(xxhash.xxh3_64_intdigest(word) >> 1)
+
+
+def classes_of(known: WordClasses, words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+
+
+def pairs_of(classes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[BEGIN], classes[:-1]]) << _SHIFT | classes
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -60,89 +77,131 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def good_turing(count_of_counts: dict[int, int]) -> dict[int, float]:
-    """The share that each count up to RARE keeps; 0.5 to 1, whatever the counts of counts are."""
+def good_turing(count_of_counts: dict[int, int]) -> np.ndarray:
+    """The share that each count up to RARE keeps, by count; 0.5 to 1, whatever the counts of counts are."""
     n = [count_of_counts.get(r, 0) for r in range(RARE + 2)]
+    share = np.full(RARE + 1, 0.99)
     if not n[1]:
-        return dict.fromkeys(range(1, RARE + 1), 0.99)
+        return share
     lost = (RARE + 1) * n[RARE + 1] / n[1]
-    share = {}
     for r in range(1, RARE + 1):
         raw = ((r + 1) * n[r + 1] / (r * n[r]) - lost) / (1 - lost) if n[r] and lost < 1 else 0.9
         share[r] = min(max(raw, 0.5), 0.99)
     return share
 
 
-def discounted(counts_of_counts: DataFrame) -> Column:
-    """n times the share that it keeps, given a table with the column n."""
-    rows = counts_of_counts.where(F.col("n") <= RARE + 1).groupBy("n").count().collect()
-    shares = good_turing({r["n"]: r["count"] for r in rows})
-    return F.col("n") * F.coalesce(*[F.when(F.col("n") == r, F.lit(s)) for r, s in shares.items()], F.lit(1.0))
+@dataclass
+class Discounts:
+    """What the counts of one table add up to, and what they keep."""
+
+    total: int
+    freed: float
+    share: np.ndarray
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> Discounts:
+        few = F.when(F.col("n") <= RARE + 1, F.col("n"))
+        rows = counts.groupBy(few.alias("r")).agg(F.count("*").alias("times"), F.sum("n").alias("n")).collect()
+        times = {r["r"]: r["times"] for r in rows}
+        share = good_turing(times)
+        freed = sum(r * (1 - share[r]) * times.get(r, 0) for r in range(1, RARE + 1))
+        return cls(sum(r["n"] for r in rows), freed, share)
+
+    def kept(self, n: np.ndarray) -> np.ndarray:
+        return np.where(n <= RARE, n * self.share[np.minimum(n, RARE)], n)
 
 
 @dataclass
 class KatzModel:
-    """Probabilities are log10; arrays are indexed by class."""
+    """What tasks need to score texts; probabilities are log10, arrays are indexed by class."""
 
-    classes: dict[bytes, int]
+    classes: WordClasses
     counts: np.ndarray  # 0 for the shared class
     single: np.ndarray
+    alike: np.ndarray  # pairs that begin with the class
     backoff: np.ndarray
-    pairs: np.ndarray  # sorted
-    after: np.ndarray  # of the pairs' second token
-
-    def score(self, classes: np.ndarray) -> float:
-        """log10 probability of a text's classes."""
-        before = np.concatenate([[BEGIN], classes[:-1]])
-        pair = before << _SHIFT | classes
-        at = np.minimum(np.searchsorted(self.pairs, pair), max(len(self.pairs) - 1, 0))
-        seen = self.pairs[at] == pair if len(self.pairs) else np.zeros(len(pair), bool)
-        shorter = self.backoff[before] + self.single[classes]
-        return float(np.where(seen, self.after[at], shorter).sum() if len(self.pairs) else shorter.sum())
+    discounts: Discounts
+    least: int  # pairs seen this often are in ``frequent``
+    frequent: np.ndarray  # sorted pairs
+    gains: np.ndarray  # of these
+
+    def gain(self, pair: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """What a pair seen n times adds to the backoff's probability of its second token."""
+        before, second = pair >> _SHIFT, pair & ((1 << _SHIFT) - 1)
+        return np.log10(self.discounts.kept(n) / self.alike[before]) - self.backoff[before] - self.single[second]
+
+    def score(self, classes: np.ndarray) -> tuple[float, np.ndarray]:
+        """log10 probability of a text's classes, but for the gains of the pairs returned with it."""
+        pair = pairs_of(classes)
+        shorter = float((self.backoff[pair >> _SHIFT] + self.single[classes]).sum())
+        if not len(self.frequent):
+            return shorter, pair
+        at = np.minimum(np.searchsorted(self.frequent, pair), len(self.frequent) - 1)
+        here = self.frequent[at] == pair
+        return shorter + float(self.gains[at[here]].sum()), pair[~here]
+
+
+def _least_frequent(pairs: DataFrame) -> int:
+    """The smallest count from which on at most FREQUENT_PAIRS pairs are as frequent."""
+    step = F.floor(F.log2("n") * 8)
+    fits, least = 0, 1 << 62
+    for r in pairs.groupBy(step.alias("step")).agg(F.min("n").alias("n"), F.count("*").alias("times")).orderBy(F.desc("step")).collect():
+        fits += r["times"]
+        if fits > FREQUENT_PAIRS:
+            break
+        least = r["n"]
+    return least
 
 
-def train(texts: DataFrame, words: DataFrame) -> KatzModel:
-    """Fit the model to texts and their word counts (word, n)."""
+def train(texts: DataFrame, words: DataFrame) -> tuple[KatzModel, DataFrame]:
+    """Fit a model to texts and their word counts (word, n); also returns all pairs' counts (pair, n)."""
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = words.where(F.col("n") > RARE).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    classes = {bytes(r["word"]): i for i, r in enumerate(common, BEGIN + 1)}
-    n = np.array([0, 0, *(r["n"] for r in common)], float)
+    common = words.where(F.col("n") > RARE).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    classes = WordClasses({w: i for i, w in enumerate(common["word"].to_pylist(), BEGIN + 1)})
+    counts = np.concatenate([[0, 0], common["n"].to_numpy()]).astype(float)
+    n = counts.copy()
     n[REST] = total - n.sum() + 1  # one more for words never seen
     with np.errstate(divide="ignore"):
         single = np.log10(n / n.sum())
-    shared = texts.sparkSession.sparkContext.broadcast(classes)
+    shared = texts.sparkSession.sparkContext.broadcast((classes, 10**single))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = shared.value[0]
         for batch in batches:
-            found = [np.empty(0, np.int64)]
-            for text in batch.column(0).to_pylist():
-                here = np.array([known.get(w, REST) for w in words_of(text)], np.int64)
-                found.append(np.concatenate([[BEGIN], here[:-1]]) << _SHIFT | here)
-            pair, times = np.unique(np.concatenate(found), return_counts=True)
+            found = [pairs_of(classes_of(known, words_of(text))) for text in batch.column(0).to_pylist()]
+            pair, times = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(times.astype(np.int64))], names=["pair", "n"])
 
     pairs = kept(texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "katz-pairs")
-    # The smallest count from which on all pairs fit; pairs below it are left to the backoff.
-    fits, least = 0, 1 << 62
-    for r in pairs.groupBy(F.least("n", F.lit(1000)).alias("n")).count().orderBy(F.desc("n")).collect():
-        fits += r["count"]
-        if fits > PAIRS or r["n"] < 2:
-            break
-        least = r["n"]
-    begin = F.shiftright("pair", _SHIFT).alias("begin")
-    alike = np.zeros(len(n))
-    for r in pairs.groupBy(begin).agg(F.sum("n").alias("n")).collect():  # one row per class
-        alike[r["begin"]] = r["n"]
-    table = pairs.where(F.col("n") >= least).select("pair", discounted(pairs).alias("n")).orderBy("pair").toPandas()
-    pair, kept_n = table["pair"].to_numpy(np.int64), table["n"].to_numpy(float)
-    before, second = pair >> _SHIFT, pair & ((1 << _SHIFT) - 1)
-    # Pairs never take everything after a word: one more is counted there for the backoff.
-    share = kept_n / (alike[before] + 1)
-    given = np.bincount(before, share, minlength=len(n))
-    others = 1 - np.bincount(before, 10 ** single[second], minlength=len(n))
-    counts = np.concatenate([[0, 0], n[2:]])
-    return KatzModel(classes, counts, single, np.log10((1 - given) / np.maximum(others, 1e-12)), pair, np.log10(share))
+    discounts = Discounts.of(pairs)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = shared.value[1]
+        for batch in batches:
+            pair, n = (batch.column(c).to_numpy() for c in (0, 1))
+            before, second = pair >> _SHIFT, pair & ((1 << _SHIFT) - 1)
+            sums = [np.bincount(before, weight, len(chance)) for weight in (n, discounts.kept(n), chance[second])]
+            some = np.flatnonzero(sums[0])
+            yield pa.RecordBatch.from_arrays([pa.array(some), *[pa.array(s[some]) for s in sums]], names=["before", "n", "kept", "chance"])
+
+    after = (
+        pairs.mapInArrow(follow, "before long, n double, kept double, chance double")
+        .groupBy("before").agg(*[F.sum(c).alias(c) for c in ("n", "kept", "chance")]).toArrow()  # one row per class
+    )
+    n, share, chance = np.zeros((3, len(single)))
+    for values, column in ((n, "n"), (share, "kept"), (chance, "chance")):
+        values[after["before"].to_numpy()] = after[column].to_numpy()
+    # Pairs never take everything after a word: one more is counted there for the backoff,
+    # unless every class has been seen after it.
+    left = 1 - chance
+    every = left < 1e-9
+    alike = np.where(every, share, n + 1)
+    backoff = np.log10(np.where(every, 1, (1 - share / alike) / np.where(every, 1, left)))
+    model = KatzModel(classes, counts, single, alike, backoff, discounts, _least_frequent(pairs), np.empty(0, np.int64), np.empty(0))
+    frequent = pairs.where(F.col("n") >= model.least).toArrow().sort_by("pair")
+    model.frequent = frequent["pair"].to_numpy()
+    model.gains = model.gain(model.frequent, frequent["n"].to_numpy())
+    return model, pairs
 
 
 def scored_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -155,48 +214,64 @@ def scored_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
     words = kept(word_counts(rows.where("not held_out")), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = train(rows.where("not held_out"), words)
+    model, pairs = train(rows.where("not held_out"), words)
     shared = docs.sparkSession.sparkContext.broadcast((model, np.log10(model.counts + 1)))
 
-    # Words of the shared class: the share each keeps of it, and what is left for unseen words.
-    def is_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def without_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value[0].classes
         for batch in batches:
             rare = [(word_key(w), n) for w, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if w not in known]
             key, n = zip(*rare) if rare else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(n, pa.int64())], names=["key", "n"])
 
-    rare_words = kept(words.mapInArrow(is_rare, "key long, n long"), "rare-words")
-    rare_total = rare_words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] + 1
-    share = discounted(rare_words) / F.lit(rare_total)
-    unseen = math.log10(1 - rare_words.agg(F.coalesce(F.sum(share), F.lit(0.0))).first()[0])
+    # Inside the shared class each word has its share, and words never seen have the rest.
+    rare_words = kept(words.mapInArrow(without_class, "key long, n long"), "rare-words")
+    rare = Discounts.of(rare_words)
+    unseen = math.log10((rare.freed + 1) / (rare.total + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         katz, base = shared.value
         for batch in batches:
-            out = []
+            out, keys = [], []
             for text in batch.column(1).to_pylist():
                 found = words_of(text)
-                classes = np.array([katz.classes.get(w, REST) for w in found], np.int64)
-                rare = [word_key(found[i]) for i in np.flatnonzero(classes == REST).tolist()]
-                out.append((len(found), len(found) - len(rare), float(base[classes].sum()), katz.score(classes) + unseen * len(rare), rare))
-            n, known, sums, probability, rare = zip(*out) if out else ((),) * 5
+                classes = classes_of(katz.classes, found)
+                others = np.flatnonzero(classes == REST).tolist()
+                probability, pair = katz.score(classes)
+                out.append((len(found), len(found) - len(others), float(base[classes].sum()), probability + unseen * len(others)))
+                keys.append(np.concatenate([np.array([word_key(found[i]) for i in others], np.int64), pair]))
+            n, known, sums, probability = zip(*out) if out else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(sums, pa.float64()),
-                 pa.array(probability, pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
-                names=["doc_id", "held_out", "n_tokens", "known", "base", "score", "rare"],
+                 pa.array(probability, pa.float64()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "held_out", "n_tokens", "known", "base", "score", "keys"],
+            )
+
+    def worth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(row, key, n) of words and pairs seen in training -> what they add to their row."""
+        katz = shared.value[0]
+        for batch in batches:
+            row, key, n = (batch.column(c).to_numpy() for c in range(3))
+            word = key < 0
+            gain = np.empty(len(key))
+            gain[word] = np.log10(rare.kept(n[word]) / (rare.total + 1)) - unseen
+            gain[~word] = katz.gain(key[~word], n[~word])
+            same, at = np.unique(row, return_inverse=True)
+            sums = [np.bincount(at, weight, len(same)) for weight in (word, np.where(word, np.log10(n + 1), 0), gain)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(same), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names=["row", "more_known", "more_base", "gain"]
             )
 
-    schema = f"doc_id {kind}, held_out boolean, n_tokens long, known long, base double, score double, rare array<long>"
-    found = kept(rows.mapInArrow(score, schema), "text-scores")
-    # A seen word's share takes the place of the unseen one's.
-    counts = rare_words.select("key", "n", (F.log10(share) - unseen).alias("gain"))
-    rare = (
-        found.select("doc_id", F.explode("rare").alias("key")).join(counts, "key")
-        .groupBy("doc_id").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum("gain").alias("gain"))
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, known long, base double, score double, keys array<long>"
+    found = kept(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    counts = rare_words.union(pairs.where(F.col("n") < model.least))
+    more = (
+        found.select("row", F.explode("keys").alias("key")).join(counts, "key").select("row", "key", "n")
+        .mapInArrow(worth, "row long, more_known long, more_base double, gain double")
+        .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more_known", "more_base", "gain")])
     )
     each = math.log10(total + distinct + 1)
-    return found.drop("rare").join(rare, "doc_id", "left").select(
+    return found.drop("keys").join(more, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

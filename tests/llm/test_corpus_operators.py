@@ -1,12 +1,15 @@
 """Corpus operators against brute force on small tables with nulls, repeats, ties and long texts."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loantape.llm import exact_dedup, katz_model, lsh_forest, recompression, sequence_packing, source_mixing, token_archive
 from loantape.llm import token_rollup, toxicity_grammar, winnowing
@@ -139,9 +142,11 @@ def test_coder_round_trip(n):
 
 @needs_tokenizers
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_tokens_equal_whole_text_encoding(spark, docs, rows, scratch, file):
+def test_tokens_equal_whole_text_encoding(spark, docs, rows, scratch, file, monkeypatch):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(token_archive, "BLOCK_TOKENS", 300)  # several blocks in each part
+
     path = os.path.join(TOKENIZERS, file)
     whole = Tokenizer.from_file(path)
     texts = [t or "" for _, t, *_ in rows] + ["a  b ", " \n\n x", "it's  's", "ΑΣ Σ İ", "a　 b", "e ́x"]
@@ -170,13 +175,32 @@ def test_rollup_batches_count_once(spark, scratch):
 
 def test_language_model_adds_up_to_one(spark, docs):
     texts = docs.selectExpr("coalesce(text, '') text")
-    model = katz_model.train(texts, katz_model.word_counts(texts))
-    pairs = dict(zip(model.pairs.tolist(), model.after.tolist()))
+    model, pairs = katz_model.train(texts, katz_model.word_counts(texts))
+    table = pairs.toPandas()
+    gains = dict(zip(table.pair, model.gain(table.pair.to_numpy(), table.n.to_numpy())))
     for before in range(len(model.single)):
-        each = [10 ** pairs.get(before << 20 | c, model.backoff[before] + model.single[c]) for c in range(len(model.single))]
+        each = [10 ** (model.backoff[before] + model.single[c] + gains.get(before << 20 | c, 0)) for c in range(len(model.single))]
         assert abs(sum(each) - 1) < 1e-9
 
 
+def test_scores_do_not_depend_on_what_travels_to_the_tasks(docs, rows, empty, monkeypatch):
+    held_out = F.col("doc_id") % 4 == 0
+    twice = docs.union(docs)  # repeated rows
+    before = {r.doc_id: r for r in katz_model.scored_documents(twice, held_out).collect()}
+    monkeypatch.setattr(katz_model, "FREQUENT_PAIRS", 3)
+    after = katz_model.scored_documents(twice, held_out).collect()
+    words = {i: [*(t or "").encode().lower().split(), b"end"] for i, t, *_ in rows}
+    counts = Counter(w for i, found in words.items() if i % 4 for w in found * 2)
+    n = sum(counts.values())
+    assert len(after) == 2 * len(rows)
+    for r in after:
+        found = words[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(found), sum(w in counts for w in found), n)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + len(counts) + 1)) for w in found))
+        assert r.score == pytest.approx(before[r.doc_id].score) and r.score < 0
+    assert katz_model.scored_documents(empty, held_out).count() == 0
+
+
 def test_toxicity_grammar_reads_clauses():
     classes = toxicity_grammar.WordClasses({"idiot$": 4.0, "clow*": 3.0})
     weight = lambda text: toxicity_grammar.clause_weights(classes, text)[0]
