@@ -1,13 +1,14 @@
 """Token ids in compressed blocks, by a static range asymmetric numeral system (rANS).
 
-One frequency table, counted over all documents, serves every block.  A block holds the
-documents of one range of doc_id in ascending order and is decoded on its own: its ids are
-dealt over ``LANES`` interleaved coder states that numpy advances together.  Every
+One frequency table, counted over all documents, serves every block.  Blocks follow each other
+in ascending doc_id order, hold about ``BLOCK_TOKENS`` ids and are decoded on their own: the
+ids are dealt over ``LANES`` interleaved coder states that numpy advances together.  Every
 ``CHECKPOINT_STEPS`` steps the states and the place in the stream are stored, so that a
 block can also be decoded in parts; a checksum covers the ids.
 
-Blocks are rows of a Parquet folder: block, n_tokens, ids_crc32, doc_ids, doc_tokens, states,
-places, stream (see `encode_block`); the frequency table lies beside them.
+Blocks are rows of a Parquet folder: part and number give their order, followed by n_tokens,
+ids_crc32, doc_ids, doc_tokens, states, places, stream (see `encode_block`); the frequency
+table lies beside them.
 
 Defined cases: an empty or NULL text holds only its end id; rows without doc_id are left
 out; repeated rows are stored each time; an empty table gives an empty archive.
@@ -19,23 +20,23 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loantape.llm.piece_tokenizer import piece_tokenizer
-from loantape.llm.tables import text_of
+from loantape.llm.tables import kept, text_of
 
 LANES = 1024
 CHECKPOINT_STEPS = 256
-DOCUMENTS_PER_BLOCK = 256
+BLOCK_TOKENS = 1_000_000
 TOTAL_BITS = 20
 _LOW = np.uint64(1 << 31)  # states stay in [2^31, 2^63)
 _WORD = np.uint64(32)
 _BITS = np.uint64(TOTAL_BITS)
 BLOCK_SCHEMA = (
-    "block long, n_tokens long, ids_crc32 long, doc_ids binary, doc_tokens binary, states binary, places binary, stream binary"
+    "part int, number int, n_tokens long, ids_crc32 long, doc_ids binary, doc_tokens binary, states binary, places binary, stream binary"
 )
 
 
@@ -103,23 +104,32 @@ class DecodingTable:
         self.ids = np.repeat(np.arange(len(frequencies), dtype=np.uint32), frequencies.astype(np.int64))
 
 
-def id_counts(docs: DataFrame, tokenizer_file: str, end_id: int) -> np.ndarray:
-    """How often each id occurs in all documents; the result is as long as the vocabulary."""
+def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """doc_id and ids (little-endian unsigned 32-bit, the end id last) per document."""
+    end = end_id.to_bytes(4, "little")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = piece_tokenizer(tokenizer_file)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                ids = [found + end for found in tokenizer.encode(batch.column(1).to_pylist())]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(encode, "doc_id long, ids binary")
+
+
+def id_counts(tokens: DataFrame) -> np.ndarray:
+    """How often each id occurs in all documents; the result ends at the largest id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, seen = piece_tokenizer(tokenizer_file), np.zeros(end_id + 1, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                ids = np.frombuffer(b"".join(tokenizer.encode(batch.column(0).slice(at, 1000).to_pylist())), "<u4")
-                more = np.bincount(ids, minlength=len(seen))
-                more[: len(seen)] += seen
-                seen = more
-            seen[end_id] += batch.num_rows
-        used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"id": used, "n": seen[used]})
-
-    rows = docs.select(text_of().alias("text")).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(max([end_id, *(r["id"] for r in rows)]) + 1, np.int64)
+            seen = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+            used = np.flatnonzero(seen)
+            yield pa.RecordBatch.from_pydict({"id": used, "n": seen[used]})
+
+    rows = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(max([0, *(r["id"] for r in rows)]) + 1, np.int64)
     for r in rows:
         counts[r["id"]] = r["n"]
     return counts
@@ -127,54 +137,67 @@ def id_counts(docs: DataFrame, tokenizer_file: str, end_id: int) -> np.ndarray:
 
 def write_archive(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Encode every document, with ``end_id`` after each, into blocks in ascending doc_id order."""
-    docs = docs.where("doc_id is not null")
-    frequencies = scaled(id_counts(docs, tokenizer_file, end_id))
+    tokens = kept(token_ids(docs.where("doc_id is not null"), tokenizer_file, end_id), "token-ids")
+    frequencies = scaled(id_counts(tokens))
     docs.sparkSession.createDataFrame([(frequencies.astype("<u4").tobytes(),)], "frequencies binary").write.parquet(f"{path}/table")
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    width = max(1, (high - low + 1) * DOCUMENTS_PER_BLOCK // n) if n else 1
-    end = end_id.to_bytes(4, "little")
 
-    def encode(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id")
-        ids = [found + end for found in piece_tokenizer(tokenizer_file).encode(rows["text"])]
+    def block(number: int, doc_ids: list[int], ids: list[bytes]) -> pa.RecordBatch:
         joined = b"".join(ids)
         states, places, stream = encode_block(np.frombuffer(joined, "<u4"), frequencies)
-        lengths = np.array([len(i) // 4 for i in ids], np.int64)
-        return pd.DataFrame({
-            "block": rows["block"].iloc[:1].to_numpy(), "n_tokens": [len(joined) // 4], "ids_crc32": [zlib.crc32(joined)],
-            "doc_ids": [rows["doc_id"].to_numpy(np.int64).tobytes()], "doc_tokens": [lengths.tobytes()],
-            "states": [states], "places": [places], "stream": [stream],
-        })
-
-    block = F.floor((F.col("doc_id") - F.lit(low)) / F.lit(width)).cast("long")
-    placed = docs.select("doc_id", text_of().alias("text"), block.alias("block"))
-    placed.repartitionByRange("block").groupBy("block").applyInPandas(encode, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
+        return pa.RecordBatch.from_pylist([{
+            "part": TaskContext.get().partitionId(), "number": number, "n_tokens": len(joined) // 4, "ids_crc32": zlib.crc32(joined),
+            "doc_ids": np.array(doc_ids, np.int64).tobytes(), "doc_tokens": np.array([len(i) // 4 for i in ids], np.int64).tobytes(),
+            "states": states, "places": places, "stream": stream,
+        }], schema)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, size, doc_ids, ids = 0, 0, [], []
+        for batch in batches:
+            for doc_id, found in zip(batch.column(0).to_pylist(), batch.column(1)):
+                doc_ids.append(doc_id)
+                ids.append(found.as_py())
+                size += len(ids[-1]) // 4
+                if size >= BLOCK_TOKENS:
+                    yield block(number, doc_ids, ids)
+                    number, size, doc_ids, ids = number + 1, 0, [], []
+        if ids:
+            yield block(number, doc_ids, ids)
+
+    schema = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64()),
+                        *[(c, pa.binary()) for c in ("doc_ids", "doc_tokens", "states", "places", "stream")]])
+    # Ranges of doc_id are numbered in ascending order, as the tasks that write them are.
+    tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """doc_id, start (ids of all documents before it), n_tokens and tokens (32-bit ids) per document."""
+    """doc_id, start (ids of all documents before it), n_tokens, ids_crc32 and tokens (32-bit ids) per document."""
     frequencies = np.frombuffer(spark.read.parquet(f"{path}/table").first()["frequencies"], "<u4").astype(np.uint64)
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = DecodingTable(frequencies)
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
                 ids = decode_block(row["n_tokens"], row["states"], row["places"], row["stream"], table).astype("<u4").tobytes()
                 if zlib.crc32(ids) != row["ids_crc32"]:
-                    raise ValueError(f"block {row['block']} of {path} does not match its checksum")
+                    raise ValueError(f"block {row['number']} of part {row['part']} of {path} does not match its checksum")
                 lengths = np.frombuffer(row["doc_tokens"], np.int64)
                 ends = np.cumsum(lengths)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(lengths), row["block"])), pa.array(np.frombuffer(row["doc_ids"], np.int64)), pa.array(ends - lengths),
-                     pa.array(lengths), pa.array([ids[4 * (e - n) : 4 * e] for e, n in zip(ends.tolist(), lengths.tolist())], pa.binary())],
-                    names=["block", "doc_id", "inside", "n_tokens", "tokens"],
+                    [*[pa.array(np.full(len(lengths), row[c], np.int32)) for c in ("part", "number")],
+                     pa.array(np.frombuffer(row["doc_ids"], np.int64)), pa.array(ends - lengths), pa.array(lengths),
+                     pa.array([ids[4 * (e - n) : 4 * e] for e, n in zip(ends.tolist(), lengths.tolist())], pa.binary())],
+                    names=["part", "number", "doc_id", "inside", "n_tokens", "tokens"],
                 )
 
-    # One small row per block; a running sum gives where each begins.
-    before = F.sum("n_tokens").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_tokens")
-    begins = blocks.select("block", before.alias("before"))
-    found = blocks.mapInArrow(decode, "block long, doc_id long, inside long, n_tokens long, tokens binary")
-    return found.withColumn("ids_crc32", F.crc32("tokens")).join(begins, "block").select(
-        "doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32", "tokens"
+    def before(order: Window) -> Column:
+        return F.sum("n_tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_tokens")
+
+    # Where a block begins: ids of all parts before its own (one row per part), then of the blocks before it there.
+    parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens")).select("part", before(Window.orderBy("part")).alias("earlier"))
+    begins = blocks.select("part", "number", before(Window.partitionBy("part").orderBy("number")).alias("before")).join(parts, "part")
+    found = blocks.mapInArrow(decode, "part int, number int, doc_id long, inside long, n_tokens long, tokens binary")
+    return found.withColumn("ids_crc32", F.crc32("tokens")).join(begins, ["part", "number"]).select(
+        "doc_id", (F.col("earlier") + F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32", "tokens"
     )
