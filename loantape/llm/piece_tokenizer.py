@@ -11,6 +11,7 @@ import functools
 import json
 import os
 import re
+import string
 import unicodedata
 from array import array
 from collections.abc import Iterable
@@ -52,20 +53,30 @@ class PieceTokenizer(dict):
         self._cut = regex.compile(patterns[0] if patterns else _BYTE_LEVEL_PATTERN).findall
         self._characters = _byte_characters()
         self._part_ids = functools.lru_cache(maxsize=100_000)(self._merge)
+        # Plain letters after a space are one part, with or without that space.
+        self._before_letters = self._cut(" a")[0][:-1].translate(self._characters)
 
     def _merge(self, part: str) -> list[int]:
         spelled = part.encode().decode("latin-1").translate(self._characters)
         return [token.id for token in self._model.tokenize(spelled)]
 
     def __missing__(self, piece: str) -> bytes:
-        text = " " + piece
-        if self._lower:
-            # One character at a time, a capital sigma never becomes a final one.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        ids = array("I")
-        for part in self._cut(text):
-            ids.extend(self._part_ids(part))
-        found = ids.tobytes()
+        word = piece.rstrip(string.punctuation)
+        if word != piece and word[-1:].isalpha():
+            # Marks after a letter are a part of their own; the word before them is often known.
+            found = self[word] + array("I", self._part_ids(piece[len(word) :])).tobytes()
+        elif piece.isascii() and piece.isalpha():
+            spelled = self._before_letters + (piece.lower() if self._lower else piece)
+            found = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+        else:
+            text = " " + piece
+            if self._lower:
+                # One character at a time, a capital sigma never becomes a final one.
+                text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+            ids = array("I")
+            for part in self._cut(text):
+                ids.extend(self._part_ids(part))
+            found = ids.tobytes()
         if len(piece) <= REMEMBERED_LENGTH and len(self) < REMEMBERED_PIECES:
             self[piece] = found
         return found

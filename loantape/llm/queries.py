@@ -69,7 +69,7 @@ def archive_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Write all token ids to a compressed archive and read every document back from it."""
     path = new_work_dir(spark, "token-archive")
     write_archive(documents(spark, base), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
-    return read_archive(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return read_archive(spark, path, with_tokens=False).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def roll_up_tokens(spark: SparkSession, base: str) -> DataFrame:

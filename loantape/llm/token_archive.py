@@ -104,8 +104,19 @@ class DecodingTable:
         self.ids = np.repeat(np.arange(len(frequencies), dtype=np.uint32), frequencies.astype(np.int64))
 
 
+def halves(ids: bytes) -> tuple[bytes, bytes | None]:
+    """The lower and upper 16 bits of 32-bit ids; no upper ones where all are 0, as in most vocabularies."""
+    both = np.frombuffer(ids, "<u2")
+    return both[::2].tobytes(), both[1::2].tobytes() if both[1::2].any() else None
+
+
+def whole_ids(low: bytes, high: bytes | None) -> np.ndarray:
+    ids = np.frombuffer(low, "<u2").astype("<u4")
+    return ids if high is None else ids | np.frombuffer(high, "<u2").astype("<u4") << np.uint32(16)
+
+
 def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """doc_id and ids (little-endian unsigned 32-bit, the end id last) per document."""
+    """doc_id and ids (the end id last, in `halves`) per document."""
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +124,10 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                ids = [found + end for found in tokenizer.encode(batch.column(1).to_pylist())]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                ids = zip(*[halves(found + end) for found in tokenizer.encode(batch.column(1).to_pylist())])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(half, pa.binary()) for half in ids]], names=["doc_id", "low", "high"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(encode, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(encode, "doc_id long, low binary, high binary")
 
 
 def id_counts(tokens: DataFrame) -> np.ndarray:
@@ -124,11 +135,12 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+            ids = [whole_ids(*row) for row in zip(*[c.to_pylist() for c in batch.columns])]
+            seen = np.bincount(np.concatenate([np.empty(0, np.uint32), *ids]))
             used = np.flatnonzero(seen)
             yield pa.RecordBatch.from_pydict({"id": used, "n": seen[used]})
 
-    rows = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    rows = tokens.select("low", "high").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max([0, *(r["id"] for r in rows)]) + 1, np.int64)
     for r in rows:
         counts[r["id"]] = r["n"]
@@ -141,22 +153,22 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, end_id: int)
     frequencies = scaled(id_counts(tokens))
     docs.sparkSession.createDataFrame([(frequencies.astype("<u4").tobytes(),)], "frequencies binary").write.parquet(f"{path}/table")
 
-    def block(number: int, doc_ids: list[int], ids: list[bytes]) -> pa.RecordBatch:
-        joined = b"".join(ids)
-        states, places, stream = encode_block(np.frombuffer(joined, "<u4"), frequencies)
+    def block(number: int, doc_ids: list[int], ids: list[np.ndarray]) -> pa.RecordBatch:
+        joined = np.concatenate(ids)
+        states, places, stream = encode_block(joined, frequencies)
         return pa.RecordBatch.from_pylist([{
-            "part": TaskContext.get().partitionId(), "number": number, "n_tokens": len(joined) // 4, "ids_crc32": zlib.crc32(joined),
-            "doc_ids": np.array(doc_ids, np.int64).tobytes(), "doc_tokens": np.array([len(i) // 4 for i in ids], np.int64).tobytes(),
+            "part": TaskContext.get().partitionId(), "number": number, "n_tokens": len(joined), "ids_crc32": zlib.crc32(joined),
+            "doc_ids": np.array(doc_ids, np.int64).tobytes(), "doc_tokens": np.array([len(i) for i in ids], np.int64).tobytes(),
             "states": states, "places": places, "stream": stream,
         }], schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, size, doc_ids, ids = 0, 0, [], []
         for batch in batches:
-            for doc_id, found in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, low, high in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 doc_ids.append(doc_id)
-                ids.append(found.as_py())
-                size += len(ids[-1]) // 4
+                ids.append(whole_ids(low.as_py(), high.as_py()))
+                size += len(ids[-1])
                 if size >= BLOCK_TOKENS:
                     yield block(number, doc_ids, ids)
                     number, size, doc_ids, ids = number + 1, 0, [], []
@@ -169,8 +181,11 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, end_id: int)
     tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """doc_id, start (ids of all documents before it), n_tokens, ids_crc32 and tokens (32-bit ids) per document."""
+def read_archive(spark: SparkSession, path: str, with_tokens: bool = True) -> DataFrame:
+    """doc_id, start (ids of all documents before it), n_tokens, ids_crc32 and tokens (32-bit ids) per document.
+
+    Everything is decoded either way; without tokens they stay in the tasks and the column is NULL.
+    """
     frequencies = np.frombuffer(spark.read.parquet(f"{path}/table").first()["frequencies"], "<u4").astype(np.uint64)
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
 
@@ -184,11 +199,13 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                     raise ValueError(f"block {row['number']} of part {row['part']} of {path} does not match its checksum")
                 lengths = np.frombuffer(row["doc_tokens"], np.int64)
                 ends = np.cumsum(lengths)
+                tokens = [ids[4 * (e - n) : 4 * e] for e, n in zip(ends.tolist(), lengths.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [*[pa.array(np.full(len(lengths), row[c], np.int32)) for c in ("part", "number")],
                      pa.array(np.frombuffer(row["doc_ids"], np.int64)), pa.array(ends - lengths), pa.array(lengths),
-                     pa.array([ids[4 * (e - n) : 4 * e] for e, n in zip(ends.tolist(), lengths.tolist())], pa.binary())],
-                    names=["part", "number", "doc_id", "inside", "n_tokens", "tokens"],
+                     pa.array([zlib.crc32(t) for t in tokens], pa.int64()),
+                     pa.array(tokens, pa.binary()) if with_tokens else pa.nulls(len(tokens), pa.binary())],
+                    names=["part", "number", "doc_id", "inside", "n_tokens", "ids_crc32", "tokens"],
                 )
 
     def before(order: Window) -> Column:
@@ -197,7 +214,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     # Where a block begins: ids of all parts before its own (one row per part), then of the blocks before it there.
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens")).select("part", before(Window.orderBy("part")).alias("earlier"))
     begins = blocks.select("part", "number", before(Window.partitionBy("part").orderBy("number")).alias("before")).join(parts, "part")
-    found = blocks.mapInArrow(decode, "part int, number int, doc_id long, inside long, n_tokens long, tokens binary")
-    return found.withColumn("ids_crc32", F.crc32("tokens")).join(begins, ["part", "number"]).select(
+    found = blocks.mapInArrow(decode, "part int, number int, doc_id long, inside long, n_tokens long, ids_crc32 long, tokens binary")
+    return found.join(begins, ["part", "number"]).select(
         "doc_id", (F.col("earlier") + F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32", "tokens"
     )
