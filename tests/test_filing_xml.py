@@ -182,3 +182,29 @@ def test_documents_read_from_files(spark, scratch):
     joined = from_files.groupBy("filing_id").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "chunk"))), lambda x: x["chunk"]), "").alias("t"))
     for r in joined.collect():
         assert r.t == "".join(c for _, c in sorted(texts[r.filing_id]))
+
+
+# Made-up document: comments, a CDATA section, an empty record and single quotes.
+ODD_DOCUMENT = [
+    (1, 0, "<?xml version='1.0'?><ad:assetData xmlns:ad='urn:x' kind='a \"b\"' no=\"2\">"),
+    (1, 1, "<ad:assets><!-- <ad:assetNumber>9</ad:assetNumber> --><ad:assetNumber>7</ad:assetNumber>"
+           "<ad:vehicleModelName><![CDATA[a<b:c>]]></ad:vehicleModelName></ad:assets>"),
+    (1, 2, "<ad:assets/>"),
+    (1, 3, "</ad:assetData>"),
+]
+
+
+def test_comments_cdata_empty_records_and_single_quotes(spark):
+    chunks = spark.createDataFrame(ODD_DOCUMENT, "filing_id long, seq long, chunk string")
+    filings = spark.createDataFrame([], "filing_id long, deal_id string, reporting_period date")
+    staging, quarantine = filing_xml.staging_records(chunks, filings, ["assetNumber", "vehicleModelName"])
+    got = [(r.record_no, r.assetNumber, r.vehicleModelName) for r in staging.orderBy("record_no").collect()]
+    assert got == [(1, "7", "a<b:c>"), (2, None, None)]
+    assert quarantine.count() == 0
+    head = profile.document_headers(chunks).first()
+    assert (head.root_name, head.root_prefix, head.asset_records) == ("assetData", "ad", 2)
+    assert (head.namespaces, head.attributes) == ({"ad": "urn:x"}, {"kind": 'a "b"', "no": "2"})
+    counts = {r.element: r.occurrences for r in profile.element_frequency(chunks).collect()}
+    assert counts == {"assetData": 1, "assets": 2, "assetNumber": 1, "vehicleModelName": 1}
+    sampled = [(r.record_no, r.field, r.value) for r in profile.record_field_sampler(chunks).collect()]
+    assert sorted(sampled) == [(1, "assetNumber", "7"), (1, "vehicleModelName", "a<b:c>")]
