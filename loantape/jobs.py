@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loantape.operators.curate import curate
 from loantape.operators.upsert import latest_versions
-from loantape.plans import banded, catalog, cube, distribution, pool, profile, quality, surveillance, vintage
+from loantape.plans import banded, catalog, cube, distribution, pool, profile, quality, surveillance, vintage, waterfall
 from loantape.sources import filing_xml, tables
 from loantape.streaming import tape_stream, xml_stream
 
@@ -313,8 +313,9 @@ def pool_factor_curve(spark, base):
 
 
 def credit_enhancement_waterfall(spark, base):
-    """Monthly collections run through a simple sequential-pay waterfall per deal and period — from the tape and the deal dimension."""
-    return surveillance.credit_enhancement_waterfall(tape(spark, base), tables.deals(spark, base))
+    """Collections paid to each deal's notes by rank, and every class's credit enhancement — from the tape, note terms and recoveries."""
+    terms, notes, recoveries = (tables.read_table(spark, base, t) for t in ("deal_terms", "note_classes", "recoveries"))
+    return waterfall.credit_enhancement_waterfall(tape(spark, base), terms, notes, recoveries)
 
 
 def base_cube(spark, base):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from loantape import jobs
-from loantape.plans import catalog, quality
+from loantape.plans import catalog, quality, waterfall
 from loantape.sources import tables
 
 
@@ -168,18 +168,31 @@ def test_risk_heatmap_cells_brute_force(spark):
     assert filled > 0
 
 
-def test_waterfall_balances_chain_and_funds_add_up(spark):
-    from loantape.plans import surveillance
-
-    base = data_dir("sf0.01")
-    rows = surveillance.credit_enhancement_waterfall(jobs.tape(spark, base), tables.deals(spark, base)).collect()
-    by_deal = defaultdict(list)
-    for r in rows:
-        by_deal[r.deal_id].append(r)
-        paid = r.servicing_fee_paid + r.note_interest_paid + r.note_principal_paid + r.excess_released
-        assert abs(paid - r.available_funds) < 1e-6 or r.available_funds < r.servicing_fee_paid + 1e-6
-        assert r.note_principal_paid <= r.scheduled_principal + 1e-9 and r.principal_shortfall >= -1e-9
-    for rs in by_deal.values():
-        rs.sort(key=lambda r: r.reporting_period)
-        for a, b in zip(rs, rs[1:]):
-            assert abs(a.ending_note_balance - b.beginning_note_balance) < 1e-6
+def test_waterfall_makes_up_a_shortfall_before_releasing_cash(spark):
+    # Made-up deal: notes of 900 on a pool of 1000; the second month collects nothing.
+    tape = spark.createDataFrame(
+        [("d", "2024-01-31", 1000, 900, 10, 100, 0), ("d", "2024-02-29", 900, 800, 0, 0, 0), ("d", "2024-03-31", 800, 700, 50, 190, 0)],
+        "deal_id string, reporting_period string, beginning_loan_balance int, current_balance int, interest_collected int, "
+        "principal_collected int, charged_off_principal int",
+    ).selectExpr("deal_id", "date(reporting_period) reporting_period", *[
+        f"cast({c} as decimal(18,2)) {c}" for c in
+        ("beginning_loan_balance", "current_balance", "interest_collected", "principal_collected", "charged_off_principal")
+    ])
+    terms = spark.sql("select 'd' deal_id, 0.012 servicing_fee_rate, 0.1 target_oc_ratio, 0.5 loss_trigger_ratio")
+    notes = spark.sql("select 'd' deal_id, 1L class_rank, 'A' class_name, 0.9 initial_balance_ratio, 0.12 note_rate")
+    recoveries = spark.sql("select 'd' deal_id, date'2024-03-10' reporting_period, 5.00 recovered_amount")
+    rows = waterfall.credit_enhancement_waterfall(tape, terms, notes, recoveries).orderBy("reporting_period").collect()
+    got = [[float(x) for x in (r.opening_balance, r.interest_due, r.interest_paid, r.principal_paid, r.closing_balance, r.servicing_fee_paid, r.released)] for r in rows]
+    assert got == [
+        [900, 9, 9, 90, 810, 1, 10],
+        [810, 8.1, 0, 0, 810, 0, 0],
+        [810, 16.2, 16.2, 180, 630, 1.7, 47.1],
+    ]
+    assert [r.enhancement_pct for r in rows] == [10, -1.25, 10]
+
+
+def test_waterfall_never_releases_cash_while_principal_is_owed(spark):
+    for r in jobs.credit_enhancement_waterfall(spark, data_dir("sf0.001")).collect():
+        assert r.closing_balance == r.opening_balance - r.principal_paid >= 0
+        assert r.released == 0 or r.interest_paid == r.interest_due
+        assert not (r.released and r.trigger_hit and r.closing_balance)
