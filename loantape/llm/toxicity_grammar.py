@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,22 +137,34 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000) -> Tox
     if not sizes.get(1) or not sizes.get(0):
         return ToxicityModel()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = {0: Counter(), 1: Counter()}
-        for batch in batches:
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = {_EDGES.sub("", form) for form in set(text.lower().split())}
-                seen[toxic].update({e for word in words if word for e in entries_of(word)})
-        entries = list(seen[1].keys() | {e for e, n in seen[0].items() if n > 1})
-        for at in range(0, len(entries), 50_000):
-            some = entries[at : at + 50_000]
-            yield pa.RecordBatch.from_pydict({"entry": some, "toxic": [seen[1][e] for e in some], "clean": [seen[0][e] for e in some]})
-
+    def documents_with(known: Broadcast | None = None):
+        """Rows (text) -> entries, or those of them that are ``known``, and how many texts have them."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: Counter = Counter()
+            for batch in batches:
+                for text in batch.column(0).to_pylist():
+                    words = {_EDGES.sub("", form) for form in set(text.lower().split())}
+                    found = {e for word in words if word for e in entries_of(word)}
+                    seen.update(found if known is None else found & known.value)
+            entries = list(seen)
+            for at in range(0, len(entries), 50_000):
+                some = entries[at : at + 50_000]
+                yield pa.RecordBatch.from_pydict({"entry": some, "n": [seen[e] for e in some]})
+
+        return run
+
+    def counted(toxic: int, name: str, known: Broadcast | None = None) -> DataFrame:
+        texts = sample.where(F.col("is_toxic") == toxic).select("text")
+        return texts.mapInArrow(documents_with(known), "entry string, n long").groupBy("entry").agg(F.sum("n").alias(name))
+
+    # Only entries of enough toxic documents can be chosen, so only these are counted in all clean ones.
+    often = kept(counted(1, "t").where(F.col("t") >= MIN_EXAMPLES), "toxic-entries")
+    known = docs.sparkSession.sparkContext.broadcast(frozenset(often.select("entry").toArrow()["entry"].to_pylist()))
+    counts = often.join(counted(0, "c", known), "entry", "left").fillna(0, ["c"])
     log_odds = F.log((F.col("t") + 0.5) / (sizes[1] + 1)) - F.log((F.col("c") + 0.5) / (sizes[0] + 1))
     found = (
-        sample.mapInArrow(count, "entry string, toxic long, clean long")
-        .groupBy("entry").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c"))
-        .where(F.col("t") >= MIN_EXAMPLES).withColumn("log_odds", log_odds).where(F.col("log_odds") >= MIN_LOG_ODDS)
+        counts.withColumn("log_odds", log_odds).where(F.col("log_odds") >= MIN_LOG_ODDS)
         .orderBy(F.desc(F.col("log_odds") * F.sqrt("t")), "entry").limit(MAX_ENTRIES).collect()
     )
     insults = {r["entry"]: float(r["log_odds"]) for r in found}

@@ -219,3 +219,18 @@ def test_toxicity_is_learned(spark):
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
     scores = {r.doc_id: r.score for r in toxicity_grammar.toxicity_scores(docs, toxicity_grammar.learn(docs, labels)).collect()}
     assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows) and scores[99] < 0.5
+
+
+def test_insults_do_not_depend_on_partitions(spark):
+    # Made-up rows: one invented insult marks the toxic texts; all other words are ordinary.
+    pick = random.Random(3)
+    rows = [(i, " ".join([f"w{pick.randrange(90)}" for _ in range(30)] + ["grobnik"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(200)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")  # each stored file is a task of its own
+    try:
+        few, many = (toxicity_grammar.learn(docs.repartition(n), labels).insults for n in (1, 200))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert few == many and set(few) == {"grobnik$", "grob*", "grobn*", "grobni*"}
