@@ -2,7 +2,8 @@
 
 The tokenizers used here never merge across the start of a run of white space, so a text's
 ids are the ids of its space-separated pieces in order.  Pieces repeat far more than texts
-do: each worker remembers their ids, up to a bounded amount of memory.
+do: each worker remembers their ids, up to a bounded amount of memory.  A text that contains
+an added token, such as an end mark, is encoded whole: the token may span or join pieces.
 """
 
 from __future__ import annotations
@@ -44,11 +45,12 @@ class PieceTokenizer(dict):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._model = self._tokenizer.model
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         self._lower = settings["normalizer"] is not None
+        # The library looks for these in the text before it is cut or lower-cased.
+        self._added = [token["content"] for token in settings["added_tokens"]]
         patterns = [p["pattern"]["Regex"] for p in settings["pre_tokenizer"].get("pretokenizers", []) if "pattern" in p]
         self._cut = regex.compile(patterns[0] if patterns else _BYTE_LEVEL_PATTERN).findall
         self._characters = _byte_characters()
@@ -85,7 +87,8 @@ class PieceTokenizer(dict):
         """Each text's ids as little-endian unsigned 32-bit integers."""
         out = []
         for text in texts:
-            head, *pieces = [text] if _SPACE_RUN.search(text) else text.split(" ")
+            whole = _SPACE_RUN.search(text) or any(token in text for token in self._added)
+            head, *pieces = [text] if whole else text.split(" ")
             ids = self._tokenizer.encode(head, add_special_tokens=False).ids if head else []
             out.append(array("I", ids).tobytes() + b"".join(map(self.__getitem__, pieces)))
         return out
