@@ -3,14 +3,17 @@
 Each of ``TREES`` trees orders all documents by its own sequence of minimum hashes.
 Documents that share a tree's first ``BASE_DEPTH`` values form a region; inside a region they
 stay sorted by the deeper values, so where many documents agree, neighbours are those
-with the longest common prefix.  The sorted orders are cut into ranges of rows, never by
-key: a region that holds a third of all rows spreads over many tasks.
+with the longest common prefix.
 
 Candidates whose signatures agree well enough are confirmed on their full shingle sets.  A first
-pass links every document to one close neighbour; a second pass compares everything that
-is close but still in different components, so a large family of copies is joined with few
-comparisons and no link that matters is left out.  A pair at the threshold meets in at
-least one tree with a probability of 0.99997.
+pass cuts the sorted orders into ranges of rows and links every document to one close
+neighbour in its range.  After it, everything in a region that is still in different
+components is compared.  Regions of more than ``BLOCK`` documents are dealt into blocks for
+that, and blocks are compared with each other, so a region that holds a third of all rows
+spreads over many tasks and no pair depends on where the rows were cut.  In such regions a pass
+in between links each document outside the largest component to the most linked and to the most
+alike document that is close, which leaves few pairs to the last pass.  A pair at
+the threshold shares a region in at least one tree with a probability of 0.99997.
 
 Defined cases: documents without words (NULL, empty or white space) have no shingles and are
 linked with nothing; fewer words than a shingle make one shingle of all of them; equal
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape.llm.components import components
@@ -33,6 +36,7 @@ from loantape.llm.tables import kept, text_of
 TREES, TREE_DEPTH, BASE_DEPTH = 20, 12, 4
 HASHES = TREES * TREE_DEPTH
 SURE = 0.93  # signatures this alike belong to linked documents
+BLOCK = 1_000  # documents of a long region that are compared with as many others at once
 REMEMBERED_WORDS = 1_000_000
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(1, 2**63, HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -132,6 +136,67 @@ def _close_pairs(least_alike: float, all_pairs: bool):
     return run
 
 
+def _whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, sorted by region, in batches that end where a region ends."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if rest is not None:
+            batch = pa.concat_batches([rest, batch])
+        region = batch.column("region").to_numpy()
+        last = int(np.searchsorted(region, region[-1]))
+        if last:
+            yield batch.slice(0, last)
+        rest = batch.slice(last)
+    if rest is not None:
+        yield rest
+
+
+def _blocks(rows: DataFrame, size: str, name: str) -> DataFrame:
+    """(region, ``name``_block, ``name``): each region's rows, ``size`` of them, as blocks of about BLOCK."""
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / BLOCK)).alias(name + "_block")
+    listed = F.collect_list(F.struct("doc_id", "component", "links", "marks"))
+    columns = F.struct(*[listed[c].alias(c) for c in ("doc_id", "component", "links", "marks")])
+    return rows.groupBy("region", block).agg(columns.alias(name))
+
+
+def _block_pairs(least_alike: float, all_pairs: bool):
+    """Two blocks of one region -> pairs (a, b) alike enough, from different components.
+
+    With ``all_pairs`` false, each document ``a`` gets two links: to the document with the most
+    links so far and to the one most alike.
+    """
+
+    def columns(block: pa.StructScalar) -> tuple[np.ndarray, ...]:
+        ids, names, links = (block[c].values.to_numpy() for c in ("doc_id", "component", "links"))
+        return ids, names, links, np.frombuffer(b"".join(block["marks"].values.to_pylist()), np.uint8).reshape(-1, HASHES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for strangers, everyone in zip(batch.column(0), batch.column(1)):
+                ids, names, _, marks = columns(strangers)
+                others, other_names, links, other_marks = columns(everyone)
+                found_in, found, likeness = [], [np.empty(0, np.int64)], [np.empty(0)]
+                for name, mark in zip(names, marks):
+                    near = np.flatnonzero(other_names != name)
+                    alike = (other_marks[near] == mark).mean(axis=1)
+                    near, alike = near[alike >= least_alike], alike[alike >= least_alike]
+                    if not all_pairs and len(near):
+                        best = [np.lexsort((others[near], -alike, -links[near]))[0], np.lexsort((others[near], -alike))[0]]
+                        near, alike = near[best], alike[best]
+                    found_in.append(len(near))
+                    found.append(near)
+                    likeness.append(alike)
+                at = np.concatenate(found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(ids, found_in)), pa.array(others[at]), pa.array(links[at]), pa.array(np.concatenate(likeness))],
+                    names=["a", "b", "links", "alike"],
+                )
+
+    return run
+
+
 def _shingle_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -162,39 +227,89 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     )
     firsts = signed.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id")
     places = firsts.select("doc_id", F.posexplode("regions").alias("tree", "region"))
-    shared = places.groupBy("region").agg(F.count("*").alias("members")).where("members > 1").select("region")
+    shared = places.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
     deeper = F.substring("marks", F.col("tree") * TREE_DEPTH + BASE_DEPTH + 1, TREE_DEPTH - BASE_DEPTH)
     members = kept(
         places.join(shared, "region").join(firsts.select("doc_id", "marks"), "doc_id")
-        .select("region", deeper.alias("deeper"), "doc_id", "marks"),
+        .select("region", "members", deeper.alias("deeper"), "doc_id", "marks"),
         "forest-regions",
     )
     # 3.5 standard deviations below the threshold: signatures of linked documents agree at least this much.
     least_alike = similarity - 3.5 * (similarity * (1 - similarity) / HASHES) ** 0.5
 
-    def close(named: DataFrame, all_pairs: bool) -> DataFrame:
-        ordered = named.repartitionByRange("region", "deeper", "doc_id").sortWithinPartitions("region", "deeper", "doc_id")
-        return kept(ordered.mapInArrow(_close_pairs(least_alike, all_pairs), "a long, b long").distinct(), "close-pairs")
-
-    first_pairs = close(members.withColumn("component", F.col("doc_id")), False)
-    involved = first_pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = kept(
-        texts.join(involved.hint("merge"), "doc_id").mapInArrow(_shingle_sets(words), "doc_id long, shingles array<long>"),
-        "shingle-sets",
+    ordered = members.withColumn("component", F.col("doc_id")).repartitionByRange("region", "deeper", "doc_id")
+    first_pairs = kept(
+        ordered.sortWithinPartitions("region", "deeper", "doc_id").drop("members")
+        .mapInArrow(_close_pairs(least_alike, False), "a long, b long").distinct(),
+        "close-pairs",
     )
 
+    def in_short_regions(named: DataFrame) -> DataFrame:
+        whole = named.where(F.col("members") <= BLOCK).select("region", "doc_id", "marks", "component")
+        compare = _close_pairs(least_alike, True)
+        return (
+            whole.repartition("region").sortWithinPartitions("region", "doc_id")
+            .mapInArrow(lambda batches: compare(_whole_regions(batches)), "a long, b long")
+        )
+
+    def in_long_regions(named: DataFrame, links: DataFrame, all_pairs: bool) -> DataFrame:
+        """Close pairs of different components; at least one of the two is outside its region's largest."""
+        rows = named.where(F.col("members") > BLOCK)
+        split = (
+            rows.groupBy("region", "members", "component").agg(F.count("*").alias("n"))
+            .groupBy("region", "members").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("n"))
+            .where("n < members").select("region", (F.col("members") - F.col("n")).alias("outside"), "members", "largest")
+        )
+        degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
+        rows = rows.join(split.select("region", "outside", "largest"), "region").join(degrees, "doc_id", "left").fillna(0, ["links"])
+        numbers = lambda size: F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / BLOCK) - 1))
+        pairs = (
+            split.withColumn("strangers_block", numbers("outside")).withColumn("everyone_block", numbers("members"))
+            .select("region", "strangers_block", "everyone_block")
+            .join(_blocks(rows.where("component <> largest"), "outside", "strangers"), ["region", "strangers_block"])
+            .join(_blocks(rows, "members", "everyone"), ["region", "everyone_block"])
+        )
+        # Few bytes make much work here, so the number of tasks is fixed.
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        found = pairs.repartition(tasks, "region", "strangers_block", "everyone_block").select("strangers", "everyone").mapInArrow(
+            _block_pairs(least_alike, all_pairs), "a long, b long, links long, alike double"
+        )
+        if not all_pairs:
+            best = lambda *order: F.max_by("b", F.struct(*order, -F.col("b")))
+            found = found.groupBy("a").agg(F.array(best("links", "alike"), best("alike")).alias("b")).select("a", F.explode("b").alias("b"))
+        return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+    full = None
+
     def confirmed(pairs: DataFrame) -> DataFrame:
+        """The pairs whose shingle sets are alike enough; sets not needed before are made now."""
+        nonlocal full
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        if full is not None:
+            involved = involved.join(full.select("doc_id"), "doc_id", "left_anti")
+        made = kept(
+            texts.join(involved.hint("merge"), "doc_id").mapInArrow(_shingle_sets(words), "doc_id long, shingles array<long>"),
+            "shingle-sets",
+        )
+        full = made if full is None else full.union(made)
         one = full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
         other = full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
         both = F.size(F.array_intersect("x", "y"))
         union = F.size("x") + F.size("y") - both
         return pairs.join(one, "a").join(other, "b").where(both * 100 >= union * round(similarity * 100)).select("a", "b")
 
+    def with_components(links: DataFrame) -> DataFrame:
+        names = components(links).withColumnRenamed("node", "doc_id")
+        return members.join(names, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
     links = kept(confirmed(first_pairs), "links")
-    named = members.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    rest = confirmed(close(named, True))
+    named = with_components(links)
+    close = in_short_regions(named)
+    if not members.where(F.col("members") > BLOCK).isEmpty():
+        links = kept(links.union(confirmed(kept(in_long_regions(named, links, False).distinct(), "close-pairs"))), "links")
+        named = with_components(links)
+        close = in_short_regions(named).union(in_long_regions(named, links, True))
+    rest = confirmed(kept(close.distinct(), "close-pairs"))
     joined = components(links.union(rest))
     groups = sets.join(joined, F.col("first_id") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "first_id").alias("component_id")

@@ -96,6 +96,28 @@ def test_near_duplicate_components(docs, rows, words):
     assert got == {i: (len(s), name[i]) for i, s in sets.items()}
 
 
+def test_copies_alike_only_to_their_original(spark, monkeypatch):
+    # Made-up texts: each copy changes eight words of one original, so two copies are less than 0.8 alike.
+    pick = random.Random(7)
+    original = [f"w{n}" for n in range(200)]
+    texts = [" ".join(original)]
+    for copy in range(150):
+        edited = list(original)
+        for at in pick.sample(range(1, 199, 2), 8):
+            edited[at] = f"c{copy}-{at}"
+        texts.append(" ".join(edited))
+    docs = spark.createDataFrame([(1000 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    monkeypatch.setattr(lsh_forest, "BLOCK", 20, raising=False)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "8")
+    try:
+        found = {r.component_id for r in lsh_forest.near_duplicates(docs, words=2).collect()}
+        monkeypatch.setattr(lsh_forest, "BLOCK", 1000)  # whole regions, over many batches
+        assert found == {r.component_id for r in lsh_forest.near_duplicates(docs, words=2).collect()} == {850}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
 def test_repeated_passages(docs, rows, empty):
     seen, window = set(), 50
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in recompression.repeated_passages_removed(docs).collect()}
