@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loantape.llm.tables import kept, text_of
+from loantape.llm.tables import kept, text_of, with_row_keys
 
 DIGESTS_PER_FILTER = 20_000
 _HEADER = struct.Struct("<QQQ")
@@ -128,11 +128,13 @@ def confirmed_matches(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def exact_groups(docs: DataFrame) -> DataFrame:
-    """Each row's group of equal texts: doc_id, keep_id (the largest), group_size, text_sha256.
+def _row_groups(stored: DataFrame) -> DataFrame:
+    """Like ``exact_groups`` for rows with a row_key; doc_id and keep_id are structs (doc_id, row_key).
 
-    One half of the rows, by a hash of doc_id, is the snapshot; the other arrives as a batch.
+    One half of the rows, by a hash of both, is the snapshot; the other arrives as a batch.
     """
+    # These are never NULL and never repeated; without a doc_id they come before all others.
+    docs = stored.select(F.struct("doc_id", "row_key").alias("doc_id"), "text")
     rows = kept(
         docs.select(
             "doc_id",
@@ -169,7 +171,14 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     return rows.join(groups, ["text_sha256", "stored"]).select("doc_id", "keep_id", "group_size", "text_sha256")
 
 
+def exact_groups(docs: DataFrame) -> DataFrame:
+    """Each row's group of equal texts: doc_id, keep_id (the largest), group_size, text_sha256."""
+    groups = _row_groups(with_row_keys(docs.select("doc_id", "text"), "exact-dedup-rows"))
+    return groups.select("doc_id.doc_id", F.col("keep_id.doc_id").alias("keep_id"), "group_size", "text_sha256")
+
+
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, columns unchanged; of equal texts the largest doc_id."""
-    dropped = exact_groups(docs).where("doc_id <> keep_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each text stays, the one with the largest doc_id; columns unchanged."""
+    rows = with_row_keys(docs, "exact-dedup-rows")
+    dropped = _row_groups(rows).where("doc_id <> keep_id").select("doc_id.row_key")
+    return rows.join(dropped, "row_key", "left_anti").select(*docs.columns)

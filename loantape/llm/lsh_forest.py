@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape.llm.components import components
-from loantape.llm.tables import kept, text_of
+from loantape.llm.tables import kept, text_of, with_row_keys
 
 TREES, TREE_DEPTH, BASE_DEPTH = 20, 12, 4
 HASHES = TREES * TREE_DEPTH
@@ -318,6 +318,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One document of each component, the one with the smallest doc_id; columns unchanged."""
-    dropped = near_duplicates(docs, words, similarity).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each component, the one with the smallest doc_id (none comes last); columns unchanged."""
+    rows = with_row_keys(docs, "near-copies-rows")
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), words, similarity)
+    named = rows.select("row_key", "doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    stays = named.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return rows.join(stays, "row_key", "left_semi").select(*docs.columns)

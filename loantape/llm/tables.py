@@ -28,6 +28,11 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` with a ``row_key`` that tells all rows apart, also those with a repeated or no doc_id."""
+    return kept(df.withColumn("row_key", F.monotonically_increasing_id()), name)
+
+
 def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loantape.llm.tables import kept, text_of
 
@@ -192,8 +193,8 @@ def _measure(insults: dict[str, float]):
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and score (0 to 1) of every document."""
     rows = docs.select("doc_id", text_of().alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    measured = rows.mapInArrow(_measure(model.insults), f"doc_id {kind}, total double, matches long, words long")
+    schema = StructType([rows.schema["doc_id"]]).add("total", "double").add("matches", "long").add("words", "long")
+    measured = rows.mapInArrow(_measure(model.insults), schema)
     a, b, c, d = model.weights
     z = (
         F.lit(float(a)) + F.log1p("total") * float(b) + F.least("matches", F.lit(3)) * float(c)
@@ -204,5 +205,6 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, columns unchanged."""
-    rejected = toxicity_scores(docs, learn(docs, labels)).where(F.col("score") >= threshold).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    # Whole rows take the place of the id, so each is judged by its own text, whatever its doc_id.
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    return toxicity_scores(rows, learn(docs, labels)).where(F.col("score") < threshold).select("doc_id.*")

@@ -257,3 +257,24 @@ def test_insults_do_not_depend_on_partitions(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert few == many and set(few) == {"grobnik$", "grob*", "grobn*", "grobni*"}
+
+
+def test_stages_judge_rows_with_repeated_or_no_ids(spark):
+    # Made-up rows: one invented insult marks the toxic texts.
+    pick = random.Random(4)
+    prose = lambda: " ".join(f"w{pick.randrange(900)}" for _ in range(60))
+    same, near, other = prose(), prose(), prose()
+    rows = [(5, same), (5, same), (None, same), (7, near), (7, near + " more"), (None, near + " end"), (None, other), (None, other), (7, other + " " + prose())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = lambda df: sorted(((r.doc_id or 0, r.text) for r in df.collect()))
+    texts = {text for _, text in rows}
+    assert found(exact_dedup.without_copies(docs)) == sorted((max(i or 0 for i, t in rows if t == text), text) for text in texts)
+    groups = exact_dedup.exact_groups(docs).collect()
+    assert sorted((r.keep_id or 0, r.group_size) for r in groups) == [(0, 1), (0, 2), (0, 2), *[(5, 3)] * 3, *[(7, 1)] * 3]
+    left = found(lsh_forest.without_near_copies(docs))
+    assert [i for i, _ in left] == [0, 5, 7, 7] and {(0, other), (5, same), rows[-1]} < set(left)
+
+    learned = [(i, prose() + " grobnik" * (i % 2 * 3)) for i in range(80)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in learned], "doc_id long, toxic int")
+    docs = spark.createDataFrame([*learned, (None, same + " grobnik grobnik grobnik"), (None, same)], "doc_id long, text string")
+    assert found(toxicity_grammar.without_toxic(docs, labels)) == sorted([(0, same), *learned[::2]])
