@@ -4,11 +4,10 @@ A text is a sequence of words and one end; a model gives each token's probabilit
 one before it.  A pair seen in training keeps its discounted share of the pairs that begin
 alike; what the discounts free goes to all other tokens in proportion to how common they
 are, by a backoff weight that makes the probabilities after each word add up to one exactly.
-Frequent words are classes of their own, all others share one class in which each has its
-discounted share and the rest is the probability of a word never seen.
+Single words are discounted alike; what that frees is the probability of a word never seen.
 
-Spark counts all words and pairs of all training texts and keeps every count in partitioned
-tables.  The most frequent words and pairs, up to ``FREQUENT_WORDS`` and ``FREQUENT_PAIRS``,
+Spark counts all words and pairs of all training texts, whatever their frequency, and keeps
+every count in partitioned tables, words by number or hash.  The most frequent words and pairs, up to ``FREQUENT_WORDS`` and ``FREQUENT_PAIRS``,
 also travel to the tasks, so no frequent one is a hot key; every other word and pair of a text
 is looked up by a join.  Both ways give the same probability.
 
@@ -31,19 +30,19 @@ from pyspark.sql import functions as F
 
 from loantape.llm.tables import kept, text_of
 
-RARE = 5  # Good-Turing discounts apply up to this count; only words above it have their own class
+RARE = 5  # Good-Turing discounts apply up to this count; only words above it travel to the tasks
 FREQUENT_WORDS = 50_000
 FREQUENT_PAIRS = 500_000
 END = b"\x00"
-REST, BEGIN = 0, 1  # the class of all other words; what stands before a text
-_SHIFT = 20  # a pair of classes is one number, never negative
+REST, BEGIN = 0, 1  # where arrays hold the values of a word never seen; what stands before a text
+_SHIFT = 20
 
 
-class WordClasses(dict):
-    """Class by word; REST for all words without one of their own."""
+class WordNumbers(dict):
+    """A small number for each frequent word; for all others a hash, which is negative."""
 
     def __missing__(self, word: bytes) -> int:
-        return REST
+        return ~(xxhash.xxh3_64_intdigest(word) >> 1)
 
 
 def words_of(text: str) -> list[bytes]:
@@ -51,17 +50,20 @@ def words_of(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
-def word_key(word: bytes) -> int:
-    """A negative number, so that words and pairs share one table of counts."""
-    return ~(xxhash.xxh3_64_intdigest(word) >> 1)
+def numbers_of(known: WordNumbers, words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
 
-def classes_of(known: WordClasses, words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+def before_of(numbers: np.ndarray) -> np.ndarray:
+    return np.concatenate([[BEGIN], numbers[:-1]])
 
 
-def pairs_of(classes: np.ndarray) -> np.ndarray:
-    return np.concatenate([[BEGIN], classes[:-1]]) << _SHIFT | classes
+def pair_keys(before: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number per pair, never negative: exact for two frequent words, else a 62-bit hash."""
+    h = before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    h = ((h ^ (h >> np.uint64(29))) + second.astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+    h = ((h ^ (h >> np.uint64(32))) >> np.uint64(2)).astype(np.int64) | (1 << 62)
+    return np.where((before >= 0) & (second >= 0), before << _SHIFT | second, h)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -107,38 +109,32 @@ class Discounts:
         freed = sum(r * (1 - share[r]) * times.get(r, 0) for r in range(1, RARE + 1))
         return cls(sum(r["n"] for r in rows), freed, share)
 
-    def kept(self, n: np.ndarray) -> np.ndarray:
-        return np.where(n <= RARE, n * self.share[np.minimum(n, RARE)], n)
+    def kept(self, n: Column) -> Column:
+        share = F.array(*[F.lit(float(s)) for s in self.share[1:]], F.lit(1.0))
+        return n * F.element_at(share, F.least(n, F.lit(RARE + 1)).cast("int"))
 
 
 @dataclass
 class KatzModel:
-    """What tasks need to score texts; probabilities are log10, arrays are indexed by class."""
+    """What tasks need to score texts; values are log10, arrays are indexed by word number."""
 
-    classes: WordClasses
-    counts: np.ndarray  # 0 for the shared class
+    numbers: WordNumbers
+    base: np.ndarray  # of the count and one
     single: np.ndarray
-    alike: np.ndarray  # pairs that begin with the class
     backoff: np.ndarray
-    discounts: Discounts
-    least: int  # pairs seen this often are in ``frequent``
-    frequent: np.ndarray  # sorted pairs
-    gains: np.ndarray  # of these
-
-    def gain(self, pair: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """What a pair seen n times adds to the backoff's probability of its second token."""
-        before, second = pair >> _SHIFT, pair & ((1 << _SHIFT) - 1)
-        return np.log10(self.discounts.kept(n) / self.alike[before]) - self.backoff[before] - self.single[second]
-
-    def score(self, classes: np.ndarray) -> tuple[float, np.ndarray]:
-        """log10 probability of a text's classes, but for the gains of the pairs returned with it."""
-        pair = pairs_of(classes)
-        shorter = float((self.backoff[pair >> _SHIFT] + self.single[classes]).sum())
-        if not len(self.frequent):
-            return shorter, pair
-        at = np.minimum(np.searchsorted(self.frequent, pair), len(self.frequent) - 1)
-        here = self.frequent[at] == pair
-        return shorter + float(self.gains[at[here]].sum()), pair[~here]
+    frequent: np.ndarray  # sorted keys of the pairs that travel
+    gains: np.ndarray  # what these add to the backoff's probability
+
+    def score(self, numbers: np.ndarray) -> tuple[float, np.ndarray]:
+        """log10 probability of a text as if all its other words and pairs, returned as keys, were never seen."""
+        before = before_of(numbers)
+        shorter = float((self.backoff[np.maximum(before, REST)] + self.single[np.maximum(numbers, REST)]).sum())
+        pair, others = pair_keys(before, numbers), numbers[numbers < 0]
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, pair), len(self.frequent) - 1)
+            here = self.frequent[at] == pair
+            shorter, pair = shorter + float(self.gains[at[here]].sum()), pair[~here]
+        return shorter, np.concatenate([others, pair])
 
 
 def _least_frequent(pairs: DataFrame) -> int:
@@ -153,55 +149,80 @@ def _least_frequent(pairs: DataFrame) -> int:
     return least
 
 
+def _with_value(rows: DataFrame, word: str, values: DataFrame) -> DataFrame:
+    """Join ``values`` of words; those of the at most FREQUENT_WORDS frequent ones are sent to all tasks."""
+    frequent = rows.where(F.col(word) >= 0).join(F.broadcast(values.where(F.col(word) >= 0)), word)
+    return frequent.unionByName(rows.where(F.col(word) < 0).join(values.where(F.col(word) < 0), word))
+
+
 def train(texts: DataFrame, words: DataFrame) -> tuple[KatzModel, DataFrame]:
-    """Fit a model to texts and their word counts (word, n); also returns all pairs' counts (pair, n)."""
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    """Fit a model to texts and their word counts (word, n).
+
+    Also returns what does not travel to the tasks: (key, n, gain) of words (negative keys) and
+    pairs seen in training, where gain is what each adds to the score of a text that has it.
+    """
     common = words.where(F.col("n") > RARE).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    classes = WordClasses({w: i for i, w in enumerate(common["word"].to_pylist(), BEGIN + 1)})
-    counts = np.concatenate([[0, 0], common["n"].to_numpy()]).astype(float)
-    n = counts.copy()
-    n[REST] = total - n.sum() + 1  # one more for words never seen
-    with np.errstate(divide="ignore"):
-        single = np.log10(n / n.sum())
-    shared = texts.sparkSession.sparkContext.broadcast((classes, 10**single))
+    numbers = WordNumbers({w: i for i, w in enumerate(common["word"].to_pylist(), BEGIN + 1)})
+    shared = texts.sparkSession.sparkContext.broadcast(numbers)
+    of_words = Discounts.of(words)
+    all_words = of_words.total + 1  # one more for words never seen
+    unseen = math.log10((of_words.freed + 1) / all_words)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value[0]
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [pairs_of(classes_of(known, words_of(text))) for text in batch.column(0).to_pylist()]
-            pair, times = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(times.astype(np.int64))], names=["pair", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(numbers_of(shared.value, batch.column(0).to_pylist())), batch.column(1)], names=["second", "n"])
 
-    pairs = kept(texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "katz-pairs")
-    discounts = Discounts.of(pairs)
+    singles = kept(
+        words.select("word", "n").mapInArrow(number, "second long, n long")
+        .select("second", F.col("n").alias("word_n"), F.log10(of_words.kept(F.col("n")) / all_words).alias("single")),
+        "katz-words",
+    )
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chance = shared.value[1]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pair, n = (batch.column(c).to_numpy() for c in (0, 1))
-            before, second = pair >> _SHIFT, pair & ((1 << _SHIFT) - 1)
-            sums = [np.bincount(before, weight, len(chance)) for weight in (n, discounts.kept(n), chance[second])]
-            some = np.flatnonzero(sums[0])
-            yield pa.RecordBatch.from_arrays([pa.array(some), *[pa.array(s[some]) for s in sums]], names=["before", "n", "kept", "chance"])
-
-    after = (
-        pairs.mapInArrow(follow, "before long, n double, kept double, chance double")
-        .groupBy("before").agg(*[F.sum(c).alias(c) for c in ("n", "kept", "chance")]).toArrow()  # one row per class
+            found = [numbers_of(shared.value, words_of(text)) for text in batch.column(0).to_pylist()]
+            second = np.concatenate([np.empty(0, np.int64), *found])
+            before = np.concatenate([np.empty(0, np.int64), *map(before_of, found)])
+            pair, at, times = np.unique(pair_keys(before, second), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pair), pa.array(before[at]), pa.array(second[at]), pa.array(times.astype(np.int64))], names=["pair", "before", "second", "n"]
+            )
+
+    pairs = kept(
+        texts.select("text").mapInArrow(count, "pair long, before long, second long, n long")
+        .groupBy("pair", "before", "second").agg(F.sum("n").alias("n")),
+        "katz-pairs",
     )
-    n, share, chance = np.zeros((3, len(single)))
-    for values, column in ((n, "n"), (share, "kept"), (chance, "chance")):
-        values[after["before"].to_numpy()] = after[column].to_numpy()
+    discounts = Discounts.of(pairs)
+    share = discounts.kept(F.col("n"))
+    chances = kept(_with_value(pairs, "second", singles.select("second", "single")).select("pair", "before", "n", "single"), "katz-chances")
     # Pairs never take everything after a word: one more is counted there for the backoff,
-    # unless every class has been seen after it.
-    left = 1 - chance
-    every = left < 1e-9
-    alike = np.where(every, share, n + 1)
-    backoff = np.log10(np.where(every, 1, (1 - share / alike) / np.where(every, 1, left)))
-    model = KatzModel(classes, counts, single, alike, backoff, discounts, _least_frequent(pairs), np.empty(0, np.int64), np.empty(0))
-    frequent = pairs.where(F.col("n") >= model.least).toArrow().sort_by("pair")
-    model.frequent = frequent["pair"].to_numpy()
-    model.gains = model.gain(model.frequent, frequent["n"].to_numpy())
-    return model, pairs
+    # unless every word has been seen after it.
+    every = F.col("left") < 1e-9
+    after = kept(
+        chances.groupBy("before").agg(F.sum("n").alias("n"), F.sum(share).alias("share"), (1 - F.sum(F.pow(F.lit(10.0), "single"))).alias("left"))
+        .withColumn("alike", F.when(every, F.col("share")).otherwise(F.col("n") + 1))
+        .select("before", "alike", F.when(every, 0.0).otherwise(F.log10((1 - F.col("share") / F.col("alike")) / F.col("left"))).alias("backoff")),
+        "katz-backoff",
+    )
+    gain = F.log10(share / F.col("alike")) - F.col("backoff") - F.col("single")
+    gains = kept(_with_value(chances, "before", after).select(F.col("pair").alias("key"), "n", gain.alias("gain")), "katz-gains")
+
+    counts = np.concatenate([[0, 0], common["n"].to_numpy()]).astype(float)
+    single = np.log10(np.maximum(counts, 1) / all_words)
+    single[REST] = unseen
+    backoff = np.zeros(len(single))
+    for r in after.where("before >= 0").collect():
+        backoff[r["before"]] = r["backoff"]
+    least = _least_frequent(pairs)
+    frequent = gains.where(F.col("n") >= least).toArrow().sort_by("key")
+    model = KatzModel(numbers, np.log10(counts + 1), single, backoff, frequent["key"].to_numpy(), frequent["gain"].to_numpy())
+    # A word is followed by another or the end, so each time it also brings its backoff weight; the end has none.
+    weight = F.coalesce("backoff", F.lit(0.0))
+    others = singles.where("second < 0").join(after.withColumnRenamed("before", "second"), "second", "left").select(
+        F.col("second").alias("key"), F.col("word_n").alias("n"), (F.col("single") - unseen + weight).alias("gain")
+    )
+    return model, others.union(gains.where(F.col("n") < least))
 
 
 def scored_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -214,32 +235,18 @@ def scored_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
     words = kept(word_counts(rows.where("not held_out")), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model, pairs = train(rows.where("not held_out"), words)
-    shared = docs.sparkSession.sparkContext.broadcast((model, np.log10(model.counts + 1)))
-
-    def without_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value[0].classes
-        for batch in batches:
-            rare = [(word_key(w), n) for w, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if w not in known]
-            key, n = zip(*rare) if rare else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(n, pa.int64())], names=["key", "n"])
-
-    # Inside the shared class each word has its share, and words never seen have the rest.
-    rare_words = kept(words.mapInArrow(without_class, "key long, n long"), "rare-words")
-    rare = Discounts.of(rare_words)
-    unseen = math.log10((rare.freed + 1) / (rare.total + 1))
+    model, gains = train(rows.where("not held_out"), words)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        katz, base = shared.value
+        katz = shared.value
         for batch in batches:
             out, keys = [], []
             for text in batch.column(1).to_pylist():
-                found = words_of(text)
-                classes = classes_of(katz.classes, found)
-                others = np.flatnonzero(classes == REST).tolist()
-                probability, pair = katz.score(classes)
-                out.append((len(found), len(found) - len(others), float(base[classes].sum()), probability + unseen * len(others)))
-                keys.append(np.concatenate([np.array([word_key(found[i]) for i in others], np.int64), pair]))
+                numbers = numbers_of(katz.numbers, words_of(text))
+                probability, others = katz.score(numbers)
+                out.append((len(numbers), int((numbers >= 0).sum()), float(katz.base[np.maximum(numbers, REST)].sum()), probability))
+                keys.append(others)
             n, known, sums, probability = zip(*out) if out else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(sums, pa.float64()),
@@ -247,28 +254,12 @@ def scored_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 names=["doc_id", "held_out", "n_tokens", "known", "base", "score", "keys"],
             )
 
-    def worth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(row, key, n) of words and pairs seen in training -> what they add to their row."""
-        katz = shared.value[0]
-        for batch in batches:
-            row, key, n = (batch.column(c).to_numpy() for c in range(3))
-            word = key < 0
-            gain = np.empty(len(key))
-            gain[word] = np.log10(rare.kept(n[word]) / (rare.total + 1)) - unseen
-            gain[~word] = katz.gain(key[~word], n[~word])
-            same, at = np.unique(row, return_inverse=True)
-            sums = [np.bincount(at, weight, len(same)) for weight in (word, np.where(word, np.log10(n + 1), 0), gain)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(same), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names=["row", "more_known", "more_base", "gain"]
-            )
-
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, known long, base double, score double, keys array<long>"
     found = kept(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    counts = rare_words.union(pairs.where(F.col("n") < model.least))
+    word = F.col("key") < 0
     more = (
-        found.select("row", F.explode("keys").alias("key")).join(counts, "key").select("row", "key", "n")
-        .mapInArrow(worth, "row long, more_known long, more_base double, gain double")
-        .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more_known", "more_base", "gain")])
+        found.select("row", F.explode("keys").alias("key")).join(gains, "key").groupBy("row")
+        .agg(F.count_if(word).alias("more_known"), F.sum(F.when(word, F.log10(F.col("n") + 1)).otherwise(0.0)).alias("more_base"), F.sum("gain").alias("gain"))
     )
     each = math.log10(total + distinct + 1)
     return found.drop("keys").join(more, "row", "left").select(

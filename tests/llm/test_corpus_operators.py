@@ -196,14 +196,30 @@ def test_rollup_batches_count_once(spark, scratch):
     assert got == {("a", "v1", 1, 7), ("a", "v2", 1, 6)}
 
 
-def test_language_model_adds_up_to_one(spark, docs):
+@pytest.mark.parametrize("frequent", [50_000, 1])
+def test_language_model_adds_up_to_one(docs, monkeypatch, frequent):
+    monkeypatch.setattr(katz_model, "FREQUENT_WORDS", frequent)
     texts = docs.selectExpr("coalesce(text, '') text")
-    model, pairs = katz_model.train(texts, katz_model.word_counts(texts))
-    table = pairs.toPandas()
-    gains = dict(zip(table.pair, model.gain(table.pair.to_numpy(), table.n.to_numpy())))
-    for before in range(len(model.single)):
-        each = [10 ** (model.backoff[before] + model.single[c] + gains.get(before << 20 | c, 0)) for c in range(len(model.single))]
-        assert abs(sum(each) - 1) < 1e-9
+    words = katz_model.word_counts(texts)
+    model, others = katz_model.train(texts, words)
+    gains = {r.key: r.gain for r in others.collect()}
+    counts, discounts = words.toPandas(), katz_model.Discounts.of(words)
+    new = model.numbers[b"never seen"]
+    numbers = [*katz_model.numbers_of(model.numbers, [bytes(w) for w in counts.word]).tolist(), new]
+    kept = [n * (discounts.share[n] if n <= katz_model.RARE else 1) for n in counts.n] + [discounts.freed + 1]
+    single = dict(zip(numbers, np.log10(np.array(kept) / (discounts.total + 1))))
+    assert abs(sum(10**p for p in single.values()) - 1) < 1e-9
+
+    def score(*found):
+        shorter, keys = model.score(np.array(found))
+        return shorter + sum(gains.get(key, 0) for key in keys.tolist())
+
+    # With a new word at the end, scores differ by single probabilities and backoff weights.
+    backoff = {w: score(new, w, new) - score(new, new) - single[w] for w in numbers}
+    assert abs(sum(10 ** (score(w, new) - backoff[w] - single[new]) for w in numbers) - 1) < 1e-9
+    for before in numbers:
+        start = score(before, new) - backoff[before]
+        assert abs(sum(10 ** (score(before, w, new) - start - backoff[w]) for w in numbers) - 1) < 1e-9
 
 
 def test_scores_do_not_depend_on_what_travels_to_the_tasks(docs, rows, empty, monkeypatch):
@@ -211,6 +227,7 @@ def test_scores_do_not_depend_on_what_travels_to_the_tasks(docs, rows, empty, mo
     twice = docs.union(docs)  # repeated rows
     before = {r.doc_id: r for r in katz_model.scored_documents(twice, held_out).collect()}
     monkeypatch.setattr(katz_model, "FREQUENT_PAIRS", 3)
+    monkeypatch.setattr(katz_model, "FREQUENT_WORDS", 30)
     after = katz_model.scored_documents(twice, held_out).collect()
     words = {i: [*(t or "").encode().lower().split(), b"end"] for i, t, *_ in rows}
     counts = Counter(w for i, found in words.items() if i % 4 for w in found * 2)
