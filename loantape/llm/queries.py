@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loantape.llm.bpe_codec import decoded_documents, encoded_documents
 from loantape.llm.exact_dedup import exact_groups
 from loantape.llm.katz_model import scored_documents
 from loantape.llm.lsh_forest import near_duplicates
@@ -91,3 +92,15 @@ def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def score_language(spark: SparkSession, base: str) -> DataFrame:
     """Log probability of every text by a model that has not seen a seventh of them."""
     return scored_documents(documents(spark, base), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def encode_and_decode(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every text's token ids and of the text decoded from them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = decoded_documents(encoded_documents(documents(spark, base), tokenizer), tokenizer)
+    return texts.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
