@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loantape.llm.bpe_codec import decoded_documents, encoded_documents
 from loantape.llm.exact_dedup import exact_groups
+from loantape.llm.filter_audit import failure_masks, order_audit
 from loantape.llm.katz_model import scored_documents
 from loantape.llm.lsh_forest import near_duplicates
 from loantape.llm.recompression import repeated_passages_removed
@@ -104,3 +105,8 @@ def encode_and_decode(spark: SparkSession, base: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def audit_filters(spark: SparkSession, base: str) -> DataFrame:
+    """Documents each quality filter removes from every source, for all 120 orders of the five."""
+    return order_audit(failure_masks(documents(spark, base)), read_table(spark, base, "labels"))
