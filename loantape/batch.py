@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loantape import jobs
-from loantape.operators.curate import curate
+from loantape.operators.curate import MappedField, curate
 from loantape.operators.joins import semi_join_keys
 from loantape.plans import cube, profile, quality
 from loantape.sources import filing_xml, sinks, tables
@@ -54,14 +54,14 @@ def ingest_filings(spark: SparkSession, base: str, staging_path: str, quarantine
     return _write_verified(spark, staging, staging_path, ["deal_id", "reporting_period"])
 
 
-def build_curated_tape(spark: SparkSession, staging: DataFrame, path: str) -> int:
+def build_curated_tape(spark: SparkSession, staging: DataFrame, fields: list[MappedField], path: str) -> int:
     """Curate staged records (repeats included) into a partitioned Parquet table."""
-    return _write_verified(spark, curate(staging), path, ["deal_id", "reporting_period"])
+    return _write_verified(spark, curate(staging, fields), path, ["deal_id", "reporting_period"])
 
 
-def merge_records(spark: SparkSession, records: DataFrame, tape_path: str) -> DataFrame:
+def merge_records(spark: SparkSession, records: DataFrame, fields: list[MappedField], tape_path: str) -> DataFrame:
     """Merge new or amended staged records into the stored tape; returns touched pools."""
-    return merge_into_tape(spark, records, tape_path)
+    return merge_into_tape(spark, records, fields, tape_path)
 
 
 def save_base_cube(spark: SparkSession, base: str, path: str) -> int:

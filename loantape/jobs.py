@@ -11,16 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loantape.operators.curate import curate
+from loantape.operators.curate import MappedField, curate, mapped_fields, rejected_values
 from loantape.operators.upsert import latest_versions
 from loantape.plans import banded, catalog, cube, distribution, pool, profile, quality, surveillance, vintage, waterfall
-from loantape.sources import filing_xml, tables
+from loantape.sources import filing_xml, sinks, storage, tables
 from loantape.streaming import tape_stream, xml_stream
 
 
+def mapping(spark: SparkSession, base: str) -> list[MappedField]:
+    """What each source field is called on the tape, and its type."""
+    return mapped_fields(tables.field_mapping(spark, base))
+
+
 def curated_records(spark: SparkSession, base: str) -> DataFrame:
     """Every staged record typed and renamed (repeats and old versions included)."""
-    return curate(tables.loan_records(spark, base))
+    return curate(tables.loan_records(spark, base), mapping(spark, base))
 
 
 def tape(spark: SparkSession, base: str) -> DataFrame:
@@ -40,6 +45,16 @@ def upsert_loan_tape(spark: SparkSession, base: str) -> DataFrame:
     return tape(spark, base)
 
 
+def rejected_source_values(spark: SparkSession, base: str) -> DataFrame:
+    """Staged texts that typing turns into NULL, counted per pool and field.
+
+    The single rejected values are stored with their records first, so that each can be looked up.
+    """
+    path = f"{storage.new_work_dir(spark, 'rejected-values')}/values"
+    sinks.write_parquet(rejected_values(tables.loan_records(spark, base), mapping(spark, base)), path, "zstd")
+    return quality.rejected_value_counts(spark.read.parquet(path))
+
+
 # --- pool headline reports --------------------------------------------------
 
 def delinquency_kpis(spark, base):

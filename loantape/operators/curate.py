@@ -1,109 +1,109 @@
 """Curation: staged all-text asset records -> the typed loan tape.
 
-One narrow projection (no shuffle): every column is a built-in expression, so
-the whole step runs in a single whole-stage-codegen span right after the scan.
-The column list below is the curated tape's schema; its order is the order of
-the output.
+The field mapping says what every source field is called on the tape and what type it has;
+each conversion is built from its mapping row.  Curation is one narrow projection (no
+shuffle) of built-in expressions, in a single whole-stage-codegen span right after the scan.
+Text that has no value of its type becomes NULL; ``rejected_values`` lists it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape.functions import parse
 
-# How each curated column is derived: (curated name, staged source field, kind).
-# Kinds: text (copied), month_year (M/YYYY -> date), us_date (M-D-YYYY -> date),
-# money (decimal(18,2)), ratio (decimal(10,6)), whole (int), flag (boolean).
-CURATED_FIELDS = [
-    ("asset_id", "assetNumber", "text"),
-    ("credit_score_type", "obligorCreditScoreType", "text"),
-    ("employment_verification_code", "obligorEmploymentVerificationCode", "text"),
-    ("obligor_geography", "obligorGeographicLocation", "text"),
-    ("income_verification_code", "obligorIncomeVerificationLevelCode", "text"),
-    ("original_first_payment_date", "originalFirstPaymentDate", "month_year"),
-    ("original_interest_rate_pct", "originalInterestRatePercentage", "ratio"),
-    ("vehicle_model", "vehicleModelName", "text"),
-    ("vehicle_model_year", "vehicleModelYear", "whole"),
-    ("vehicle_new_used_code", "vehicleNewUsedCode", "text"),
-    ("vehicle_type_code", "vehicleTypeCode", "text"),
-    ("vehicle_value", "vehicleValueAmount", "money"),
-    ("vehicle_value_source_code", "vehicleValueSourceCode", "text"),
-    ("current_balance", "reportingPeriodActualEndBalanceAmount", "money"),
-    ("scheduled_payment", "reportingPeriodScheduledPaymentAmount", "money"),
-    ("scheduled_principal", "scheduledPrincipalAmount", "money"),
-    ("scheduled_interest", "scheduledInterestAmount", "money"),
-    ("actual_payment", "totalActualAmountPaid", "money"),
-    ("interest_collected", "actualInterestCollectedAmount", "money"),
-    ("interest_paid_through_date", "interestPaidThroughDate", "us_date"),
-    ("other_principal_adjustment", "otherPrincipalAdjustmentAmount", "money"),
-    ("payment_extension_count", "paymentExtendedNumber", "whole"),
-    ("charged_off_principal", "chargedoffPrincipalAmount", "money"),
-    ("repossessed_flag", "repossessedIndicator", "flag"),
-    ("subject_to_demand_flag", "assetSubjectDemandIndicator", "flag"),
-    ("original_loan_term", "originalLoanTerm", "whole"),
-    ("remaining_term_months", "remainingTermToMaturityNumber", "whole"),
-    ("obligor_credit_score", "obligorCreditScore", "whole"),
-    ("payment_to_income", "paymentToIncomePercentage", "ratio"),
-    ("current_delinquency_days", "currentDelinquencyStatus", "whole"),
-    ("principal_collected", "actualPrincipalCollectedAmount", "money"),
-    ("original_loan_amount", "originalLoanAmount", "money"),
-    ("beginning_loan_balance", "reportingPeriodBeginningLoanBalanceAmount", "money"),
-]
-
-# Record lineage carried from staging onto every curated row.
+# Source fields that the tape leaves out although they are mapped.
+NOT_KEPT = {"vehicleManufacturerName"}
+
+# Dates are filed as month-day-year, except those that name a month only.
+MONTH_FIELDS = {"originalFirstPaymentDate"}
+
+# Columns in front of and behind the mapped ones.
+POOL = ["deal_id", "reporting_period"]
 LINEAGE = ["filing_id", "record_no", "received_at"]
 
-_CONVERTERS = {
-    "text": lambda c: F.col(c),
-    "month_year": parse.month_year_date,
-    "us_date": parse.us_date,
-    "money": parse.money,
-    "ratio": parse.ratio,
-    "whole": parse.whole,
-    "flag": parse.flag,
-}
 
-_SPARK_TYPES = {
-    "text": "string",
-    "month_year": "date",
-    "us_date": "date",
-    "money": "decimal(18,2)",
-    "ratio": "decimal(10,6)",
-    "whole": "int",
-    "flag": "boolean",
-}
+class MappedField(NamedTuple):
+    """One row of the field mapping."""
+
+    source: str
+    name: str
+    data_type: str
+
+    def typed(self) -> Column:
+        """The staged text as a value of the mapped type; NULL where it has none."""
+        text = F.col(f"`{self.source}`")
+        if self.data_type == "string":
+            return text
+        if self.data_type == "integer":
+            return parse.whole(text)
+        if self.data_type == "decimal":
+            return parse.ratio(text) if self.source.endswith("Percentage") else parse.money(text)
+        if self.data_type == "date":
+            return parse.month_year_date(text) if self.source in MONTH_FIELDS else parse.us_date(text)
+        if self.data_type == "boolean":
+            return parse.flag(text)
+        raise ValueError(f"{self.source} is mapped to the unknown type {self.data_type!r}")
 
 
-def curated_columns() -> list[tuple[str, str]]:
-    """(column name, Spark type name) of the curated tape, in output order."""
-    cols = [("deal_id", "string"), ("reporting_period", "date")]
-    cols += [(name, _SPARK_TYPES[kind]) for name, _, kind in CURATED_FIELDS]
-    cols += [("filing_id", "bigint"), ("record_no", "bigint"), ("received_at", "timestamp")]
-    return cols
+def mapped_fields(mapping: DataFrame) -> list[MappedField]:
+    """The complete rows of the mapping (a configuration table of one row per field), in its order."""
+    rows = mapping.select("source_field", "curated_name", "data_type").collect()
+    return [MappedField(*row) for row in rows if all(row)]
 
 
-def curated_names() -> list[str]:
-    return [name for name, _ in curated_columns()]
+def staged_fields(staging: DataFrame, fields: list[MappedField]) -> list[MappedField]:
+    """The mapped fields that ``staging`` has (exact case), in the order of its columns."""
+    by_source = {field.source: field for field in fields}
+    return [by_source[column] for column in staging.columns if column in by_source]
 
 
-def curate(staging: DataFrame) -> DataFrame:
+def curate(staging: DataFrame, fields: list[MappedField]) -> DataFrame:
     """Type and rename every staged record; one output row per input row.
 
-    ``staging`` needs deal_id, reporting_period (yyyy-MM-dd text), the source
-    fields above and the lineage columns.  Nothing is rescaled: a PTI filed as
-    a percent stays a percent.
+    ``staging`` needs deal_id, reporting_period (yyyy-MM-dd text) and the lineage columns.
+    Of two staged fields mapped to one name, the first in the mapping is kept.  Nothing is
+    rescaled: a ratio filed as a percent stays a percent.
     """
-    exprs = [
-        F.col("deal_id"),
+    staged = staged_fields(staging, [f for f in fields if f.source not in NOT_KEPT])
+    first = {field.name: field for field in reversed(fields) if field in staged}
+    kept = [field for field in staged if first[field.name] == field]
+    return staging.select(
+        "deal_id",
         parse.iso_date("reporting_period").alias("reporting_period"),
-    ]
-    for name, source, kind in CURATED_FIELDS:
-        exprs.append(_CONVERTERS[kind](source).alias(name))
-    exprs += [
+        *[field.typed().alias(field.name) for field in kept],
         F.col("filing_id").cast("bigint").alias("filing_id"),
         F.col("record_no").cast("bigint").alias("record_no"),
         F.col("received_at").cast("timestamp").alias("received_at"),
-    ]
-    return staging.select(*exprs)
+    )
+
+
+def rejected_values(staging: DataFrame, fields: list[MappedField]) -> DataFrame:
+    """Every staged text that typing turns into NULL, with the record it stands in.
+
+    Returns filing_id, record_no, deal_id, reporting_period, source_field, raw_value,
+    curated_name and data_type.  Copies of a record count once.  Only rejected texts leave the
+    scan, so the shuffle that drops copies holds a small part of the records.
+    """
+    typed = [f for f in staged_fields(staging, fields) if f.data_type != "string"]
+    if not typed:
+        typed = [MappedField("deal_id", "", "string")]  # rejects nothing, but has the columns
+    found = F.array(*[
+        F.when(
+            f.typed().isNull(),
+            F.struct(
+                F.lit(f.source).alias("source_field"), F.col(f"`{f.source}`").alias("raw_value"),
+                F.lit(f.name).alias("curated_name"), F.lit(f.data_type).alias("data_type"),
+            ),
+        )
+        for f in typed
+    ])
+    rejected = F.filter(found, lambda value: value["raw_value"].isNotNull())
+    records = staging.select(
+        F.col("filing_id").cast("bigint").alias("filing_id"), F.col("record_no").cast("bigint").alias("record_no"),
+        "deal_id", parse.iso_date("reporting_period").alias("reporting_period"), F.inline(rejected),
+    )
+    return records.dropDuplicates(["filing_id", "record_no", "source_field"])

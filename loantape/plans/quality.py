@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from loantape.functions.bands import DLQ_THRESHOLDS
 from loantape.functions.formats import fmt_count, fmt_signed_money
 from loantape.functions.measures import count_if, dlq_balance, pct
-from loantape.operators.curate import CURATED_FIELDS
 
 POOL = ["deal_id", "reporting_period"]
 TOLERANCE = 0.01
@@ -283,8 +282,10 @@ def duplicate_record_report(records: DataFrame) -> DataFrame:
     )
 
 
-# Curated fields compared between the first and last filing of an asset.
-CHANGE_COLUMNS = [name for name, _, _ in CURATED_FIELDS if name != "asset_id"]
+def rejected_value_counts(rejected: DataFrame) -> DataFrame:
+    """Records per pool, field and rejected text (exact: case and white space kept)."""
+    keys = ["deal_id", "reporting_period", "source_field", "raw_value", "curated_name", "data_type"]
+    return rejected.groupBy(*keys).agg(F.count("*").alias("records"))
 
 
 def amendment_changes(curated: DataFrame) -> DataFrame:
@@ -312,7 +313,8 @@ def amendment_changes(curated: DataFrame) -> DataFrame:
     )
     # Exact repeats need no removal first: min and max over identical copies pick the same row.
     versions = rows.join(amended, keys, "left_semi")
-    payload = F.struct(*order, *CHANGE_COLUMNS)
+    compared = [c for c in curated.columns if c not in keys + order]
+    payload = F.struct(*order, *compared)
     grouped = versions.groupBy(*keys).agg(F.min(payload).alias("first"), F.max(payload).alias("last"))
     changes = F.array(
         *[
@@ -322,7 +324,7 @@ def amendment_changes(curated: DataFrame) -> DataFrame:
                 F.col(f"last.{c}").cast("string").alias("new_value"),
                 (~F.col(f"first.{c}").eqNullSafe(F.col(f"last.{c}"))).alias("changed"),
             )
-            for c in CHANGE_COLUMNS
+            for c in compared
         ]
     )
     out = grouped.select(

@@ -8,6 +8,7 @@ lazy DataFrames: projections and filters written later reach the Parquet scan
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 LOAN_RECORDS = "loan_records"
 FILING_CHUNKS = "filing_chunks"
@@ -24,6 +25,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def read_pools(spark: SparkSession, path: str) -> DataFrame:
+    """A table stored by deal and reporting period, these two columns first.
+
+    Their values are folder names; without types of their own, a deal called ``007`` would turn into a number.
+    """
+    stored = spark.read.parquet(path).schema
+    pool = [T.StructField("deal_id", T.StringType()), T.StructField("reporting_period", T.DateType())]
+    schema = T.StructType(pool + [field for field in stored if field.name not in ("deal_id", "reporting_period")])
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def loan_records(spark: SparkSession, base: str) -> DataFrame:
     """Staged asset records: file metadata plus the mapped source fields as raw text."""
     return read_table(spark, base, LOAN_RECORDS)

@@ -5,9 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loantape.operators.curate import curate, curated_names
+from loantape.operators.curate import MappedField, curate, mapped_fields
 from loantape.operators.upsert import latest_versions
 from loantape.plans.pool import delinquency_kpis
 from loantape.operators.joins import semi_join_keys
@@ -19,19 +18,16 @@ def _record_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return tables.stream_reader(spark, source, spark.read.parquet(source).schema, files_per_batch)
 
 
-def _read_tape(spark: SparkSession, tape_path: str) -> DataFrame:
-    df = spark.read.parquet(tape_path).withColumn("reporting_period", F.col("reporting_period").cast("date"))
-    return df.select(*curated_names())
-
-
-def merge_into_tape(spark: SparkSession, batch: DataFrame, tape_path: str) -> DataFrame:
+def merge_into_tape(spark: SparkSession, batch: DataFrame, fields: list[MappedField], tape_path: str) -> DataFrame:
     """Curate a batch of staged records and merge it into the tape; returns touched pools."""
-    return merge_partitions(spark, curate(batch), tape_path, latest_versions, curated_names())
+    curated = curate(batch, fields)
+    return merge_partitions(spark, curated, tape_path, latest_versions, curated.columns)
 
 
 def run_tape_stream(
     spark: SparkSession,
     source: str,
+    fields: list[MappedField],
     tape_path: str,
     checkpoint: str,
     files_per_batch: int | None = None,
@@ -46,9 +42,9 @@ def run_tape_stream(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_into_tape(spark, batch, tape_path)
+        touched = merge_into_tape(spark, batch, fields, tape_path)
         if kpi_path is not None:
-            tape = semi_join_keys(_read_tape(spark, tape_path), touched, PARTITIONS)
+            tape = semi_join_keys(tables.read_pools(spark, tape_path), touched, PARTITIONS)
             sinks.write_partitioned(delinquency_kpis(tape), kpi_path)
 
     query = (
@@ -61,20 +57,13 @@ def run_tape_stream(
     query.awaitTermination()
 
 
-KPI_COLUMNS = [
-    "deal_id", "reporting_period", "total_loans", "total_pool_balance",
-    "loans_30_plus", "balance_30_plus", "balance_30_plus_pct",
-    "loans_60_plus", "balance_60_plus", "balance_60_plus_pct",
-    "loans_90_plus", "balance_90_plus", "balance_90_plus_pct",
-]
-
-
 def stream_loan_tape(spark: SparkSession, base: str) -> DataFrame:
     """Build the tape by streaming ``loan_records`` through the merge; return the final tape."""
     work = storage.new_work_dir(spark, "stream_loan_tape")
     tape_path = os.path.join(work, "tape")
-    run_tape_stream(spark, tables.table_path(base, tables.LOAN_RECORDS), tape_path, os.path.join(work, "checkpoint"))
-    return _read_tape(spark, tape_path)
+    fields = mapped_fields(tables.field_mapping(spark, base))
+    run_tape_stream(spark, tables.table_path(base, tables.LOAN_RECORDS), fields, tape_path, os.path.join(work, "checkpoint"))
+    return tables.read_pools(spark, tape_path)
 
 
 def stream_delinquency_monitor(spark: SparkSession, base: str) -> DataFrame:
@@ -84,9 +73,9 @@ def stream_delinquency_monitor(spark: SparkSession, base: str) -> DataFrame:
     run_tape_stream(
         spark,
         tables.table_path(base, tables.LOAN_RECORDS),
+        mapped_fields(tables.field_mapping(spark, base)),
         os.path.join(work, "tape"),
         os.path.join(work, "checkpoint"),
         kpi_path=kpi_path,
     )
-    kpis = spark.read.parquet(kpi_path).withColumn("reporting_period", F.col("reporting_period").cast("date"))
-    return kpis.select(*KPI_COLUMNS)
+    return tables.read_pools(spark, kpi_path)

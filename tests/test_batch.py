@@ -24,16 +24,16 @@ def test_ingest_then_curate_round_trip(spark, scratch):
     staged = staged.withColumn("reporting_period", F.date_format("reporting_period", "yyyy-MM-dd")).withColumn(
         "received_at", F.lit("2025-01-01 00:00:00").cast("timestamp")
     )
-    assert batch.build_curated_tape(spark, staged, tape_path) == n
+    assert batch.build_curated_tape(spark, staged, jobs.mapping(spark, base), tape_path) == n
 
 
 def test_curated_rebuild_replaces_only_its_partitions(spark, scratch):
     base = data_dir("sf0.001")
     records = tables.loan_records(spark, base)
     path = os.path.join(scratch, "tape")
-    total = batch.build_curated_tape(spark, records, path)
+    total = batch.build_curated_tape(spark, records, jobs.mapping(spark, base), path)
     one_deal = records.filter(F.col("deal_id") == records.first().deal_id)
-    batch.build_curated_tape(spark, one_deal, path)
+    batch.build_curated_tape(spark, one_deal, jobs.mapping(spark, base), path)
     assert spark.read.parquet(path).count() == total
 
 
@@ -42,9 +42,9 @@ def test_merge_records_applies_amendments_in_place(spark, scratch):
     records = tables.loan_records(spark, base)
     path = os.path.join(scratch, "tape")
     first, later = records.randomSplit([0.6, 0.4], seed=11)
-    batch.merge_records(spark, first, path)
-    batch.merge_records(spark, later, path)
-    batch.merge_records(spark, later, path)
+    batch.merge_records(spark, first, jobs.mapping(spark, base), path)
+    batch.merge_records(spark, later, jobs.mapping(spark, base), path)
+    batch.merge_records(spark, later, jobs.mapping(spark, base), path)
     got = spark.read.parquet(path).withColumn("reporting_period", F.col("reporting_period").cast("date"))
     want = jobs.tape(spark, base)
     got = got.select(*want.columns)

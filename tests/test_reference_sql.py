@@ -53,11 +53,7 @@ def test_report_matches_reference(spark, cached_inputs, name, folder):
 
 def test_uncached_tape_matches_reference(spark):
     """The tape itself, built without any cache, against its SQL definition."""
-    from loantape.operators.curate import curate
-    from loantape.operators.upsert import latest_versions
-    from loantape.sources import tables
-
     base = data_dir("odd")
-    df = latest_versions(curate(tables.loan_records(spark, base)))
+    df = jobs.tape(spark, base)
     ref_cols, ref_rows = compare.duckdb_rows(base, oracles.reference_sql("upsert_loan_tape"))
     assert not compare.diff_rows(df.columns, [tuple(r) for r in df.collect()], ref_cols, ref_rows)

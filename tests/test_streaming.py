@@ -39,14 +39,13 @@ def test_tape_stream_with_restart_equals_batch(spark, scratch):
             if f.endswith(".parquet"):
                 os.link(os.path.join(p, f), os.path.join(inbox, f"{i}_{f}"))
         if i in (1, 3):
-            tape_stream.run_tape_stream(spark, inbox, tape_path, ckpt, files_per_batch=1, kpi_path=kpis)
-    streamed = tape_stream._read_tape(spark, tape_path)
+            tape_stream.run_tape_stream(spark, inbox, jobs.mapping(spark, base), tape_path, ckpt, files_per_batch=1, kpi_path=kpis)
+    streamed = tables.read_pools(spark, tape_path)
     assert _same(streamed, jobs.tape(spark, base))
-    got_kpis = spark.read.parquet(kpis).withColumn("reporting_period", F.col("reporting_period").cast("date"))
-    assert _same(got_kpis.select(*tape_stream.KPI_COLUMNS), delinquency_kpis(jobs.tape(spark, base)))
+    assert _same(tables.read_pools(spark, kpis), delinquency_kpis(jobs.tape(spark, base)))
     # replaying everything into the same tape changes nothing
-    tape_stream.merge_into_tape(spark, tables.loan_records(spark, base), tape_path)
-    assert _same(tape_stream._read_tape(spark, tape_path), jobs.tape(spark, base))
+    tape_stream.merge_into_tape(spark, tables.loan_records(spark, base), jobs.mapping(spark, base), tape_path)
+    assert _same(tables.read_pools(spark, tape_path), jobs.tape(spark, base))
 
 
 @pytest.mark.parametrize("replayed", [True, False])

@@ -22,7 +22,7 @@ def _as_text(v):
 def test_amendment_changes_brute_force(spark):
     base = data_dir("odd")
     curated = jobs.curated_records(spark, base)
-    fields = quality.CHANGE_COLUMNS
+    fields = [c for c in curated.columns if c not in ("deal_id", "reporting_period", "asset_id", "filing_id", "record_no", "received_at")]
     rows = {(r.filing_id, r.record_no): r for r in curated.filter("asset_id IS NOT NULL").collect()}
     groups = defaultdict(list)
     for r in rows.values():
