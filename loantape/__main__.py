@@ -18,7 +18,7 @@ from loantape.sources import sinks
 REPORTS = sorted(
     name for name in dir(jobs)
     if not name.startswith("_") and callable(getattr(jobs, name))
-    and name not in {"DataFrame", "SparkSession", "curate", "latest_versions", "mapped_source_fields", "mapping", "mapped_fields", "rejected_values", "MappedField"}
+    and name not in {"DataFrame", "SparkSession", "curate", "latest_versions", "mapped_source_fields", "mapping", "mapped_fields", "rejected_values", "MappedField", "merge_versions"}
 )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loantape.operators.curate import MappedField, curate, mapped_fields, rejected_values
+from loantape.operators.history import merge_versions
 from loantape.operators.upsert import latest_versions
 from loantape.plans import banded, catalog, cube, distribution, pool, profile, quality, surveillance, vintage, waterfall
 from loantape.sources import filing_xml, sinks, storage, tables
@@ -45,6 +46,13 @@ def upsert_loan_tape(spark: SparkSession, base: str) -> DataFrame:
     return tape(spark, base)
 
 
+def tape_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every record with its validity, stored by deal and period."""
+    path = f"{storage.new_work_dir(spark, 'tape-history')}/history"
+    merge_versions(spark, curated_records(spark, base), path)
+    return tables.read_pools(spark, path)
+
+
 def rejected_source_values(spark: SparkSession, base: str) -> DataFrame:
     """Staged texts that typing turns into NULL, counted per pool and field.
 

@@ -15,22 +15,27 @@ assets, so a hot deal or period never concentrates in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["deal_id", "reporting_period", "asset_id"]
 VERSION_COLUMNS = ["received_at", "filing_id", "record_no"]
 
 
+def anonymous_record() -> list[Column]:
+    """Keys that keep rows without an asset apart.
+
+    Records equal in (filing_id, record_no) are copies of one filed record, so these two
+    columns are enough, and with them the version order is total up to identical rows.
+    """
+    return [F.when(F.col("asset_id").isNull(), F.col(c)) for c in ("filing_id", "record_no")]
+
+
 def latest_versions(curated: DataFrame) -> DataFrame:
     """Drop exact repeats and keep the latest version of each identified asset.
 
     Idempotent and order-independent: applying it to its own output, or to the
     union of any batches of the same rows, gives the same result.
     """
-    # Records equal in (filing_id, record_no) are copies of one filed record, so the order is
-    # total up to identical rows, and these two columns alone tell rows without an asset apart.
-    anonymous = F.col("asset_id").isNull()
-    record = [F.when(anonymous, F.col(c)) for c in ("filing_id", "record_no")]
-    w = Window.partitionBy(*KEY, *record).orderBy(*[F.col(c).desc() for c in VERSION_COLUMNS])
+    w = Window.partitionBy(*KEY, *anonymous_record()).orderBy(*[F.col(c).desc() for c in VERSION_COLUMNS])
     return curated.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*curated.columns)
