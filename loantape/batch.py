@@ -10,40 +10,15 @@ writes, and is verified by reading the row count back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from loantape import jobs
 from loantape.operators.curate import MappedField, curate
-from loantape.operators.joins import semi_join_keys
-from loantape.plans import cube, profile, quality
-from loantape.sources import filing_xml, sinks, tables
+from loantape.plans import cube, profile, quality, reports
+from loantape.sources import filing_xml, sinks, storage, tables
 from loantape.streaming.tape_stream import merge_into_tape
 
 
-def _write_verified(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str], compression: str = "zstd") -> int:
-    """Write ``df`` partitioned and check the written partitions hold exactly its rows.
-
-    The row count and the set of partitions written are observed during the
-    write itself (no second pass over the data); the read-back counts only those
-    partitions, so partition pruning keeps it cheap.
-    """
-    obs = Observation("written")
-    observed = df.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows"),
-        F.collect_set(F.struct(*partition_by)).alias("partitions"),
-    )
-    sinks.write_partitioned(observed, path, partition_by, compression)
-    metrics = obs.get
-    expected = metrics["rows"]
-    touched = spark.createDataFrame([tuple(p) for p in metrics["partitions"]], df.select(*partition_by).schema)
-    written = semi_join_keys(spark.read.schema(df.schema).parquet(path), touched, partition_by).count()
-    if written != expected:
-        raise sinks.WriteVerificationError(f"{path}: wrote {expected} rows, read back {written}")
-    return written
-
-
 def ingest_filings(spark: SparkSession, base: str, staging_path: str, quarantine_path: str) -> int:
     """Parse every filing document into the staging table; quarantine malformed records."""
     fields = jobs.mapped_source_fields(spark, base)
@@ -51,12 +26,12 @@ def ingest_filings(spark: SparkSession, base: str, staging_path: str, quarantine
         tables.filing_chunks(spark, base), tables.filings(spark, base), fields
     )
     quarantine.write.mode("overwrite").option("compression", "zstd").parquet(quarantine_path)
-    return _write_verified(spark, staging, staging_path, ["deal_id", "reporting_period"])
+    return sinks.write_verified(spark, staging, staging_path, ["deal_id", "reporting_period"])
 
 
 def build_curated_tape(spark: SparkSession, staging: DataFrame, fields: list[MappedField], path: str) -> int:
     """Curate staged records (repeats included) into a partitioned Parquet table."""
-    return _write_verified(spark, curate(staging, fields), path, ["deal_id", "reporting_period"])
+    return sinks.write_verified(spark, curate(staging, fields), path, ["deal_id", "reporting_period"])
 
 
 def merge_records(spark: SparkSession, records: DataFrame, fields: list[MappedField], tape_path: str) -> DataFrame:
@@ -65,7 +40,7 @@ def merge_records(spark: SparkSession, records: DataFrame, fields: list[MappedFi
 
 
 def save_base_cube(spark: SparkSession, base: str, path: str) -> int:
-    return _write_verified(spark, cube.base_cube(jobs.tape(spark, base)), path, ["deal_id", "reporting_period"])
+    return sinks.write_verified(spark, cube.base_cube(jobs.tape(spark, base)), path, ["deal_id", "reporting_period"])
 
 
 def write_field_inventory(spark: SparkSession, base: str, path: str) -> None:
@@ -100,47 +75,6 @@ def check_tape(spark: SparkSession, base: str) -> DataFrame:
     return assertions
 
 
-def _tape_reports() -> dict:
-    """Reports computed from the tape alone, by name."""
-    from loantape.plans import banded, distribution, pool, surveillance, vintage
-
-    return {
-        "delinquency_kpis": pool.delinquency_kpis,
-        "credit_events": pool.credit_events,
-        "portfolio_kpis": pool.portfolio_kpis,
-        "executive_kpis": pool.executive_kpis,
-        "performance_headline": pool.performance_headline,
-        "underwriting_headline": pool.underwriting_headline,
-        "vintage_headline": pool.vintage_headline,
-        "severity_monotonic_check": pool.severity_monotonic_check,
-        "seasoning_check": pool.seasoning_check,
-        "field_quality": pool.field_quality,
-        "collateral_mix": pool.collateral_mix,
-        "payment_to_income_profile": distribution.payment_to_income_profile,
-        "approx_pti_quantiles": distribution.approx_pti_quantiles,
-        "credit_risk_matrix": banded.credit_risk_matrix,
-        "credit_score_bands": banded.credit_score_bands,
-        "delinquency_buckets": banded.delinquency_buckets,
-        "underwriting_risk_matrix": banded.underwriting_risk_matrix,
-        "underwriting_cohorts": banded.underwriting_cohorts,
-        "top_risk_cohorts": banded.top_risk_cohorts,
-        "geographic_concentration": banded.geographic_concentration,
-        "vehicle_model_concentration": banded.vehicle_model_concentration,
-        "first_payment_vintage": vintage.first_payment_vintage,
-        "quarterly_first_payment_vintage": vintage.quarterly_first_payment_vintage,
-        "curated_quality_checks": quality.curated_quality_checks,
-        "pool_rollforward_reconciliation": quality.pool_rollforward_reconciliation,
-        "quality_summary": quality.quality_summary,
-        "field_completeness": quality.field_completeness,
-        "roll_rate_matrix": surveillance.roll_rate_matrix,
-        "cumulative_net_loss": surveillance.cumulative_net_loss,
-        "prepayment_speeds": surveillance.prepayment_speeds,
-        "pool_factor_curve": surveillance.pool_factor_curve,
-        "cross_deal_benchmark": surveillance.cross_deal_benchmark,
-        "base_cube": cube.base_cube,
-    }
-
-
 def write_reports(spark: SparkSession, base: str, out_dir: str, names: list[str] | None = None) -> dict[str, int]:
     """Build the tape once and write many reports from that one snapshot.
 
@@ -150,17 +84,11 @@ def write_reports(spark: SparkSession, base: str, out_dir: str, names: list[str]
     under ``out_dir/<name>``, partitioned by deal and period.  Returns the
     number of rows written per report.
     """
-    from loantape.sources import storage
-
-    reports = _tape_reports()
-    chosen = names or sorted(reports)
-    unknown = [n for n in chosen if n not in reports]
-    if unknown:
-        raise ValueError(f"not a tape report: {unknown}")
+    plans = reports.chosen(names)
     storage.checkpoint_root(spark)
     snapshot = jobs.tape(spark, base).checkpoint(eager=True)
     written = {}
-    for name in chosen:
+    for name, plan in plans.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        written[name] = _write_verified(spark, reports[name](snapshot), path, ["deal_id", "reporting_period"])
+        written[name] = sinks.write_verified(spark, plan(snapshot), path, ["deal_id", "reporting_period"])
     return written

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loantape import monthly
 from loantape.operators.curate import MappedField, curate, mapped_fields, rejected_values
 from loantape.operators.history import merge_versions
 from loantape.operators.upsert import latest_versions
@@ -346,6 +347,13 @@ def base_cube(spark, base):
     return cube.base_cube(tape(spark, base))
 
 
+def monthly_surveillance_run(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly cycle from nothing: XML parsed, tape merged, every report published; one row per pool."""
+    store = storage.new_work_dir(spark, "monthly-run")
+    monthly.run_cycle(spark, base, store)
+    return monthly.cycle_summary(spark, store)
+
+
 # --- raw filings: ingestion and profiles ------------------------------------------
 
 def mapped_source_fields(spark: SparkSession, base: str) -> list[str]:

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,3 +63,10 @@ def remove_own(spark: SparkSession, path: str) -> None:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of job ``name``."""
     return os.path.join(checkpoint_root(spark), "runs", name, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back, so that nothing before it runs again."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
