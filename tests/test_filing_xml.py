@@ -1,12 +1,14 @@
 """XML record scan and profiles against an independent ElementTree parse."""
 
+import hashlib
+import random
 import re
 import xml.etree.ElementTree as ET
 from collections import defaultdict
 
 from conftest import data_dir
 from loantape import jobs
-from loantape.plans import profile
+from loantape.plans import catalog, profile
 from loantape.sources import filing_xml, tables
 
 # Small documents made up for the test: a default-namespace one and a prefixed
@@ -208,3 +210,22 @@ def test_comments_cdata_empty_records_and_single_quotes(spark):
     assert counts == {"assetData": 1, "assets": 2, "assetNumber": 1, "vehicleModelName": 1}
     sampled = [(r.record_no, r.field, r.value) for r in profile.record_field_sampler(chunks).collect()]
     assert sorted(sampled) == [(1, "assetNumber", "7"), (1, "vehicleModelName", "a<b:c>")]
+
+
+def test_document_hash_runs_over_batches(spark):
+    """Long documents, dealt in any order and read five chunks at a time."""
+    texts = {1: [f"<a>{n} é</a>" for n in range(23)], 2: [""], 3: ["x" * 100_000] * 12, 9: ["one", "", "two"]}
+    rows = [(filing, seq, text) for filing, parts in texts.items() for seq, text in enumerate(parts)]
+    random.Random(3).shuffle(rows)
+    filings = spark.createDataFrame([(1, "a.xml"), (3, "c.xml")], "filing_id long, file_name string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        manifest = catalog.raw_document_manifest(spark.createDataFrame(rows, "filing_id long, seq long, chunk string"), filings)
+        found = {r.filing_id: r for r in manifest.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert set(found) == set(texts) and found[3].file_name == "c.xml" and found[2].file_name is None
+    for filing, parts in texts.items():
+        whole = "".join(parts).encode()
+        row = found[filing]
+        assert (row.byte_size, row.sha256, row.chunks) == (len(whole), hashlib.sha256(whole).hexdigest(), len(parts))
