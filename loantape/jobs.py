@@ -372,7 +372,9 @@ def ingest_filing_xml(spark, base):
 
 def first_records_sample(spark, base, n: int = 100):
     """The first n parsed records in document order, staging-shaped."""
-    return ingest_filing_xml(spark, base).orderBy("filing_id", "record_no").limit(n)
+    chunks = filing_xml.first_record_chunks(tables.filing_chunks(spark, base), n)
+    staging, _ = filing_xml.staging_records(chunks, tables.filings(spark, base), mapped_source_fields(spark, base))
+    return staging.orderBy("filing_id", "record_no").limit(n)
 
 
 def field_inventory(spark, base):

@@ -42,12 +42,13 @@ def run_xml_stream(
     stream = tables.stream_reader(spark, chunk_source, spark.read.parquet(chunk_source).schema, files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        staging, quarantine = filing_xml.staging_records(batch, filings, fields)
+        # Parsed once and stored: the merge and the quarantine both read it.
+        parsed = storage.stored(filing_xml.parse_records(batch, fields), "stream-records")
+        staging, quarantine = filing_xml.split_records(parsed, filings, fields)
         merge_partitions(spark, staging, staging_path, _dedupe_records, staging_columns(fields))
         # Quarantine partitions are whole documents, so overwriting them is idempotent.
-        bad = quarantine.checkpoint(eager=True)
-        if not bad.isEmpty():
-            sinks.write_partitioned(bad, quarantine_path, ["filing_id"])
+        if not quarantine.isEmpty():
+            sinks.write_partitioned(quarantine, quarantine_path, ["filing_id"])
 
     query = (
         stream.writeStream.foreachBatch(on_batch)

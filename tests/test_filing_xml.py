@@ -6,6 +6,8 @@ import re
 import xml.etree.ElementTree as ET
 from collections import defaultdict
 
+import pytest
+
 from conftest import data_dir
 from loantape import jobs
 from loantape.plans import catalog, profile
@@ -229,3 +231,58 @@ def test_document_hash_runs_over_batches(spark):
         whole = "".join(parts).encode()
         row = found[filing]
         assert (row.byte_size, row.sha256, row.chunks) == (len(whole), hashlib.sha256(whole).hexdigest(), len(parts))
+
+
+# Made-up document: names that differ only in case, nested elements, and markup that only looks like a record.
+CASE_DOCUMENT = [
+    (7, 0, "<!-- <assets><Rate>0</Rate></assets> --><r:root xmlns:r='u'>"),
+    (7, 1, "<r:assets><r:rate>1</r:rate><r:Rate>2</r:Rate><r:note>a <b>9</b> c</r:note><r:rate> </r:rate></r:assets>"),
+    (7, 2, "<assets><Rate>3 &amp; &#52;</Rate><note><![CDATA[<assets>]]></note></assets>"),
+    (7, 3, "<assets><rate>A & B</rate></assets>"),
+    (7, 4, "<assets><rate x=1>5</rate></assets>"),
+    (7, 5, "</r:root>"),
+]
+
+
+@pytest.fixture(scope="module")
+def case_chunks(spark):
+    return spark.createDataFrame(CASE_DOCUMENT, "filing_id long, seq long, chunk string").cache()
+
+
+def test_names_that_differ_in_case_are_two_fields(spark, case_chunks):
+    filings = spark.createDataFrame([], "filing_id long, deal_id string, reporting_period date")
+    for fields, expected in ((["rate"], [(1, None), (2, None)]), (["Rate", "note"], [(1, "2", "a"), (2, "3 & 4", "<assets>")])):
+        staging, quarantine = filing_xml.staging_records(case_chunks, filings, fields)
+        assert sorted((r.record_no, *r[4:]) for r in staging.collect()) == expected
+        assert sorted(r.seq for r in quarantine.collect()) == [3, 4]
+    staging, _ = filing_xml.staging_records(case_chunks, filings, ["rate", "Rate"])
+    assert sorted(tuple(r)[4:] for r in staging.collect() if r[1] == 1) == [(None, "2")]
+
+
+def test_profiles_keep_case_and_skip_hidden_markup(spark, case_chunks):
+    found = {r.source_field: tuple(r)[1:4] + tuple(r)[6:] for r in profile.field_inventory(case_chunks).collect()}
+    assert found == {
+        "rate": (2, 1, 1, "1", None, None), "Rate": (2, 2, 2, "2", "3 & 4", None), "note": (2, 2, 2, "a", "<assets>", None),
+    }
+    assert {r.source_field for r in profile.candidate_fields(profile.field_inventory(case_chunks)).collect()} == set()
+    head = profile.document_headers(case_chunks).first()
+    assert (head.root_name, head.root_prefix, head.namespaces, head.asset_records) == ("root", "r", {"r": "u"}, 4)
+    mapping = spark.createDataFrame([("Rate", "a", "decimal", "x"), ("RATE", "b", "decimal", "x")], "source_field string, curated_name string, data_type string, category string")
+    issues = profile.mapping_validation(mapping, profile.document_child_fields(case_chunks)).collect()
+    assert [tuple(r) for r in issues] == [("RATE", "not_in_documents")]
+    paths = {r.source_field: tuple(r)[1:] for r in profile.field_paths(case_chunks, spark.createDataFrame([("Rate",), ("b",), ("RATE",)], "source_field string")).collect()}
+    assert paths == {
+        "Rate": (True, "2", "assets", "root", "/root/assets/Rate"), "b": (True, "9", "note", "assets", "/root/assets/note/b"),
+        "RATE": (False, None, None, None, None),
+    }
+    counts = {r.element: (r.occurrences, r.top_parent) for r in profile.element_frequency(case_chunks).collect()}
+    assert counts == {"root": (1, None), "assets": (4, "root"), "rate": (4, "assets"), "Rate": (2, "assets"), "note": (2, "assets"), "b": (1, "note")}
+    sampled = [(r.record_no, r.position, r.field, r.value) for r in profile.record_field_sampler(case_chunks).collect()]
+    assert sorted(sampled) == [(1, 1, "rate", "1"), (1, 2, "Rate", "2"), (1, 3, "note", "a"), (2, 1, "Rate", "3 & 4"), (2, 2, "note", "<assets>")]
+
+
+def test_documents_without_records(spark):
+    chunks = spark.createDataFrame([(1, 0, "<r/>")], "filing_id long, seq long, chunk string")
+    assert profile.field_inventory(chunks).count() == 0 and profile.record_field_sampler(chunks).count() == 0
+    assert [r.element for r in profile.element_frequency(chunks).collect()] == ["r"]
+    assert profile.field_inventory(chunks.limit(0)).count() == 0 and profile.element_frequency(chunks.limit(0)).count() == 0
