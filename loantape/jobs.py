@@ -15,7 +15,7 @@ from loantape import monthly
 from loantape.operators.curate import MappedField, curate, mapped_fields, rejected_values
 from loantape.operators.history import merge_versions
 from loantape.operators.upsert import latest_versions
-from loantape.plans import banded, catalog, cube, distribution, pool, profile, quality, surveillance, vintage, waterfall
+from loantape.plans import banded, catalog, cube, distribution, loans, pool, profile, quality, surveillance, vintage, waterfall
 from loantape.sources import filing_xml, sinks, storage, tables
 from loantape.streaming import tape_stream, xml_stream
 
@@ -342,6 +342,16 @@ def credit_enhancement_waterfall(spark, base):
     return waterfall.credit_enhancement_waterfall(tape(spark, base), terms, notes, recoveries)
 
 
+def loan_performance_history(spark, base):
+    """Every loan's payment history as text, its worst delinquency, charge-offs and outcome — from the tape."""
+    return loans.loan_performance_history(tape(spark, base))
+
+
+def static_pool_net_loss(spark, base):
+    """Charge-offs less recoveries to date per first-payment quarter, in percent of the original amount — from the tape and recoveries."""
+    return loans.static_pool_net_loss(tape(spark, base), tables.read_table(spark, base, "recoveries"))
+
+
 def base_cube(spark, base):
     """Additive cube by deal, period, bands, bucket and vintage — from the tape."""
     return cube.base_cube(tape(spark, base))
@@ -443,6 +453,11 @@ def filing_document_urls(spark, base):
     return catalog.filing_document_urls(tables.filings(spark, base))
 
 
+def filing_coverage(spark, base):
+    """Per deal and month: filings arrived, days until filed, amendments, and whether their records are loaded — from the filing index."""
+    return catalog.filing_coverage(tables.filings(spark, base), tables.loan_records(spark, base), tables.filing_chunks(spark, base))
+
+
 def deal_directory(spark, base):
     """One row per deal: sponsor and depositor flattened, asset-data file, document count — from the deal dimension."""
     return catalog.deal_directory(tables.deals(spark, base))

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["loan_records", "filing_chunks", "filings", "deals", "field_mapping"]
+TABLES = ["loan_records", "filing_chunks", "filings", "deals", "field_mapping", "recoveries"]
 
 
 def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
