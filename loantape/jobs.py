@@ -15,7 +15,7 @@ from loantape import monthly
 from loantape.operators.curate import MappedField, curate, mapped_fields, rejected_values
 from loantape.operators.history import merge_versions
 from loantape.operators.upsert import latest_versions
-from loantape.plans import banded, catalog, cube, distribution, loans, pool, profile, quality, surveillance, vintage, waterfall
+from loantape.plans import banded, catalog, cube, distribution, drift, forecast, loans, pool, profile, quality, surveillance, vintage, waterfall
 from loantape.sources import filing_xml, sinks, storage, tables
 from loantape.streaming import tape_stream, xml_stream
 
@@ -352,6 +352,31 @@ def static_pool_net_loss(spark, base):
     return loans.static_pool_net_loss(tape(spark, base), tables.read_table(spark, base, "recoveries"))
 
 
+def loan_continuity_exceptions(spark, base):
+    """Loans whose balance or terms don't carry over from the month before, that vanish, or that return — from the tape."""
+    return loans.loan_continuity_exceptions(tape(spark, base))
+
+
+def recovery_curve(spark, base):
+    """Share of charged-off principal recovered by months since the charge-off — from the tape and recoveries."""
+    return loans.recovery_curve(tape(spark, base), tables.read_table(spark, base, "recoveries"))
+
+
+def field_drift_report(spark, base):
+    """Share of NULLs and distance of each field's values from those of the month before — from the tape."""
+    return drift.field_drift_report(tape(spark, base))
+
+
+def pool_cashflow_forecast(spark, base):
+    """Monthly interest, principal, losses and balance of the open loans until the last one ends — from the tape."""
+    return forecast.pool_cashflow_forecast(tape(spark, base))
+
+
+def pool_stratification(spark, base):
+    """Loans and balance by original term, model year and whole percent of interest — from the tape."""
+    return banded.pool_stratification(tape(spark, base))
+
+
 def base_cube(spark, base):
     """Additive cube by deal, period, bands, bucket and vintage — from the tape."""
     return cube.base_cube(tape(spark, base))

@@ -267,3 +267,21 @@ def vehicle_model_concentration(tape: DataFrame, k: int = 10) -> DataFrame:
     return top_k(agg, k, [F.col("balance").desc_nulls_last(), F.col("vehicle_model").asc_nulls_last()])
 
 
+
+
+def pool_stratification(tape: DataFrame) -> DataFrame:
+    """Loans and balance of each pool by original term, model year and whole percent of interest, with their shares.
+
+    A loan counts once in every dimension; loans without the value form a stratum of their own.
+    """
+    strata = {
+        "original_term": F.col("original_loan_term"),
+        "model_year": F.col("vehicle_model_year"),
+        "apr_band": F.floor(F.col("original_interest_rate_pct") * 100).cast("int"),
+    }
+    member = F.array(*[F.struct(F.lit(name).alias("dimension"), value.alias("stratum")) for name, value in strata.items()])
+    rows = tape.select(*POOL, "current_balance", F.inline(member)).groupBy(*POOL, "dimension", "stratum").agg(
+        F.count("*").alias("loan_count"), F.sum("current_balance").alias("current_balance")
+    )
+    whole = [*POOL, "dimension"]
+    return with_share(with_share(rows, "loan_count", "loan_share_pct", whole), "current_balance", "balance_share_pct", whole)

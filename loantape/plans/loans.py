@@ -8,10 +8,11 @@ rows of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loantape.functions.measures import pct
+from loantape.functions.measures import months_between_boundaries, pct
+from loantape.plans.surveillance import next_month_end, previous_month_end
 from loantape.sources import storage
 
 LOAN = ["deal_id", "asset_id"]
@@ -107,3 +108,71 @@ def static_pool_net_loss(tape: DataFrame, recoveries: DataFrame) -> DataFrame:
     rows = months.withColumns({"cumulative_charged_off": to_date("charged_off"), "cumulative_recovered": to_date("recovered")})
     net = F.col("cumulative_charged_off") - F.col("cumulative_recovered")
     return rows.drop("moves").withColumn("net_loss_pct", pct(net, F.col("original_amount")))
+
+
+def loan_continuity_exceptions(tape: DataFrame) -> DataFrame:
+    """Loans whose balance or terms don't carry over from the month before, that vanish, or that return.
+
+    One pass: each row is compared with its loan's rows before and after it.  Only months that
+    follow another month of the deal are checked.
+    """
+    period, balance, opening = F.col("reporting_period"), F.col("current_balance"), F.col("beginning_loan_balance")
+    terms = ["original_loan_amount", "original_loan_term", "original_interest_rate_pct"]
+    by_loan = Window.partitionBy(*LOAN).orderBy(period)
+    rows = tape.where("asset_id is not null").select(
+        *LOAN, period, balance, opening, *terms,
+        F.lag(F.struct(period, balance, *terms)).over(by_loan).alias("before"),
+        F.lead(period).over(by_loan).alias("next_reported"),
+    ).join(deal_calendars(tape), "deal_id")
+    last_month, next_month = previous_month_end(period), next_month_end(period)
+    continued = F.col("before.reporting_period") == last_month
+    changed = [F.coalesce(F.col(term) != F.col(f"before.{term}"), F.lit(False)) for term in terms]
+
+    def found(when: F.Column, name: str, month: F.Column, previous: F.Column, beginning: F.Column) -> F.Column:
+        return F.when(when, F.struct(
+            month.alias("reporting_period"), F.lit(name).alias("exception"),
+            previous.cast("decimal(18,2)").alias("previous_balance"), beginning.cast("decimal(18,2)").alias("beginning_balance"),
+        ))
+
+    reported = lambda month: F.array_contains("periods", month)
+    exceptions = F.array_compact(F.array(
+        found(continued & (opening != F.col("before.current_balance")), "balance_break", period, F.col("before.current_balance"), opening),
+        found(continued & (changed[0] | changed[1] | changed[2]), "terms_changed", period, F.col("before.current_balance"), opening),
+        found((F.col("before.reporting_period") < last_month) & reported(last_month), "returned", period, F.lit(None), opening),
+        found(
+            (balance > 0) & reported(next_month) & ~F.col("next_reported").eqNullSafe(next_month), "vanished", next_month, balance, F.lit(None)
+        ),
+    ))
+    return rows.select(*LOAN, F.inline(exceptions)).select(
+        "deal_id", "reporting_period", "asset_id", "exception", "previous_balance", "beginning_balance"
+    )
+
+
+def recovery_curve(tape: DataFrame, recoveries: DataFrame) -> DataFrame:
+    """Share of charged-off principal recovered by months since the charge-off, per deal.
+
+    A month counts only loans charged off that long ago.  Recoveries find their loan by its
+    number, or by the number without leading zeros where the deal has one such loan.  Loans
+    charged off in the same month are summed before anything is spread over months.
+    """
+    unpadded = lambda number: F.regexp_replace(number, "^0+", "")
+    lost = F.col("charged_off_principal") > 0
+    alike = Window.partitionBy("deal_id", "unpadded")
+    loans = tape.where(lost & F.col("asset_id").isNotNull()).groupBy(*LOAN).agg(
+        F.min("reporting_period").alias("charged_off_in"), F.sum("charged_off_principal").alias("loss")
+    ).withColumn("unpadded", unpadded("asset_id")).withColumn("alike", F.count("*").over(alike))
+    latest = tape.groupBy("deal_id").agg(F.max("reporting_period").alias("latest"))
+    loans = storage.stored(loans.join(latest, "deal_id").withColumn("age", months_between_boundaries("charged_off_in", "latest")), "charged-off-loans")
+    repaid = recoveries.withColumn("unpadded", unpadded("asset_number")).join(loans, ["deal_id", "unpadded"]).where(
+        (F.col("asset_id") == F.col("asset_number")) | (F.col("alike") == 1)
+    )
+    after = F.greatest(months_between_boundaries("charged_off_in", "reporting_period"), F.lit(0))
+    cohorts = loans.groupBy("deal_id", "age").agg(F.count("*").alias("loans"), F.sum("loss").alias("charged_off")).withColumn("start", F.lit(0))
+    returns = repaid.groupBy("deal_id", "age", after.alias("start")).agg(F.sum("recovered_amount").alias("recovered")).where("start <= age")
+    months = F.explode(F.sequence("start", "age")).alias("months_since_charge_off")
+    spread = cohorts.unionByName(returns, allowMissingColumns=True).select("deal_id", months, "loans", "charged_off", "recovered")
+    curve = spread.groupBy("deal_id", "months_since_charge_off").agg(
+        F.sum("loans").alias("loans"), F.sum("charged_off").cast(AMOUNT).alias("charged_off"),
+        F.coalesce(F.sum("recovered"), F.lit(0)).cast(AMOUNT).alias("recovered"),
+    )
+    return curve.withColumn("recovery_pct", pct("recovered", "charged_off"))
