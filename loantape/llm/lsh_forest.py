@@ -8,12 +8,16 @@ with the longest common prefix.
 Candidates whose signatures agree well enough are confirmed on their full shingle sets.  A first
 pass cuts the sorted orders into ranges of rows and links every document to one close
 neighbour in its range.  After it, everything in a region that is still in different
-components is compared.  Regions of more than ``BLOCK`` documents are dealt into blocks for
-that, and blocks are compared with each other, so a region that holds a third of all rows
-spreads over many tasks and no pair depends on where the rows were cut.  In such regions a pass
-in between links each document outside the largest component to the most linked and to the most
-alike document that is close, which leaves few pairs to the last pass.  A pair at
-the threshold shares a region in at least one tree with a probability of 0.99997.
+components is compared.  Regions are dealt into blocks for that, and blocks are compared with
+each other, so a region that holds a third of all rows spreads over many tasks and no pair
+depends on where the rows were cut.  In regions of more than ``BLOCK`` documents a pass in between
+links each document outside the largest component to the most linked and to the most alike
+document that is close.
+
+The last pass leaves no pair out and still returns few rows: signatures first tell which
+documents have a close one in another component, then these are compared on their full sets
+inside the tasks, which return only links that join two components not joined there before.
+A pair at the threshold shares a region in at least one tree with a probability of 0.99997.
 
 Defined cases: documents without words (NULL, empty or white space) have no shingles and are
 linked with nothing; fewer words than a shingle make one shingle of all of them; equal
@@ -36,7 +40,8 @@ from loantape.llm.tables import kept, text_of, with_row_keys
 TREES, TREE_DEPTH, BASE_DEPTH = 20, 12, 4
 HASHES = TREES * TREE_DEPTH
 SURE = 0.93  # signatures this alike belong to linked documents
-BLOCK = 1_000  # documents of a long region that are compared with as many others at once
+BLOCK = 1_000  # documents of a region that are compared with as many others at once
+BLOCK_SHINGLES = 500_000  # and no more shingles than these, where full sets are compared
 REMEMBERED_WORDS = 1_000_000
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(1, 2**63, HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -100,103 +105,162 @@ def _signatures(words: int):
     return run
 
 
-def _close_pairs(least_alike: float, all_pairs: bool):
-    """Rows sorted by (region, deeper, doc_id) -> pairs alike enough, from different components.
+def _close_neighbours(least_alike: float):
+    """Rows sorted by (region, deeper, doc_id) -> one close pair for each document that has any.
 
-    With ``all_pairs`` false each document gets one link: to its smallest surely linked
-    neighbour, else to the one most alike.
+    The other document is its smallest surely linked neighbour, else the one most alike.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            region, ids, names = (batch.column(n).to_numpy() for n in ("region", "doc_id", "component"))
+            region, ids = (batch.column(n).to_numpy() for n in ("region", "doc_id"))
             marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint8).reshape(-1, HASHES)
             partner = ids.copy()
             rank = np.zeros(len(ids))
-            pairs = [np.empty((2, 0), np.int64)]
             lag, left = 1, np.arange(len(ids) - 1)
             while len(left := left[left + lag < len(ids)]) and len(left := left[region[left] == region[left + lag]]):
-                a = left[names[left] != names[left + lag]]
-                alike = np.concatenate([(marks[some] == marks[some + lag]).mean(axis=1) for some in np.array_split(a, len(a) // 20_000 + 1)])
-                a, alike = a[alike >= least_alike], alike[alike >= least_alike]
-                if all_pairs:
-                    pairs.append(np.stack([ids[a], ids[a + lag]]))
-                else:
-                    sure = np.where(alike >= SURE, 1.0, alike)
-                    for here, there in ((a, a + lag), (a + lag, a)):
-                        better = (sure > rank[here]) | ((sure == rank[here]) & (ids[there] < partner[here]))
-                        rank[here[better]], partner[here[better]] = sure[better], ids[there[better]]
+                alike = np.concatenate([(marks[some] == marks[some + lag]).mean(axis=1) for some in np.array_split(left, len(left) // 20_000 + 1)])
+                a, alike = left[alike >= least_alike], alike[alike >= least_alike]
+                sure = np.where(alike >= SURE, 1.0, alike)
+                for here, there in ((a, a + lag), (a + lag, a)):
+                    better = (sure > rank[here]) | ((sure == rank[here]) & (ids[there] < partner[here]))
+                    rank[here[better]], partner[here[better]] = sure[better], ids[there[better]]
                 lag += 1
-            if not all_pairs:
-                linked = partner != ids
-                pairs.append(np.stack([ids[linked], partner[linked]]))
-            found = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1)
+            linked = partner != ids
+            found = np.unique(np.sort(np.stack([ids[linked], partner[linked]]), axis=0), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
 
     return run
 
 
-def _whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, sorted by region, in batches that end where a region ends."""
-    rest = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        if rest is not None:
-            batch = pa.concat_batches([rest, batch])
-        region = batch.column("region").to_numpy()
-        last = int(np.searchsorted(region, region[-1]))
-        if last:
-            yield batch.slice(0, last)
-        rest = batch.slice(last)
-    if rest is not None:
-        yield rest
-
-
-def _blocks(rows: DataFrame, size: str, name: str) -> DataFrame:
-    """(region, ``name``_block, ``name``): each region's rows, ``size`` of them, as blocks of about BLOCK."""
+def _blocks(rows: DataFrame, size: str, name: str, columns: list[str]) -> DataFrame:
+    """(region, ``name``_block, ``name``): each region's rows, ``size`` being their weight, as blocks of about BLOCK."""
     block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / BLOCK)).alias(name + "_block")
-    listed = F.collect_list(F.struct("doc_id", "component", "links", "marks"))
-    columns = F.struct(*[listed[c].alias(c) for c in ("doc_id", "component", "links", "marks")])
-    return rows.groupBy("region", block).agg(columns.alias(name))
+    listed = F.collect_list(F.struct(*columns))
+    return rows.groupBy("region", block).agg(F.struct(*[listed[c].alias(c) for c in columns]).alias(name))
 
 
-def _block_pairs(least_alike: float, all_pairs: bool):
-    """Two blocks of one region -> pairs (a, b) alike enough, from different components.
+def compared_blocks(rows: DataFrame, columns: list[str], compare, schema: str) -> DataFrame:
+    """Compare the documents of each region that are outside its largest component with everyone in it.
 
-    With ``all_pairs`` false, each document ``a`` gets two links: to the document with the most
-    links so far and to the one most alike.
+    ``rows`` has region, doc_id, component, weight and ``columns``.  ``compare`` maps batches of
+    (region, strangers, everyone), one pair of blocks a row, to rows of ``schema``.
     """
+    columns = ["doc_id", "component", *columns]
+    split = (
+        rows.groupBy("region", "component").agg(F.sum("weight").alias("n"))
+        .groupBy("region").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("n"), F.sum("n").alias("whole"), F.count("*").alias("parts"))
+        .where("parts > 1").select("region", (F.col("whole") - F.col("n")).alias("outside"), "whole", "largest")
+    )
+    rows = rows.join(split, "region")
+    numbers = lambda size: F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / BLOCK) - 1))
+    pairs = (
+        split.withColumn("strangers_block", numbers("outside")).withColumn("everyone_block", numbers("whole"))
+        .select("region", "strangers_block", "everyone_block")
+        .join(_blocks(rows.where("component <> largest"), "outside", "strangers", columns), ["region", "strangers_block"])
+        .join(_blocks(rows, "whole", "everyone", columns), ["region", "everyone_block"])
+    )
+    # Few bytes make much work here, so the number of tasks is fixed.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = pairs.repartition(tasks, "region", "strangers_block", "everyone_block")
+    return dealt.select("region", "strangers", "everyone").mapInArrow(compare, schema)
+
+
+def _numbers(block: pa.StructScalar, *names: str) -> list[np.ndarray]:
+    return [block[name].values.to_numpy() for name in names]
 
-    def columns(block: pa.StructScalar) -> tuple[np.ndarray, ...]:
-        ids, names, links = (block[c].values.to_numpy() for c in ("doc_id", "component", "links"))
-        return ids, names, links, np.frombuffer(b"".join(block["marks"].values.to_pylist()), np.uint8).reshape(-1, HASHES)
+
+def _marks(block: pa.StructScalar) -> np.ndarray:
+    return np.frombuffer(b"".join(block["marks"].values.to_pylist()), np.uint8).reshape(-1, HASHES)
+
+
+def _closest(least_alike: float):
+    """For each stranger, the close documents of other components with the most links so far and most alike."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for strangers, everyone in zip(batch.column(0), batch.column(1)):
-                ids, names, _, marks = columns(strangers)
-                others, other_names, links, other_marks = columns(everyone)
-                found_in, found, likeness = [], [np.empty(0, np.int64)], [np.empty(0)]
-                for name, mark in zip(names, marks):
+            for strangers, everyone in zip(batch.column(1), batch.column(2)):
+                ids, names = _numbers(strangers, "doc_id", "component")
+                others, other_names, links = _numbers(everyone, "doc_id", "component", "links")
+                other_marks = _marks(everyone)
+                found = []
+                for doc_id, name, mark in zip(ids, names, _marks(strangers)):
                     near = np.flatnonzero(other_names != name)
                     alike = (other_marks[near] == mark).mean(axis=1)
                     near, alike = near[alike >= least_alike], alike[alike >= least_alike]
-                    if not all_pairs and len(near):
-                        best = [np.lexsort((others[near], -alike, -links[near]))[0], np.lexsort((others[near], -alike))[0]]
-                        near, alike = near[best], alike[best]
-                    found_in.append(len(near))
-                    found.append(near)
-                    likeness.append(alike)
-                at = np.concatenate(found)
+                    if len(near):
+                        for best in (np.lexsort((others[near], -alike, -links[near]))[0], np.lexsort((others[near], -alike))[0]):
+                            found.append((doc_id, others[near[best]], links[near[best]], alike[best]))
+                a, b, degree, alike = zip(*found) if found else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids, found_in)), pa.array(others[at]), pa.array(links[at]), pa.array(np.concatenate(likeness))],
+                    [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(degree, pa.int64()), pa.array(alike, pa.float64())],
                     names=["a", "b", "links", "alike"],
                 )
 
     return run
 
 
+def _close_to_strangers(least_alike: float):
+    """(region, doc_id) of the documents, strangers or not, that have a close one in another component."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for region, strangers, everyone in zip(batch.column(0), batch.column(1), batch.column(2)):
+                ids, names = _numbers(strangers, "doc_id", "component")
+                others, other_names = _numbers(everyone, "doc_id", "component")
+                other_marks, touched, touching = _marks(everyone), np.zeros(len(others), bool), np.zeros(len(ids), bool)
+                for at, (name, mark) in enumerate(zip(names, _marks(strangers))):
+                    near = np.flatnonzero(other_names != name)
+                    near = near[(other_marks[near] == mark).mean(axis=1) >= least_alike]
+                    touched[near] = True
+                    touching[at] = len(near) > 0
+                found = np.union1d(ids[touching], others[touched])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), region.as_py())), pa.array(found)], names=["region", "doc_id"])
+
+    return run
+
+
+def _joining_links(similarity: float):
+    """Links between shingle sets that are alike enough, but only those that join components not joined here before."""
+    percent = round(similarity * 100)
+
+    def sets(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+        listed = block["shingles"].values
+        return listed.flatten().to_numpy(), listed.value_lengths().to_numpy().astype(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for strangers, everyone in zip(batch.column(1), batch.column(2)):
+                ids, names = _numbers(strangers, "doc_id", "component")
+                others, other_names = _numbers(everyone, "doc_id", "component")
+                (own, own_sizes), (values, sizes) = sets(strangers), sets(everyone)
+                known, numbers = np.unique(values, return_inverse=True)
+                starts = np.cumsum(sizes) - sizes
+                joined: dict[int, int] = {}
+
+                def group(name: int) -> int:
+                    while name in joined:
+                        name = joined[name]
+                    return name
+
+                found = []
+                for doc_id, name, shingle_set in zip(ids, names, np.split(own, np.cumsum(own_sizes)[:-1])):
+                    place = np.minimum(np.searchsorted(known, shingle_set), len(known) - 1)
+                    held = np.zeros(len(known), bool)
+                    held[place[known[place] == shingle_set]] = True
+                    both = np.add.reduceat(held[numbers], starts, dtype=np.int64)
+                    linked = both * 100 >= (len(shingle_set) + sizes - both) * percent
+                    for other in np.flatnonzero(linked & (other_names != name)):
+                        here, there = group(int(name)), group(int(other_names[other]))
+                        if here != there:
+                            joined[max(here, there)] = min(here, there)
+                            found.append((doc_id, others[other]))
+                a, b = zip(*found) if found else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return run
+
+
 def _shingle_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -237,79 +301,56 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     # 3.5 standard deviations below the threshold: signatures of linked documents agree at least this much.
     least_alike = similarity - 3.5 * (similarity * (1 - similarity) / HASHES) ** 0.5
 
-    ordered = members.withColumn("component", F.col("doc_id")).repartitionByRange("region", "deeper", "doc_id")
-    first_pairs = kept(
-        ordered.sortWithinPartitions("region", "deeper", "doc_id").drop("members")
-        .mapInArrow(_close_pairs(least_alike, False), "a long, b long").distinct(),
-        "close-pairs",
-    )
-
-    def in_short_regions(named: DataFrame) -> DataFrame:
-        whole = named.where(F.col("members") <= BLOCK).select("region", "doc_id", "marks", "component")
-        compare = _close_pairs(least_alike, True)
-        return (
-            whole.repartition("region").sortWithinPartitions("region", "doc_id")
-            .mapInArrow(lambda batches: compare(_whole_regions(batches)), "a long, b long")
-        )
-
-    def in_long_regions(named: DataFrame, links: DataFrame, all_pairs: bool) -> DataFrame:
-        """Close pairs of different components; at least one of the two is outside its region's largest."""
-        rows = named.where(F.col("members") > BLOCK)
-        split = (
-            rows.groupBy("region", "members", "component").agg(F.count("*").alias("n"))
-            .groupBy("region", "members").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("n"))
-            .where("n < members").select("region", (F.col("members") - F.col("n")).alias("outside"), "members", "largest")
-        )
-        degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
-        rows = rows.join(split.select("region", "outside", "largest"), "region").join(degrees, "doc_id", "left").fillna(0, ["links"])
-        numbers = lambda size: F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / BLOCK) - 1))
-        pairs = (
-            split.withColumn("strangers_block", numbers("outside")).withColumn("everyone_block", numbers("members"))
-            .select("region", "strangers_block", "everyone_block")
-            .join(_blocks(rows.where("component <> largest"), "outside", "strangers"), ["region", "strangers_block"])
-            .join(_blocks(rows, "members", "everyone"), ["region", "everyone_block"])
-        )
-        # Few bytes make much work here, so the number of tasks is fixed.
-        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        found = pairs.repartition(tasks, "region", "strangers_block", "everyone_block").select("strangers", "everyone").mapInArrow(
-            _block_pairs(least_alike, all_pairs), "a long, b long, links long, alike double"
-        )
-        if not all_pairs:
-            best = lambda *order: F.max_by("b", F.struct(*order, -F.col("b")))
-            found = found.groupBy("a").agg(F.array(best("links", "alike"), best("alike")).alias("b")).select("a", F.explode("b").alias("b"))
-        return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ordered = members.repartitionByRange("region", "deeper", "doc_id").sortWithinPartitions("region", "deeper", "doc_id")
+    first_pairs = kept(ordered.drop("members").mapInArrow(_close_neighbours(least_alike), "a long, b long").distinct(), "close-pairs")
 
     full = None
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs whose shingle sets are alike enough; sets not needed before are made now."""
+    def shingle_sets_of(involved: DataFrame) -> DataFrame:
+        """The full sets of at least these documents; those not needed before are made now."""
         nonlocal full
-        involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         if full is not None:
             involved = involved.join(full.select("doc_id"), "doc_id", "left_anti")
         made = kept(
-            texts.join(involved.hint("merge"), "doc_id").mapInArrow(_shingle_sets(words), "doc_id long, shingles array<long>"),
+            texts.join(involved.distinct().hint("merge"), "doc_id").mapInArrow(_shingle_sets(words), "doc_id long, shingles array<long>"),
             "shingle-sets",
         )
         full = made if full is None else full.union(made)
-        one = full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-        other = full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+        return full
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The pairs whose shingle sets are alike enough."""
+        sets = shingle_sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+        one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
+        other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
         both = F.size(F.array_intersect("x", "y"))
         union = F.size("x") + F.size("y") - both
         return pairs.join(one, "a").join(other, "b").where(both * 100 >= union * round(similarity * 100)).select("a", "b")
 
     def with_components(links: DataFrame) -> DataFrame:
         names = components(links).withColumnRenamed("node", "doc_id")
-        return members.join(names, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        rows = members.join(names, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        return rows.select("region", "members", "doc_id", "component", "marks", F.lit(1).alias("weight"))
 
     links = kept(confirmed(first_pairs), "links")
     named = with_components(links)
-    close = in_short_regions(named)
     if not members.where(F.col("members") > BLOCK).isEmpty():
-        links = kept(links.union(confirmed(kept(in_long_regions(named, links, False).distinct(), "close-pairs"))), "links")
+        degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
+        rows = named.where(F.col("members") > BLOCK).join(degrees, "doc_id", "left").fillna(0, ["links"])
+        found = compared_blocks(rows, ["links", "marks"], _closest(least_alike), "a long, b long, links long, alike double")
+        best = lambda *order: F.max_by("b", F.struct(*order, -F.col("b")))
+        found = found.groupBy("a").agg(F.array(best("links", "alike"), best("alike")).alias("b")).select("a", F.explode("b").alias("b"))
+        pairs = kept(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "close-pairs")
+        links = kept(links.union(confirmed(pairs)), "links")
         named = with_components(links)
-        close = in_short_regions(named).union(in_long_regions(named, links, True))
-    rest = confirmed(kept(close.distinct(), "close-pairs"))
+    named = kept(named, "forest-components")
+    close = kept(
+        compared_blocks(named, ["marks"], _close_to_strangers(least_alike), "region long, doc_id long").distinct(), "close-documents"
+    )
+    sets_there = shingle_sets_of(close.select("doc_id"))
+    weight = F.greatest(F.lit(1), F.size("shingles") * BLOCK / BLOCK_SHINGLES)
+    rows = close.join(named.select("region", "doc_id", "component"), ["region", "doc_id"]).join(sets_there, "doc_id").withColumn("weight", weight)
+    rest = compared_blocks(rows, ["shingles"], _joining_links(similarity), "a long, b long")
     joined = components(links.union(rest))
     groups = sets.join(joined, F.col("first_id") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "first_id").alias("component_id")
