@@ -7,7 +7,7 @@ with the longest common prefix.
 
 Candidates whose signatures agree well enough are confirmed on their full shingle sets.  A first
 pass cuts the sorted orders into ranges of rows and links every document to one close
-neighbour in its range.  After it, everything in a region that is still in different
+neighbour in its ranges.  After it, everything in a region that is still in different
 components is compared.  Regions are dealt into blocks for that, and blocks are compared with
 each other, so a region that holds a third of all rows spreads over many tasks and no pair
 depends on where the rows were cut.  In regions of more than ``BLOCK`` documents a pass in between
@@ -106,9 +106,9 @@ def _signatures(words: int):
 
 
 def _close_neighbours(least_alike: float):
-    """Rows sorted by (region, deeper, doc_id) -> one close pair for each document that has any.
+    """Rows sorted by (region, deeper, doc_id) -> for each document that has a close one: a, b and how alike they are.
 
-    The other document is its smallest surely linked neighbour, else the one most alike.
+    The other document is its smallest surely linked neighbour (alike 1), else the one most alike.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +127,7 @@ def _close_neighbours(least_alike: float):
                     rank[here[better]], partner[here[better]] = sure[better], ids[there[better]]
                 lag += 1
             linked = partner != ids
-            found = np.unique(np.sort(np.stack([ids[linked], partner[linked]]), axis=0), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(partner[linked]), pa.array(rank[linked])], names=["a", "b", "alike"])
 
     return run
 
@@ -302,7 +301,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     least_alike = similarity - 3.5 * (similarity * (1 - similarity) / HASHES) ** 0.5
 
     ordered = members.repartitionByRange("region", "deeper", "doc_id").sortWithinPartitions("region", "deeper", "doc_id")
-    first_pairs = kept(ordered.drop("members").mapInArrow(_close_neighbours(least_alike), "a long, b long").distinct(), "close-pairs")
+    neighbours = ordered.drop("members").mapInArrow(_close_neighbours(least_alike), "a long, b long, alike double")
+    # One link per document over all trees is enough here: what it leaves apart is compared below.
+    nearest = neighbours.groupBy("a").agg(F.max_by("b", F.struct("alike", -F.col("b"))).alias("b"))
+    first_pairs = kept(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "close-pairs")
 
     full = None
 
