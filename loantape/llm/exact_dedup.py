@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loantape.llm.tables import kept, text_of, with_row_keys
+from loantape.llm.tables import kept, text_of, whole_rows, with_row_keys
 
 DIGESTS_PER_FILTER = 20_000
 _HEADER = struct.Struct("<QQQ")
@@ -179,6 +179,6 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """One row of each text stays, the one with the largest doc_id; columns unchanged."""
-    rows = with_row_keys(docs, "exact-dedup-rows")
-    dropped = _row_groups(rows).where("doc_id <> keep_id").select("doc_id.row_key")
-    return rows.join(dropped, "row_key", "left_anti").select(*docs.columns)
+    rows = whole_rows(docs, "exact-dedup-rows")
+    dropped = _row_groups(rows.select("row_key", "row.doc_id", "row.text")).where("doc_id <> keep_id").select("doc_id.row_key")
+    return rows.join(dropped, "row_key", "left_anti").select("row.*")

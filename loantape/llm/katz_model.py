@@ -33,7 +33,7 @@ from loantape.llm.tables import kept, text_of
 RARE = 5  # Good-Turing discounts apply up to this count; only words above it travel to the tasks
 FREQUENT_WORDS = 50_000
 FREQUENT_PAIRS = 500_000
-END = b"\x00"
+END = b" end"  # no word holds a space
 REST, BEGIN = 0, 1  # where arrays hold the values of a word never seen; what stands before a text
 _SHIFT = 20
 

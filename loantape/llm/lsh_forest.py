@@ -35,14 +35,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape.llm.components import components
-from loantape.llm.tables import kept, text_of, with_row_keys
+from loantape.llm.tables import kept, text_of, whole_rows
 
 TREES, TREE_DEPTH, BASE_DEPTH = 20, 12, 4
 HASHES = TREES * TREE_DEPTH
 SURE = 0.93  # signatures this alike belong to linked documents
 BLOCK = 1_000  # documents of a region that are compared with as many others at once
 BLOCK_SHINGLES = 500_000  # and no more shingles than these, where full sets are compared
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
+TEXTS_AT_ONCE = 500
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(1, 2**63, HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _draw.integers(0, 2**63, HASHES).astype(np.uint64)
@@ -84,7 +85,7 @@ def signature(shingle_set: np.ndarray) -> np.ndarray:
 def _signatures(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             sets = [shingles(hashes, text, words) for text in batch.column(1).to_pylist()]
             lows = np.array([signature(s) for s in sets], np.uint64).reshape(len(sets), TREES, TREE_DEPTH)
             region = np.arange(TREES, dtype=np.uint64)[None, :]
@@ -264,8 +265,8 @@ def _shingle_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
                 sets = [shingles(hashes, text, words).view(np.int64) for text in some.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
@@ -362,9 +363,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
 def without_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row of each component, the one with the smallest doc_id (none comes last); columns unchanged."""
-    rows = with_row_keys(docs, "near-copies-rows")
-    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), words, similarity)
-    named = rows.select("row_key", "doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+    rows = whole_rows(docs, "near-copies-rows")
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "row.text"), words, similarity)
+    named = rows.select("row_key", "row.doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
     stays = named.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return rows.join(stays, "row_key", "left_semi").select(*docs.columns)
+    return rows.join(stays, "row_key", "left_semi").select("row.*")

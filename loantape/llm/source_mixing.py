@@ -9,18 +9,18 @@ The source table is small (one row per source); documents are only aggregated an
 compared with their source's cut, so a source holding most rows needs no task of its own.
 
 Defined cases: NULL text has size 0 and is taken 0 times beyond whole repetitions; a NULL
-source is a source of its own, last in order; an empty table gives an empty mix; rows
-that repeat a doc_id are drawn together.
+source is a source of its own, last in order; an empty table gives an empty mix; in a plan,
+rows that repeat a doc_id are drawn together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loantape.llm.tables import kept, text_of, word_count
+from loantape.llm.tables import kept, text_of, whole_rows, word_count
 
 DRAW_BUCKET_BITS = 12  # a source's fractional repetition is located by this many leading bits first
 
@@ -61,19 +61,20 @@ def mixing_plan(
     max_repeats: float = 2.0,
     weights: Sequence[float] = (3, 1, 2),
     seed: int = 17,
+    drawn_by: Column | None = None,
 ) -> DataFrame:
     """How much of each document the mix takes.
 
     Returns doc_id, source, size, source_size, target, repeats (whole copies) and part (words of
     one further, partial copy).  Summed over a source, repeats * size + part is its target,
-    rounded.
+    rounded.  Documents are drawn by a hash of ``drawn_by``, the doc_id if not given.
     """
     drawn = kept(
         docs.select(
             "doc_id",
             F.col("source").cast("string").alias("source"),
             word_count(text_of()).alias("size"),
-            F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1).alias("draw"),
+            F.shiftrightunsigned(F.xxhash64(F.col("doc_id") if drawn_by is None else drawn_by, F.lit(seed)), 1).alias("draw"),
         ),
         "source-mixing",
     )
@@ -116,15 +117,14 @@ def mixing_plan(
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as planned, columns unchanged.
 
-    Documents stay whole: a partial copy becomes a whole one from half its words on.
+    Documents stay whole: a partial copy becomes a whole one from half its words on.  Every row
+    counts by itself, also where doc_ids are missing or repeated.
     """
-    plan = mixing_plan(docs, **options).select(
-        F.col("doc_id").alias("planned_id"),
-        (F.col("repeats") + F.when(F.col("part") * 2 >= F.greatest("size", F.lit(1)), 1).otherwise(0)).alias("copies"),
-    ).where("copies > 0").groupBy("planned_id").agg(F.max("copies").alias("copies"))
-    whole = docs.select(F.struct(*docs.columns).alias("document"))
-    return (
-        whole.join(plan, F.col("document.doc_id").eqNullSafe(F.col("planned_id")))
-        .select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-        .select("document.*")
-    )
+    rows = whole_rows(docs, "source-mixing-rows")
+    keyed = rows.select(F.struct("row.doc_id", "row_key").alias("doc_id"), "row.source", "row.text")
+    # The key tells equal rows apart but takes no part in the draw, so that reruns agree.
+    plan = mixing_plan(keyed, drawn_by=F.xxhash64("doc_id.doc_id", "text"), **options)
+    copies = F.col("repeats") + F.when(F.col("part") * 2 >= F.greatest("size", F.lit(1)), 1).otherwise(0)
+    taken = plan.select("doc_id.row_key", copies.cast("int").alias("copies")).where("copies > 0")
+    repeated = rows.join(taken, "row_key").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return repeated.select("row.*")

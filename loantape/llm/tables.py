@@ -33,6 +33,11 @@ def with_row_keys(df: DataFrame, name: str) -> DataFrame:
     return kept(df.withColumn("row_key", F.monotonically_increasing_id()), name)
 
 
+def whole_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored as ``row`` (all its columns, whatever they are called) with a ``row_key``, for stages that drop or repeat rows."""
+    return with_row_keys(df.select(F.struct(*df.columns).alias("row")), name)
+
+
 def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

@@ -44,8 +44,8 @@ THREAT_WEIGHT = 3.0  # only with a target
 STEM_LENGTHS = range(4, 9)
 MIN_EXAMPLES = 5  # toxic documents that a lexicon entry occurs in
 MIN_LOG_ODDS = 2.3
-MAX_ENTRIES = 5_000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+TEXTS_AT_ONCE = 500
 _EDGES = re.compile(r"^\W+|\W+$")
 _CLAUSE_ENDS = tuple(".!?;:")
 
@@ -166,7 +166,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000) -> Tox
     log_odds = F.log((F.col("t") + 0.5) / (sizes[1] + 1)) - F.log((F.col("c") + 0.5) / (sizes[0] + 1))
     found = (
         counts.withColumn("log_odds", log_odds).where(F.col("log_odds") >= MIN_LOG_ODDS)
-        .orderBy(F.desc(F.col("log_odds") * F.sqrt("t")), "entry").limit(MAX_ENTRIES).collect()
+        .orderBy(F.desc(F.col("log_odds") * F.sqrt("t")), "entry").collect()
     )
     insults = {r["entry"]: float(r["log_odds"]) for r in found}
     measured = sample.select("is_toxic", "text").mapInArrow(_measure(insults), "is_toxic int, total double, matches long, words long").collect()
@@ -175,12 +175,13 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000) -> Tox
 
 
 def _measure(insults: dict[str, float]):
-    """Rows (anything, text) -> the same first column and the text's clause weights."""
+    """Rows (anything, text), or whole rows with a text among their values -> the same first column and the text's clause weights."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = WordClasses(insults)
-        for batch in batches:
-            found = [clause_weights(classes, text) for text in batch.column(1).to_pylist()]
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
+            texts = batch.column(1) if batch.num_columns > 1 else batch.column(0).field("text")
+            found = [clause_weights(classes, text or "") for text in texts.to_pylist()]
             total, matches, words = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(total, pa.float64()), pa.array(matches, pa.int64()), pa.array(words, pa.int64())],
@@ -192,7 +193,10 @@ def _measure(insults: dict[str, float]):
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and score (0 to 1) of every document."""
-    rows = docs.select("doc_id", text_of().alias("text"))
+    return _scored(docs.select("doc_id", text_of().alias("text")), model)
+
+
+def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     schema = StructType([rows.schema["doc_id"]]).add("total", "double").add("matches", "long").add("words", "long")
     measured = rows.mapInArrow(_measure(model.insults), schema)
     a, b, c, d = model.weights
@@ -205,6 +209,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, columns unchanged."""
-    # Whole rows take the place of the id, so each is judged by its own text, whatever its doc_id.
-    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
-    return toxicity_scores(rows, learn(docs, labels)).where(F.col("score") < threshold).select("doc_id.*")
+    # Whole rows take the place of the id, so each is judged by its own text, whatever its doc_id,
+    # and is sent to the workers once.
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"))
+    return _scored(rows, learn(docs, labels)).where(F.col("score") < threshold).select("doc_id.*")

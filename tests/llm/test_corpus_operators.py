@@ -295,3 +295,32 @@ def test_stages_judge_rows_with_repeated_or_no_ids(spark):
     labels = spark.createDataFrame([(i, i % 2) for i, _ in learned], "doc_id long, toxic int")
     docs = spark.createDataFrame([*learned, (None, same + " grobnik grobnik grobnik"), (None, same)], "doc_id long, text string")
     assert found(toxicity_grammar.without_toxic(docs, labels)) == sorted([(0, same), *learned[::2]])
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    rows = [(1, "one two three", "mine", 7), (2, "one two three", "mine", 8), (3, "four five six", None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key string, row int")
+    for stage, left in ((exact_dedup.without_copies, rows[1:]), (lsh_forest.without_near_copies, rows[::2])):
+        assert sorted(map(tuple, stage(docs).collect())) == left
+    one_source = docs.withColumn("source", F.lit("s"))
+    mixed = source_mixing.mixed_documents(one_source, total_share=2.0)
+    assert mixed.columns == one_source.columns and sorted(tuple(r)[:4] for r in mixed.collect()) == sorted(rows * 2)
+
+
+def test_mix_without_unique_ids_meets_its_target(spark):
+    text = lambda n: " ".join(f"w{n}-{i}" for i in range(20))
+    rows = [(None if i % 2 else 5, text(i % 150), "ab"[i % 3 == 0]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = sum(len(r.text.split()) for r in source_mixing.mixed_documents(docs).collect())
+    assert abs(words - 1.5 * 300 * 20) <= 2 * 20
+    again = source_mixing.mixed_documents(docs.repartition(7))
+    assert abs(again.count() - words // 20) <= 1
+
+
+def test_a_zero_byte_is_a_word_like_any_other(spark):
+    """The text's end is a token of its own: a made-up text of the byte 0 does not count as one."""
+    docs = spark.createDataFrame([(1, "a \0"), (2, "a")], "doc_id long, text string")
+    scores = {r.doc_id: r for r in katz_model.scored_documents(docs, F.lit(False)).collect()}
+    tokens, distinct = 5, 3  # a twice, the byte once, the end twice
+    expected = sum(math.log10((count + 1) / (tokens + distinct + 1)) for count in (2, 1, 2))
+    assert scores[1].base_score == pytest.approx(expected)
