@@ -42,7 +42,7 @@ HASHES = TREES * TREE_DEPTH
 SURE = 0.93  # signatures this alike belong to linked documents
 BLOCK = 1_000  # documents of a region that are compared with as many others at once
 BLOCK_SHINGLES = 500_000  # and no more shingles than these, where full sets are compared
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 TEXTS_AT_ONCE = 500
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(1, 2**63, HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -330,13 +330,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         union = F.size("x") + F.size("y") - both
         return pairs.join(one, "a").join(other, "b").where(both * 100 >= union * round(similarity * 100)).select("a", "b")
 
-    def with_components(links: DataFrame) -> DataFrame:
+    def still_apart(links: DataFrame) -> DataFrame:
+        """The members of regions that hold more than one component, with their component and marks."""
         names = components(links).withColumnRenamed("node", "doc_id")
-        rows = members.join(names, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        return rows.select("region", "members", "doc_id", "component", "marks", F.lit(1).alias("weight"))
+        rows = members.select("region", "members", "doc_id").join(names, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        apart = rows.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        rows = kept(rows.join(apart.select("region"), "region", "left_semi"), "regions-apart")
+        return rows.join(firsts.select("doc_id", "marks"), "doc_id").withColumn("weight", F.lit(1))
 
     links = kept(confirmed(first_pairs), "links")
-    named = with_components(links)
+    named = still_apart(links)
     if not members.where(F.col("members") > BLOCK).isEmpty():
         degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
         rows = named.where(F.col("members") > BLOCK).join(degrees, "doc_id", "left").fillna(0, ["links"])
@@ -345,8 +348,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         found = found.groupBy("a").agg(F.array(best("links", "alike"), best("alike")).alias("b")).select("a", F.explode("b").alias("b"))
         pairs = kept(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "close-pairs")
         links = kept(links.union(confirmed(pairs)), "links")
-        named = with_components(links)
-    named = kept(named, "forest-components")
+        named = still_apart(links)
     close = kept(
         compared_blocks(named, ["marks"], _close_to_strangers(least_alike), "region long, doc_id long").distinct(), "close-documents"
     )
