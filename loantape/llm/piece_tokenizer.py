@@ -64,7 +64,8 @@ class PieceTokenizer(dict):
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(string.punctuation)
-        if word != piece and word[-1:].isalpha():
+        # In lower case, a capital I with a dot ends in a mark that belongs to those after it.
+        if word != piece and (word[-1:].lower() if self._lower else word)[-1:].isalpha():
             # Marks after a letter are a part of their own; the word before them is often known.
             found = self[word] + array("I", self._part_ids(piece[len(word) :])).tobytes()
         elif piece.isascii() and piece.isalpha():

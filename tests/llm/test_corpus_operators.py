@@ -171,7 +171,7 @@ def test_tokens_equal_whole_text_encoding(spark, docs, rows, scratch, file, monk
 
     path = os.path.join(TOKENIZERS, file)
     whole = Tokenizer.from_file(path)
-    texts = [t or "" for _, t, *_ in rows] + ["a  b ", " \n\n x", "it's  's", "ΑΣ Σ İ", "a　 b", "e ́x"]
+    texts = [t or "" for _, t, *_ in rows] + ["a  b ", " \n\n x", "it's  's", "ΑΣ Σ İ", "x İ. aİ!? İ", "a　 b", "e ́x"]
     texts += ["end <|endoftext|> go", "a<|endoftext|>b <|startoftext|>", "<|ENDOFTEXT|> x"]  # made up: marks inside texts
     want = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert PieceTokenizer(path).encode(texts) == want
