@@ -15,7 +15,7 @@ from loantape import monthly
 from loantape.operators.curate import MappedField, curate, mapped_fields, rejected_values
 from loantape.operators.history import merge_versions
 from loantape.operators.upsert import latest_versions
-from loantape.plans import banded, catalog, cube, distribution, drift, forecast, loans, pool, profile, quality, surveillance, vintage, waterfall
+from loantape.plans import banded, catalog, cube, distribution, drift, early_warning, forecast, loans, pool, profile, quality, surveillance, vintage, waterfall
 from loantape.sources import filing_xml, sinks, storage, tables
 from loantape.streaming import tape_stream, xml_stream
 
@@ -342,6 +342,17 @@ def credit_enhancement_waterfall(spark, base):
     return waterfall.credit_enhancement_waterfall(tape(spark, base), terms, notes, recoveries)
 
 
+def note_payoff_forecast(spark, base):
+    """When each note class is paid off, its average life and any shortfall — from the tape, its cash flow forecast and the note terms."""
+    terms, notes, recoveries = (tables.read_table(spark, base, t) for t in ("deal_terms", "note_classes", "recoveries"))
+    return waterfall.note_payoff_forecast(tape(spark, base), terms, notes, recoveries)
+
+
+def delinquency_early_warning(spark, base):
+    """Chance of every open loan to be 30 days late or charged off next month, and whether it was — from the tape."""
+    return early_warning.delinquency_early_warning(tape(spark, base))
+
+
 def loan_performance_history(spark, base):
     """Every loan's payment history as text, its worst delinquency, charge-offs and outcome — from the tape."""
     return loans.loan_performance_history(tape(spark, base))
