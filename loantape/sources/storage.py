@@ -10,12 +10,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Spark then deletes a query's shuffle files when it ends, not when the driver next collects garbage.
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _local_roots: dict[str, str] = {}
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that `stored` made
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -66,7 +70,25 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh shared folder and read it back, so that nothing before it runs again."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to a fresh shared folder and read it back, so that nothing before it runs again.
+
+    Later steps start from the written files, also when an executor is lost, so the shuffle
+    files behind them are deleted at once.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    before = spark.conf.get(_DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that `stored` returned, once everything that reads them is stored itself."""
+    for table in tables:
+        remove_own(table.sparkSession, _folders.pop(table))
