@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape.llm.tables import kept, text_of
+from loantape.sources.storage import release
 
 RARE = 5  # Good-Turing discounts apply up to this count; only words above it travel to the tasks
 FREQUENT_WORDS = 50_000
@@ -196,6 +197,7 @@ def train(texts: DataFrame, words: DataFrame) -> tuple[KatzModel, DataFrame]:
     discounts = Discounts.of(pairs)
     share = discounts.kept(F.col("n"))
     chances = kept(_with_value(pairs, "second", singles.select("second", "single")).select("pair", "before", "n", "single"), "katz-chances")
+    release(pairs)
     # Pairs never take everything after a word: one more is counted there for the backoff,
     # unless every word has been seen after it.
     every = F.col("left") < 1e-9
@@ -207,6 +209,7 @@ def train(texts: DataFrame, words: DataFrame) -> tuple[KatzModel, DataFrame]:
     )
     gain = F.log10(share / F.col("alike")) - F.col("backoff") - F.col("single")
     gains = kept(_with_value(chances, "before", after).select(F.col("pair").alias("key"), "n", gain.alias("gain")), "katz-gains")
+    release(chances)
 
     counts = np.concatenate([[0, 0], common["n"].to_numpy()]).astype(float)
     single = np.log10(np.maximum(counts, 1) / all_words)
@@ -214,7 +217,7 @@ def train(texts: DataFrame, words: DataFrame) -> tuple[KatzModel, DataFrame]:
     backoff = np.zeros(len(single))
     for r in after.where("before >= 0").collect():
         backoff[r["before"]] = r["backoff"]
-    least = _least_frequent(pairs)
+    least = _least_frequent(gains)
     frequent = gains.where(F.col("n") >= least).toArrow().sort_by("key")
     model = KatzModel(numbers, np.log10(counts + 1), single, backoff, frequent["key"].to_numpy(), frequent["gain"].to_numpy())
     # A word is followed by another or the end, so each time it also brings its backoff weight; the end has none.

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from loantape.llm.lsh_forest import WordHashes, mixed
 from loantape.llm.tables import kept, text_of
+from loantape.sources.storage import release
 
 ROUNDS = 6  # symbols of about 6 words
 BLOCK_ROUNDS, BLOCK_SYMBOLS = 10, 6  # symbols of about 18 words, six in a row
@@ -280,6 +281,7 @@ def repeated_passages_removed(docs: DataFrame, window: int = 50) -> DataFrame:
         profiles.join(known, "doc_id", "left").mapInArrow(_open_parts(window), f"{row}, known_from array<int>, known_to array<int>, {spans}"),
         "passage-open-parts",
     )
+    release(profiles)
     symbol = parts.select("doc_id", F.explode("symbols").alias("symbol"))
     shared = symbol.join(_elsewhere(symbol, "symbol"), "symbol").groupBy("doc_id").agg(F.collect_set("symbol").alias("shared"))
     key = ["doc_id", "text_id"]
@@ -307,6 +309,7 @@ def repeated_passages_removed(docs: DataFrame, window: int = 50) -> DataFrame:
         .groupBy(*key).agg(F.flatten(F.collect_list("known_from")).alias("begin"), F.flatten(F.collect_list("known_to")).alias("end")),
         "passage-ranges",
     )
+    release(windows, starts)
     cut = texts.join(ranges.hint("merge"), key).mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept_text string")
     whole = parts.join(ranges.select(*key), key, "left_anti")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "kept_text").union(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantape.sources.storage import new_work_dir
+from loantape.sources.storage import stored as kept
 from loantape.sources.tables import read_table
 
 # A word is a run of characters other than space, tab, line feed, vertical tab, form feed
@@ -17,17 +17,6 @@ def documents(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "documents")
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared working folder and read it back.
-
-    Later stages start from the written files, so nothing before them runs again
-    when several results are derived or an executor is lost.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def with_row_keys(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` with a ``row_key`` that tells all rows apart, also those with a repeated or no doc_id."""
     return kept(df.withColumn("row_key", F.monotonically_increasing_id()), name)
