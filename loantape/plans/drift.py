@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loantape.functions.measures import pct
 from loantape.operators.curate import LINEAGE, POOL
 from loantape.plans.surveillance import next_month_end
 
-NUMBER = "decimal(38,6)"
+
+def _whole(column: F.Column, kind: T.DataType) -> F.Column:
+    """A number or date as a whole number in the same order: days, or units of the last decimal place."""
+    if isinstance(kind, T.DateType):
+        column = F.unix_date(column)
+    elif isinstance(kind, T.DecimalType):
+        column = column * F.lit(10**kind.scale)
+    return column.cast("long")
 
 
 def field_drift_report(tape: DataFrame) -> DataFrame:
@@ -17,26 +25,24 @@ def field_drift_report(tape: DataFrame) -> DataFrame:
 
     For numbers and dates the distance is the greatest gap between the two cumulative
     distributions, for texts and flags half the sum of all differences in share: 0 for equal
-    distributions, 1 for disjoint ones.  Values are counted next to the data, so what is
-    shuffled and sorted are distinct values, split by deal, month and field.
+    distributions, 1 for disjoint ones.  A tape dealt out by pool is counted where it lies, and
+    only the distinct values of each pool move, once, to those of the deal's other months.
     """
     fields = [f for f in tape.schema.fields if f.name not in (*POOL, "asset_id", *LINEAGE)]
 
-    def value(field) -> F.Column:
-        column, kind = F.col(field.name), field.dataType.typeName()
-        number, text = F.lit(None).cast(NUMBER), F.lit(None).cast("string")
-        if kind in ("string", "boolean"):
-            text = column.cast("string")
-        else:
-            number = (F.unix_date(column) if kind == "date" else column).cast(NUMBER)
-        return F.struct(F.lit(field.name).alias("column_name"), number.alias("number"), text.alias("text"))
-
-    keys = ["deal_id", "reporting_period", "column_name"]
-    counts = tape.select(*POOL, F.inline(F.array(*map(value, fields)))).groupBy(*keys, "number", "text").agg(F.count("*").alias("n"))
+    def value(place: int, field: T.StructField) -> F.Column:
+        is_text = isinstance(field.dataType, (T.StringType, T.BooleanType))
+        number = F.lit(None).cast("long") if is_text else _whole(F.col(field.name), field.dataType)
+        text = F.col(field.name).cast("string") if is_text else F.lit(None).cast("string")
+        return F.struct(F.lit(place).alias("field"), number.alias("number"), text.alias("text"))
+
+    keys = ["deal_id", "reporting_period", "field"]
+    values = tape.select(*POOL, F.inline(F.array(*[value(i, f) for i, f in enumerate(fields)])))
+    counts = values.groupBy(*keys, "number", "text").agg(F.count("*").alias("n")).repartition("deal_id", "field")
     # Every month is compared twice: with the month before, and as the month before the next.
     now = F.struct(F.col("reporting_period"), F.col("n").alias("now"), F.lit(0).cast("long").alias("before"))
     later = F.struct(next_month_end("reporting_period").alias("reporting_period"), F.lit(0).cast("long").alias("now"), F.col("n").alias("before"))
-    both = counts.select("deal_id", "column_name", "number", "text", F.inline(F.array(now, later)))
+    both = counts.select("deal_id", "field", "number", "text", F.inline(F.array(now, later)))
     both = both.groupBy(*keys, "number", "text").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
 
     group = Window.partitionBy(*keys)
@@ -53,7 +59,9 @@ def field_drift_report(tape: DataFrame) -> DataFrame:
     numbers = F.max(F.when(F.col("number").isNotNull(), gap))
     texts = F.sum(F.when(F.col("text").isNotNull(), difference)) / 2
     nulls = lambda month: pct(F.sum(F.when(~present, F.col(month)).otherwise(0)), F.sum(month))
-    return rows.groupBy(*keys).agg(
+    drift = rows.groupBy(*keys).agg(
         nulls("before").alias("previous_null_pct"), nulls("now").alias("null_pct"), F.coalesce(numbers, texts).alias("distance"),
         F.sum("now").alias("now"), F.sum("before").alias("before"),
-    ).where("now > 0 and before > 0").drop("now", "before")
+    ).where("now > 0 and before > 0")
+    names = F.array(*[F.lit(f.name) for f in fields])
+    return drift.select(*POOL, F.get(names, "field").alias("column_name"), "previous_null_pct", "null_pct", "distance")

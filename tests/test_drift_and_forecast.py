@@ -49,6 +49,19 @@ def test_equal_and_disjoint_months(spark):
     assert found == {"same": 0.0, "text": 1.0, "number": 1.0}
 
 
+def test_drift_keeps_the_last_cent_apart(spark):
+    """Also of amounts that have too many digits for a double."""
+    amount = lambda cents: Decimal(f"9999999999999999.{cents}")
+    rows = [("d", dt.date(2024, 1, 31), amount(98)), ("d", dt.date(2024, 2, 29), amount(99))]
+    frame = spark.createDataFrame(rows, "deal_id string, reporting_period date, amount decimal(18,2)")
+    assert [r.distance for r in drift.field_drift_report(frame).collect()] == [1.0]
+
+
+def test_drift_moves_records_once_and_counts_once(spark):
+    plan = jobs.field_drift_report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_forecast_pays_back_every_loan(spark):
     flows = forecast.pool_cashflow_forecast(jobs.tape(spark, data_dir("sf0.01"))).toPandas().sort_values(["deal_id", "month"])
     for _, deal in flows.groupby("deal_id"):
