@@ -21,7 +21,7 @@ def _record_stream(spark: SparkSession, source: str, files_per_batch: int | None
 def merge_into_tape(spark: SparkSession, batch: DataFrame, fields: list[MappedField], tape_path: str) -> DataFrame:
     """Curate a batch of staged records and merge it into the tape; returns touched pools."""
     curated = curate(batch, fields)
-    return merge_partitions(spark, curated, tape_path, latest_versions, curated.columns)
+    return merge_partitions(spark, curated, tape_path, latest_versions, curated.columns, pools_apart=True)
 
 
 def run_tape_stream(

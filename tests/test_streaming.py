@@ -74,6 +74,25 @@ def test_merge_stopped_during_its_overwrite_loses_nothing(spark, scratch, monkey
     assert sorted(r.n for r in merge.read_if_exists(spark, path, batch.schema).collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_new_table_is_written_once(spark, scratch, monkeypatch):
+    written, write = [], merge.sinks.write_partitioned
+    monkeypatch.setattr(merge.sinks, "write_partitioned", lambda df, target, *a, **k: (written.append(target), write(df, target, *a, **k)))
+    path, rows = os.path.join(scratch, "table"), spark.createDataFrame([("a", "p", 1), ("a", "p", 1), (None, "p", 2)], "deal_id string, reporting_period string, n int")
+    touched = merge.merge_partitions(spark, rows, path, lambda r: r.distinct(), rows.columns)
+    assert written == [path] and {r.deal_id for r in touched.collect()} == {"a", None}
+    assert sorted(r.n for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
+def test_replaced_pools_leave_the_others_of_their_period(spark, scratch):
+    path = os.path.join(scratch, "report")
+    rows = lambda *found: spark.createDataFrame(found, "deal_id string, reporting_period string, n int")
+    put = lambda df: merge.replace_pools(spark, df, df.select("deal_id", "reporting_period").distinct(), path, verify=True)
+    put(rows(("a", "p", 1), ("a", "p", 2), ("b", "p", 3), (None, "p", 4), ("a", "q", 5)))
+    put(rows(("a", "p", 6), (None, "p", 7)))
+    assert sorted(r.n for r in spark.read.parquet(path).collect()) == [3, 5, 6, 7]
+    assert {f for f in os.listdir(path) if "=" in f} == {"reporting_period=p", "reporting_period=q"}
+
+
 def test_xml_stream_equals_batch_ingest(spark, scratch):
     base = data_dir("sf0.001")
     chunks = tables.filing_chunks(spark, base)
