@@ -10,8 +10,8 @@ from loantape.operators.curate import MappedField, curate, mapped_fields
 from loantape.operators.upsert import latest_versions
 from loantape.plans.pool import delinquency_kpis
 from loantape.operators.joins import semi_join_keys
-from loantape.sources import sinks, storage, tables
-from loantape.streaming.merge import PARTITIONS, merge_partitions
+from loantape.sources import storage, tables
+from loantape.streaming.merge import PARTITIONS, merge_partitions, replace_pools
 
 
 def _record_stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
@@ -37,7 +37,7 @@ def run_tape_stream(
 
     Each micro-batch is merged into the tape at ``tape_path``; when ``kpi_path``
     is given, the delinquency KPIs of the pools the batch touched are recomputed
-    from the merged tape and their partitions replaced.  Restarting with the same
+    from the merged tape and replaced there.  Restarting with the same
     ``checkpoint`` resumes after the last committed batch.
     """
 
@@ -45,7 +45,7 @@ def run_tape_stream(
         touched = merge_into_tape(spark, batch, fields, tape_path)
         if kpi_path is not None:
             tape = semi_join_keys(tables.read_pools(spark, tape_path), touched, PARTITIONS)
-            sinks.write_partitioned(delinquency_kpis(tape), kpi_path)
+            replace_pools(spark, delinquency_kpis(tape), touched, kpi_path)
 
     query = (
         _record_stream(spark, source, files_per_batch)
