@@ -54,6 +54,8 @@ def _files(store):
 def test_repeated_run_changes_nothing(spark, scratch, expected):
     assert monthly.run_cycle(spark, BASE, scratch, REPORTS) > 0
     assert _same(monthly.cycle_summary(spark, scratch), expected)
+    for name in REPORTS:  # one folder per period, however many deals there are
+        assert {f.split("=")[0] for f in os.listdir(f"{scratch}/reports/{name}") if "=" in f} == {"reporting_period"}
     before = _files(scratch)
     assert monthly.run_cycle(spark, BASE, scratch, REPORTS) == 0
     assert _files(scratch) == before
