@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from loantape.llm import exact_dedup, katz_model, lsh_forest, recompression, sequence_packing, source_mixing, token_archive
 from loantape.llm import token_rollup, toxicity_grammar, winnowing
 from loantape.llm.piece_tokenizer import PieceTokenizer
+from loantape.sources import storage
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -241,6 +243,17 @@ def test_scores_do_not_depend_on_what_travels_to_the_tasks(docs, rows, empty, mo
     assert katz_model.scored_documents(empty, held_out).count() == 0
 
 
+def test_language_model_stores_little_per_word(spark):
+    """Nearly all pairs of these made-up texts occur once, so tables with a row per pair would be larger than the texts."""
+    pick = random.Random(6)
+    rows = [(i, " ".join(f"word{pick.randrange(3000)}" for _ in range(400))) for i in range(400)]
+    stored = lambda: sum(f.stat().st_size for f in Path(storage.checkpoint_root(spark)).rglob("*.parquet"))
+    before = stored()
+    scores = katz_model.scored_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 == 2)
+    assert scores.count() == len(rows)
+    assert 2 * (stored() - before) < sum(len(text) for _, text in rows)
+
+
 def test_toxicity_grammar_reads_clauses():
     classes = toxicity_grammar.WordClasses({"idiot$": 4.0, "clow*": 3.0})
     weight = lambda text: toxicity_grammar.clause_weights(classes, text)[0]
