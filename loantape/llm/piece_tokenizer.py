@@ -2,8 +2,9 @@
 
 The tokenizers used here never merge across the start of a run of white space, so a text's
 ids are the ids of its space-separated pieces in order.  Pieces repeat far more than texts
-do: each worker remembers their ids, up to a bounded amount of memory.  A text that contains
-an added token, such as an end mark, is encoded whole: the token may span or join pieces.
+do: Arrow finds the distinct ones of many texts at once, and each worker remembers their ids,
+up to a bounded amount of memory.  A text that contains an added token, such as an end mark,
+is encoded whole: the token may span or join pieces.
 """
 
 from __future__ import annotations
@@ -16,7 +17,11 @@ import string
 import unicodedata
 from array import array
 from collections.abc import Iterable
+from itertools import accumulate, chain, groupby
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 _SPACES = "\t-\r \x85\xa0  -     　"
@@ -27,6 +32,7 @@ _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 REMEMBERED_PIECES = 1_500_000
 REMEMBERED_LENGTH = 40  # longer pieces seldom repeat
+CUT_TOGETHER = 4_000_000  # characters of the texts whose pieces are looked up at once
 
 
 def _byte_characters() -> dict[int, int]:
@@ -37,7 +43,7 @@ def _byte_characters() -> dict[int, int]:
 
 
 class PieceTokenizer(dict):
-    """Maps a piece to its ids (little-endian unsigned 32-bit) when it follows a space."""
+    """Maps a normalized piece to its ids (little-endian unsigned 32-bit) when it follows a space."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -55,44 +61,65 @@ class PieceTokenizer(dict):
         self._cut = regex.compile(patterns[0] if patterns else _BYTE_LEVEL_PATTERN).findall
         self._characters = _byte_characters()
         self._part_ids = functools.lru_cache(maxsize=100_000)(self._merge)
-        # Plain letters after a space are one part, with or without that space.
-        self._before_letters = self._cut(" a")[0][:-1].translate(self._characters)
+        # Letters after a space are one part, with or without that space.
+        self._before_letters = self._cut(" a")[0][:-1]
+        # Some vocabularies have no ids for white space: it only separates parts.
+        self._drops_space = not self._cut(" \n")
 
-    def _merge(self, part: str) -> list[int]:
-        spelled = part.encode().decode("latin-1").translate(self._characters)
-        return [token.id for token in self._model.tokenize(spelled)]
+    def _merge(self, part: str) -> bytes:
+        spelled = part if part.isascii() and part.isalpha() else part.encode().decode("latin-1").translate(self._characters)
+        return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+
+    def _normalized(self, text: str) -> str:
+        # One character at a time, a capital sigma never becomes a final one.
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower() if self._lower else text
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(string.punctuation)
-        # In lower case, a capital I with a dot ends in a mark that belongs to those after it.
-        if word != piece and (word[-1:].lower() if self._lower else word)[-1:].isalpha():
+        if word != piece and word[-1:].isalpha():
             # Marks after a letter are a part of their own; the word before them is often known.
-            found = self[word] + array("I", self._part_ids(piece[len(word) :])).tobytes()
-        elif piece.isascii() and piece.isalpha():
-            spelled = self._before_letters + (piece.lower() if self._lower else piece)
-            found = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+            found = self[word] + self._part_ids(piece[len(word) :])
+        elif piece.isalpha():
+            found = self._merge(self._before_letters + piece)
         else:
-            text = " " + piece
-            if self._lower:
-                # One character at a time, a capital sigma never becomes a final one.
-                text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-            ids = array("I")
-            for part in self._cut(text):
-                ids.extend(self._part_ids(part))
-            found = ids.tobytes()
+            found = b"".join(map(self._part_ids, self._cut(" " + piece)))
         if len(piece) <= REMEMBERED_LENGTH and len(self) < REMEMBERED_PIECES:
             self[piece] = found
         return found
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        out = []
+        heads, tails = [], []  # what the library encodes, and what is cut into pieces after it
         for text in texts:
-            whole = _SPACE_RUN.search(text) or any(token in text for token in self._added)
-            head, *pieces = [text] if whole else text.split(" ")
-            ids = self._tokenizer.encode(head, add_special_tokens=False).ids if head else []
-            out.append(array("I", ids).tobytes() + b"".join(map(self.__getitem__, pieces)))
-        return out
+            head, tail = text, None
+            if not any(token in text for token in self._added):
+                if self._drops_space:
+                    head, tail = "", self._normalized(text).replace("\n", " ")
+                elif " " in text and not _SPACE_RUN.search(text):
+                    head, tail = text.split(" ", 1)
+                    tail = self._normalized(tail)
+            heads.append(array("I", self._tokenizer.encode(head, add_special_tokens=False).ids).tobytes() if head else b"")
+            tails.append(tail)
+        sizes = accumulate(len(tail or "") for tail in tails)
+        groups = groupby(zip(sizes, tails), lambda pair: pair[0] // CUT_TOGETHER)
+        found = chain.from_iterable(self._piece_ids([tail for _, tail in group]) for _, group in groups)
+        return [head + tail for head, tail in zip(heads, found)]
+
+    def _piece_ids(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text's pieces; none for None.  Every distinct piece is looked up once."""
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        pieces = split.flatten().dictionary_encode()
+        found = [self[piece] for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = pieces.indices.to_numpy()
+        lengths = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        # Where each piece's ids begin among the found ones, less where they go.
+        shifts = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(shifts, lengths) + np.arange(ends[-1])].tobytes()
+        last = np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy())
+        bounds = [0, *(4 * ends[last]).tolist()]
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 @functools.lru_cache(maxsize=2)

@@ -54,18 +54,20 @@ def scaled(counts: np.ndarray) -> np.ndarray:
 
 def encode_block(ids: np.ndarray, frequencies: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(states, places, stream): at each checkpoint the lanes' states and the next word of the stream."""
-    below = np.cumsum(frequencies) - frequencies
+    below, others = np.cumsum(frequencies) - frequencies, np.uint64(1 << TOTAL_BITS) - frequencies
     x = np.full(LANES, _LOW, np.uint64)
     words, written, states, places = [], 0, [], []
     steps = -(-len(ids) // LANES)
     for step in range(steps - 1, -1, -1):  # the decoder runs forward, so the coder runs backward
-        some = ids[step * LANES : (step + 1) * LANES]
+        some = ids[step * LANES : (step + 1) * LANES].astype(np.int64)
         f, lane = frequencies[some], x[: len(some)]
-        full = lane >= f << np.uint64(63 - TOTAL_BITS)
-        words.append(lane[full].astype("<u4"))
-        written += len(words[-1])
-        lane = np.where(full, lane >> _WORD, lane)
-        x[: len(some)] = (lane // f << _BITS) + lane % f + below[some]
+        full = np.flatnonzero(lane >= f << np.uint64(63 - TOTAL_BITS))
+        high = lane[full]
+        words.append(high.astype("<u4"))
+        written += len(full)
+        lane[full] = high >> _WORD
+        # The quotient moves up by TOTAL_BITS and the remainder stays: one division does for both.
+        lane += lane // f * others[some] + below[some]
         if step % CHECKPOINT_STEPS == 0:
             states.append(x.copy())
             places.append(written)
@@ -87,13 +89,15 @@ def decode_block(n_tokens: int, states: bytes, places: bytes, stream: bytes, tab
     for step in range(first, last):
         lane = x[: min(LANES, n_tokens - step * LANES)]
         slot = lane & np.uint64((1 << TOTAL_BITS) - 1)
-        ids = table.ids[slot]
-        lane = table.frequencies[ids] * (lane >> _BITS) + slot - table.below[ids]
+        out.append(table.ids[slot.view(np.int64)])  # numpy converts indices of other types first
+        ids = out[-1].astype(np.int64)
+        lane >>= _BITS
+        lane *= table.frequencies[ids]
+        lane += slot
+        lane -= table.below[ids]
         low = np.flatnonzero(lane < _LOW)
         lane[low] = lane[low] << _WORD | words[at : at + len(low)]
         at += len(low)
-        x[: len(lane)] = lane
-        out.append(ids)
     return np.concatenate(out)
 
 
@@ -122,8 +126,8 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = piece_tokenizer(tokenizer_file)
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
                 ids = zip(*[halves(found + end) for found in tokenizer.encode(batch.column(1).to_pylist())])
                 yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(half, pa.binary()) for half in ids]], names=["doc_id", "low", "high"])
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loantape.llm import exact_dedup, katz_model, lsh_forest, recompression, sequence_packing, source_mixing, token_archive
+from loantape.llm import exact_dedup, katz_model, lsh_forest, piece_tokenizer, recompression, sequence_packing, source_mixing, token_archive
 from loantape.llm import token_rollup, toxicity_grammar, winnowing
 from loantape.llm.piece_tokenizer import PieceTokenizer
 from loantape.sources import storage
@@ -188,6 +188,23 @@ def test_tokens_equal_whole_text_encoding(spark, docs, rows, scratch, file, monk
     assert b"".join(packed.tokens) == b"".join(ids + bytes(4) for ids in want[: len(rows)])
 
 
+@needs_tokenizers
+def test_equal_pieces_are_tokenized_once(monkeypatch):
+    """Also across texts, in any case and around line breaks, and when the memory for pieces is full."""
+    monkeypatch.setattr(piece_tokenizer, "REMEMBERED_PIECES", 0)
+    tokenized = []
+
+    class Counting(PieceTokenizer):
+        def __missing__(self, piece):
+            tokenized.append(piece)
+            return super().__missing__(piece)
+
+    tokenizer = Counting(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    one, many = tokenizer.encode(["loan", " ".join(["loan Loan\nloan"] * 50)])
+    assert many == one * 150
+    assert tokenized == ["loan"]
+
+
 def test_rollup_batches_count_once(spark, scratch):
     counts = spark.createDataFrame([("a", "en", "v1", 5), ("a", "en", "v1", 7), (None, "de", "v1", 2)], "source string, lang string, tokenizer_version string, tokens long")
     for _ in range(2):  # a retried batch
