Field drift (field_drift_report): hold each value once where months meet

Symptom: Comparing each month's values with the month before spills to disk.
Evidence: Over 0.09 GB the last stage spilled 34 MB; its largest task held 1,242 MB, since equal values of two months were merged in two hash tables, then sorted, then passed through two windows.
Fix: Range frames of one window take equal values together, so nothing is merged first; as rows double after the shuffle, they go to twice the number of shuffle partitions.
Effect: at 1 GB of input CPU 2088 -> 1736 s, shuffle 3.40 -> 3.38 GB, spill 6.68 -> 0.08 GB, read 0.88 -> 0.88 GB, longest task 63 -> 33 s, peak JVM execution memory of a task 3356 -> 2298 MB; at 6 GB of input CPU 10651 -> 8273 s, shuffle 20.14 -> 20.08 GB, spill 41.31 -> 2.59 GB, read 5.26 -> 5.26 GB, longest task 106 -> 68 s, peak JVM execution memory of a task 5671 -> 3213 MB; with hot keys, at 1 GB of input CPU 2272 -> 1804 s, shuffle 3.35 -> 3.34 GB, spill 6.58 -> 0.06 GB, read 0.87 -> 0.87 GB, longest task 66 -> 32 s, peak JVM execution memory of a task 3625 -> 2231 MB.

@@ -38,26 +38,32 @@ def field_drift_report(tape: DataFrame) -> DataFrame:
 
     keys = ["deal_id", "reporting_period", "field"]
     values = tape.select(*POOL, F.inline(F.array(*[value(i, f) for i, f in enumerate(fields)])))
-    counts = values.groupBy(*keys, "number", "text").agg(F.count("*").alias("n")).repartition("deal_id", "field")
+    counts = values.groupBy(*keys, "number", "text").agg(F.count("*").alias("n"))
     # Every month is compared twice: with the month before, and as the month before the next.
+    # Rows double where they arrive, so they are dealt out to twice the usual number of tasks.
+    tasks = 2 * int(tape.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = counts.repartition(tasks, "deal_id", "field")
     now = F.struct(F.col("reporting_period"), F.col("n").alias("now"), F.lit(0).cast("long").alias("before"))
     later = F.struct(next_month_end("reporting_period").alias("reporting_period"), F.lit(0).cast("long").alias("now"), F.col("n").alias("before"))
     both = counts.select("deal_id", "field", "number", "text", F.inline(F.array(now, later)))
-    both = both.groupBy(*keys, "number", "text").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
 
-    group = Window.partitionBy(*keys)
-    up_to = group.orderBy("number", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A value of both months has a row for each.  Frames by range take equal values together, so
+    # the two rows needn't be merged first, which would hold all values of a task once more.
     present = F.col("number").isNotNull() | F.col("text").isNotNull()
-    held = lambda month: F.when(present, F.col(month)).otherwise(0)
+    group = Window.partitionBy(*keys, present).orderBy("number", "text")
+    up_to = group.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    equal = group.rangeBetween(Window.currentRow, Window.currentRow)
+    every = group.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = both.withColumns({
-        "sum_now": F.sum(held("now")).over(up_to), "sum_before": F.sum(held("before")).over(up_to),
-        "all_now": F.sum(held("now")).over(group), "all_before": F.sum(held("before")).over(group),
+        "sum_now": F.sum("now").over(up_to), "sum_before": F.sum("before").over(up_to),
+        "all_now": F.sum("now").over(every), "all_before": F.sum("before").over(every), "same_before": F.sum("before").over(equal),
     })
     share = lambda part, month: F.try_divide(F.col(part), F.col(f"all_{month}"))
     gap = F.abs(share("sum_now", "now") - share("sum_before", "before"))
-    difference = F.abs(share("now", "now") - share("before", "before"))
+    # Shares add up to 1 in both months, so half of all differences is what this month has more of.
+    more = share("now", "now") - share("same_before", "before")
     numbers = F.max(F.when(F.col("number").isNotNull(), gap))
-    texts = F.sum(F.when(F.col("text").isNotNull(), difference)) / 2
+    texts = F.sum(F.when(F.col("text").isNotNull(), F.when(more > 0, more).when(more <= 0, 0.0)))
     nulls = lambda month: pct(F.sum(F.when(~present, F.col(month)).otherwise(0)), F.sum(month))
     drift = rows.groupBy(*keys).agg(
         nulls("before").alias("previous_null_pct"), nulls("now").alias("null_pct"), F.coalesce(numbers, texts).alias("distance"),

@@ -1,6 +1,7 @@
 """Field drift against plain counting; laws of the cash flow forecast; loan exceptions worked out by hand."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -62,6 +63,40 @@ def test_drift_moves_records_once_and_counts_once(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_drift_holds_values_once_where_months_meet(spark):
+    """Rows double there, so they go to twice the tasks, and no grouping by value keeps a second copy."""
+    plan = jobs.field_drift_report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    met, dealt = plan.split("Exchange hashpartitioning", 1)
+    assert not re.search(r"Aggregate\(keys=\[[^]]*number#", met) and met.count("+- Window ") == 1
+    assert int(re.match(r"\(deal_id#\d+, field#\d+, (\d+)\)", dealt)[1]) == 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_drift_with_missing_values_deals_and_periods(spark):
+    january, february = dt.date(2024, 1, 31), dt.date(2024, 2, 29)
+    schema = "deal_id string, reporting_period date, number int, text string, gone int"
+    rows = [
+        ("d", january, 1, "a", 5), ("d", january, 1, "a ", 5), ("d", january, None, None, 5), ("d", january, 3, "a", None),
+        ("d", february, 1, "a", None), ("d", february, None, "", None), ("d", None, 1, "a", 1),
+        (None, january, 1, None, 1), (None, february, 1, None, 2), (None, february, 1, None, 1),
+    ]
+    report = lambda rows: drift.field_drift_report(spark.createDataFrame(rows, schema)).collect()
+    found = {(r.deal_id, r.reporting_period, r.column_name): tuple(r)[3:] for r in report(rows)}
+    assert found == {
+        ("d", february, "number"): (25.0, 50.0, pytest.approx(1 / 3)), ("d", february, "text"): (25.0, 0.0, pytest.approx(1 / 2)),
+        ("d", february, "gone"): (25.0, 100.0, None), (None, february, "number"): (0.0, 0.0, 0.0),
+        (None, february, "text"): (100.0, 100.0, None), (None, february, "gone"): (0.0, 0.0, 0.5),
+        **{("d", None, name): (0.0, 0.0, 0.0) for name in ("number", "text", "gone")},  # no month: compared with itself
+    }
+    assert report([]) == []
+
+def test_drift_takes_two_dates_of_a_month_together(spark):
+    middle, january, february = dt.date(2024, 1, 15), dt.date(2024, 1, 31), dt.date(2024, 2, 29)
+    rows = [("d", middle, 1, "a"), ("d", january, 1, "a"), ("d", january, 2, "b"), ("d", february, 2, "b"), ("d", february, 3, "c")]
+    frame = spark.createDataFrame(rows, "deal_id string, reporting_period date, number int, text string")
+    found = {r.column_name: r.distance for r in drift.field_drift_report(frame).collect()}
+    assert found == {"number": pytest.approx(2 / 3), "text": pytest.approx(2 / 3)}
+
+
 def test_forecast_pays_back_every_loan(spark):
     flows = forecast.pool_cashflow_forecast(jobs.tape(spark, data_dir("sf0.01"))).toPandas().sort_values(["deal_id", "month"])
     for _, deal in flows.groupby("deal_id"):
