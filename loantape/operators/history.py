Version history (tape_version_history): number versions with one shuffle and sort

Symptom: Building the history shuffles 608 MB for 0.09 GB of input.
Evidence: Dropping copies and numbering versions use the same keys, but written as expressions; Spark took them for new keys in the second step and shuffled and sorted all records again.
Fix: The keys are columns that both steps name, so the second step works on the rows where they lie.
Effect: at 1 GB of input CPU 1544 -> 1594 s, shuffle 6.18 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 7481 -> 7202 s, shuffle 37.49 -> 25.33 GB, spill 0.00 -> 0.00 GB, read 11.79 -> 11.79 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1655 -> 1522 s, shuffle 6.16 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -22,15 +22,17 @@ def version_history(curated: DataFrame) -> DataFrame:
     Copies of a record count once.  Applied to its own result together with other rows, it
     gives the history of all of them, whatever the order in which they came.
     """
-    rows = curated.drop(*VALIDITY)
-    versions = Window.partitionBy(*KEY, *anonymous_record()).orderBy(*VERSION_COLUMNS)
+    # Both steps name the keys as columns: expressions would be new keys to the second, and a new shuffle.
+    anonymous = {f"_anonymous_{i}": key for i, key in enumerate(anonymous_record())}
+    rows = curated.drop(*VALIDITY).withColumns(anonymous)
+    versions = Window.partitionBy(*KEY, *anonymous).orderBy(*VERSION_COLUMNS)
     record = F.struct("filing_id", "record_no")
     # Copies stand next to each other in this order, so one shuffle and sort serves both steps.
     single = rows.withColumn("_copy", record.eqNullSafe(F.lag(record).over(versions))).where("not _copy").drop("_copy")
     return single.withColumns({
         "version_no": F.row_number().over(versions).cast("bigint"),
         "valid_to": F.lead("received_at").over(versions),
-    })
+    }).drop(*anonymous)
 
 
 def merge_versions(spark: SparkSession, curated: DataFrame, path: str) -> DataFrame:

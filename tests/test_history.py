@@ -66,3 +66,11 @@ def test_every_past_date_equals_a_rebuild(spark, curated):
     for share in (0, 0.3, 0.8):
         time = F.lit(first + (last - first) * share)
         assert _same(as_known_on(history, time), latest_versions(curated.where(F.col("received_at") <= time)))
+
+
+def test_history_moves_and_sorts_records_once(spark):
+    curated = jobs.curated_records(spark, data_dir("sf0.001"))
+    history = version_history(curated)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort ") == 1
+    assert history.columns == [*curated.columns, "version_no", "valid_to"]
